@@ -32,7 +32,7 @@ def _norm(value):
     if isinstance(value, bool):
         return value
     if isinstance(value, decimal.Decimal):
-        return format(value.normalize(), "f") if value == value.to_integral() else format(value.normalize(), "f")
+        return format(value.normalize(), "f")
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
@@ -43,12 +43,12 @@ def _norm(value):
         return value.replace(tzinfo=None).isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return tuple((k, _norm(v)) for k, v in value.asDict().items())
     if isinstance(value, dict):
         return tuple((k, _norm(v)) for k, v in value.items())
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple((k, _norm(v)) for k, v in value.asDict().items())
     return value
 
 

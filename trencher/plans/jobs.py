@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trencher.operators import revenue, sales
+from trencher.operators import bookings, customers, revenue, sales, venues
 from trencher.plans import periods as P
 from trencher.sources.tables import load_table, load_tables
 
@@ -86,3 +86,84 @@ def category_sales(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPA
 def popular_dishes(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPAN_END, k: int = 20) -> DataFrame:
     tables = load_tables(spark, root, "bookings", "sales_orders", "order_lines", "dishes", "dish_categories")
     return sales.popular_dishes(*tables, start, end, k)
+
+
+# Booking reports -------------------------------------------------------------
+
+
+def booking_report(spark: SparkSession, root: str, first_day=P.MONTH_FIRST_DAY, last_day=P.MONTH_LAST_DAY) -> DataFrame:
+    return bookings.booking_report(load_table(spark, root, "bookings"), first_day, last_day)
+
+
+def booking_day_stats(spark: SparkSession, root: str, day=P.REPORT_DAY) -> DataFrame:
+    return bookings.booking_day_stats(*load_tables(spark, root, "bookings", "invoices"), day)
+
+
+def booking_month_stats(spark: SparkSession, root: str, year: int = P.MONTH_FIRST_DAY.year, month: int = P.MONTH_FIRST_DAY.month) -> DataFrame:
+    return bookings.booking_month_stats(*load_tables(spark, root, "bookings", "invoices"), year, month)
+
+
+def booking_revenue_series(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPAN_END, grain: str = "week") -> DataFrame:
+    return bookings.booking_revenue_series(*load_tables(spark, root, "bookings", "invoices"), start, end, grain)
+
+
+def booking_revenue_summary(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPAN_END) -> DataFrame:
+    return bookings.booking_revenue_summary(*load_tables(spark, root, "bookings", "invoices"), start, end)
+
+
+# Tables and areas ------------------------------------------------------------
+
+
+def table_performance(spark: SparkSession, root: str, first_day=P.REPORT_FIRST_DAY, last_day=P.REPORT_LAST_DAY) -> DataFrame:
+    tables = load_tables(spark, root, "dining_tables", "areas", "sales_orders", "invoices")
+    return venues.table_performance(*tables, first_day, last_day)
+
+
+def table_performance_function(spark: SparkSession, root: str, first_day=P.REPORT_FIRST_DAY, last_day=P.REPORT_LAST_DAY) -> DataFrame:
+    names = ("dining_tables", "areas", "sales_orders", "invoices")
+    views = dict(zip(names, load_tables(spark, root, *names)))
+    return venues.table_performance_sql(spark, views, first_day, last_day)
+
+
+def table_usage(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPAN_END) -> DataFrame:
+    tables = load_tables(spark, root, "dining_tables", "areas", "bookings", "invoices")
+    return venues.table_usage(*tables, start, end)
+
+
+def area_stats(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPAN_END) -> DataFrame:
+    tables = load_tables(spark, root, "areas", "dining_tables", "bookings", "invoices")
+    return venues.area_stats(*tables, start, end)
+
+
+def stored_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return venues.stored_status_counts(load_table(spark, root, "dining_tables"))
+
+
+# Customers -------------------------------------------------------------------
+
+
+def customer_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_lifetime_stats(*load_tables(spark, root, "customers", "bookings", "invoices"))
+
+
+def tier_revenue(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPAN_END) -> DataFrame:
+    tables = load_tables(spark, root, "customers", "tiers", "bookings", "invoices")
+    return customers.tier_revenue(*tables, start, end)
+
+
+def tier_member_counts(spark: SparkSession, root: str) -> DataFrame:
+    return customers.tier_member_counts(*load_tables(spark, root, "tiers", "customers"))
+
+
+def top_customers(spark: SparkSession, root: str, start=P.SPAN_START, end=P.SPAN_END, k: int = 100) -> DataFrame:
+    tables = load_tables(spark, root, "customers", "tiers", "bookings", "invoices")
+    return customers.top_customers(*tables, start, end, k)
+
+
+def customer_directory(spark: SparkSession, root: str, page_size: int = 20) -> DataFrame:
+    return customers.customer_directory(*load_tables(spark, root, "customers", "tiers", "bookings"), page_size)
+
+
+def customer_profiles(spark: SparkSession, root: str, recent_n: int = 10) -> DataFrame:
+    tables = load_tables(spark, root, "customers", "tiers", "bookings", "dining_tables", "areas", "invoices")
+    return customers.customer_profiles(*tables, recent_n)
