@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trencher.operators import bookings, customers, revenue, sales, venues
+from trencher.operators import bookings, customers, intervals, occupancy, revenue, sales, venues
 from trencher.plans import periods as P
 from trencher.sources.tables import load_table, load_tables
 
@@ -167,3 +167,30 @@ def customer_directory(spark: SparkSession, root: str, page_size: int = 20) -> D
 def customer_profiles(spark: SparkSession, root: str, recent_n: int = 10) -> DataFrame:
     tables = load_tables(spark, root, "customers", "tiers", "bookings", "dining_tables", "areas", "invoices")
     return customers.customer_profiles(*tables, recent_n)
+
+
+# Intervals and the live floor ------------------------------------------------
+
+
+def booking_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.booking_overlaps(load_table(spark, root, "bookings"))
+
+
+def live_table_status(spark: SparkSession, root: str, at=P.FLOOR_AT) -> DataFrame:
+    return occupancy.live_table_status(*load_tables(spark, root, "dining_tables", "bookings"), at)
+
+
+def live_status_counts(spark: SparkSession, root: str, at=P.FLOOR_AT) -> DataFrame:
+    return occupancy.live_status_counts(*load_tables(spark, root, "dining_tables", "bookings"), at)
+
+
+def next_booking(spark: SparkSession, root: str, at=P.FLOOR_AT) -> DataFrame:
+    return occupancy.next_booking(*load_tables(spark, root, "dining_tables", "bookings"), at)
+
+
+def floor_plan(spark: SparkSession, root: str, at=P.FLOOR_AT) -> DataFrame:
+    return occupancy.floor_plan(*load_tables(spark, root, "areas", "dining_tables", "bookings"), at)
+
+
+def delete_blockers(spark: SparkSession, root: str, today=P.LAST_CLOSED_DAY) -> DataFrame:
+    return occupancy.delete_blockers(*load_tables(spark, root, "customers", "dining_tables", "bookings"), today)
