@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trencher.operators import bookings, customers, intervals, occupancy, revenue, sales, venues
+from trencher.operators import bookings, customers, intervals, listings, menu, occupancy, revenue, sales, venues
 from trencher.plans import periods as P
 from trencher.sources.tables import load_table, load_tables
 
@@ -194,3 +194,56 @@ def floor_plan(spark: SparkSession, root: str, at=P.FLOOR_AT) -> DataFrame:
 
 def delete_blockers(spark: SparkSession, root: str, today=P.LAST_CLOSED_DAY) -> DataFrame:
     return occupancy.delete_blockers(*load_tables(spark, root, "customers", "dining_tables", "bookings"), today)
+
+
+# Listings and searches -------------------------------------------------------
+
+
+def booking_list(spark: SparkSession, root: str, page_size: int = 10) -> DataFrame:
+    tables = load_tables(spark, root, "bookings", "dining_tables", "areas", "customers")
+    return listings.booking_list(*tables, page_size)
+
+
+def bookings_with_history(spark: SparkSession, root: str) -> DataFrame:
+    tables = load_tables(spark, root, "bookings", "customers", "dining_tables", "areas", "booking_history")
+    return listings.bookings_with_history(*tables)
+
+
+def table_profiles(spark: SparkSession, root: str, recent_n: int = 5) -> DataFrame:
+    tables = load_tables(spark, root, "dining_tables", "areas", "bookings", "customers")
+    return listings.table_profiles(*tables, recent_n)
+
+
+def order_overview(spark: SparkSession, root: str) -> DataFrame:
+    return listings.order_overview(*load_tables(spark, root, "sales_orders", "dining_tables", "areas", "invoices"))
+
+
+def invoice_list(spark: SparkSession, root: str) -> DataFrame:
+    return listings.invoice_list(load_table(spark, root, "invoices"))
+
+
+def search_bookings(spark: SparkSession, root: str, term: str = "nguyễn") -> DataFrame:
+    return listings.search_bookings(*load_tables(spark, root, "bookings", "customers"), term)
+
+
+def search_customers(spark: SparkSession, root: str, term: str = "ng_c") -> DataFrame:
+    return listings.search_customers(load_table(spark, root, "customers"), term)
+
+
+# Menu ------------------------------------------------------------------------
+
+
+def dish_list(spark: SparkSession, root: str, page_size: int = 20) -> DataFrame:
+    return menu.dish_list(*load_tables(spark, root, "dishes", "dish_categories"), page_size)
+
+
+def dish_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    return menu.dish_category_counts(*load_tables(spark, root, "dish_categories", "dishes"))
+
+
+def menu_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return menu.menu_by_category(*load_tables(spark, root, "dish_categories", "dishes"))
+
+
+def flatten_menu(spark: SparkSession, root: str) -> DataFrame:
+    return menu.flatten_menu(menu_by_category(spark, root))
