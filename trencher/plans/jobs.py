@@ -10,9 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trencher.operators import bookings, customers, intervals, listings, menu, occupancy, revenue, sales, venues
+from trencher.operators import (
+    bookings,
+    customers,
+    intervals,
+    listings,
+    menu,
+    occupancy,
+    quality,
+    revenue,
+    sales,
+    venues,
+)
 from trencher.plans import periods as P
-from trencher.sources.tables import load_table, load_tables
+from trencher.sources.tables import load_table, load_tables, new_output_folder
 
 
 # Invoice revenue -------------------------------------------------------------
@@ -247,3 +258,41 @@ def menu_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_menu(spark: SparkSession, root: str) -> DataFrame:
     return menu.flatten_menu(menu_by_category(spark, root))
+
+
+# Data quality ----------------------------------------------------------------
+
+
+def _record_checks(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
+    out = out or new_output_folder(spark, f"{table}-checks")
+    return quality.split_valid(load_table(spark, root, table), table, out)
+
+
+def customer_record_checks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Label customers with broken entry rules; write valid and rejected tables under ``out``."""
+    return _record_checks(spark, root, "customers", out)
+
+
+def booking_record_checks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Label bookings with broken entry rules; write valid and rejected tables under ``out``."""
+    return _record_checks(spark, root, "bookings", out)
+
+
+def dining_table_record_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.record_checks(load_table(spark, root, "dining_tables"), "dining_tables")
+
+
+def dish_record_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.record_checks(load_table(spark, root, "dishes"), "dishes")
+
+
+def order_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.order_checks(*load_tables(spark, root, "sales_orders", "order_lines"))
+
+
+def duplicate_customer_phones(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_customer_phones(load_table(spark, root, "customers"))
+
+
+def duplicate_table_names(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_table_names(load_table(spark, root, "dining_tables"))
