@@ -30,8 +30,10 @@ NO_SHOW_NOTE = "Lý do hủy: Quá thời gian đặt bàn, khách không đến
 CANCEL_NOTE = "Đã hủy đặt bàn"
 CONFIRM_DETAIL = "Xác nhận đặt bàn - Khách đã đến"
 CANCEL_DETAIL = "Hủy đặt bàn"
-CREATE_DETAIL = "Tạo đặt bàn mới"
-COMPLETE_NOTE = "Hoàn thành - bàn đã được giải phóng"
+CREATE_DETAIL = "Đặt bàn online cho %d người"  # format argument: party size
+ON_READ_EXPIRY_NOTE = "Tự động hủy do quá hạn"
+FREED_NOTE_SUFFIX = " [Đã chuyển bàn về trống lúc %s]"  # format argument: dd/MM/yyyy HH:mm
+AUDIT_STATUS_DETAIL = "Chuyển trạng thái từ %s sang %s"  # format arguments: old and new status
 NO_TIER_LABEL = "Chưa có hạng"
 UNKNOWN_AREA_LABEL = "Không xác định"
 UNKNOWN_LABEL = "unknown"

@@ -29,6 +29,15 @@ def revenue_by_day(invoices: DataFrame, first_day, last_day) -> DataFrame:
     )
 
 
+def paid_revenue_by_issue_date(invoices: DataFrame) -> DataFrame:
+    """Paid invoice count and net revenue for every issue date, no range."""
+    return (
+        invoices.filter(F.col("payment_status") == X.PAID)
+        .groupBy(F.to_date("issued_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum(X.net()).cast(REVENUE).alias("revenue"))
+    )
+
+
 def revenue_by_month(invoices: DataFrame, year: int) -> DataFrame:
     """Paid invoices per month number of one year."""
     return (
