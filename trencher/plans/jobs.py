@@ -23,6 +23,7 @@ from trencher.operators import (
     venues,
 )
 from trencher.plans import periods as P
+from trencher.streaming import jobs as streams
 from trencher.sources.tables import load_table, load_tables, new_output_folder
 
 
@@ -296,3 +297,21 @@ def duplicate_customer_phones(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_table_names(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_table_names(load_table(spark, root, "dining_tables"))
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def stream_no_shows(spark: SparkSession, root: str, as_of=P.EXTRACT_AT, out: str | None = None) -> DataFrame:
+    """Stream the bookings until event time reaches ``as_of``; return the cancellations emitted."""
+    return streams.run_no_shows(spark, root, as_of, out)
+
+
+def stream_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the invoices; return the final daily paid revenue table."""
+    return streams.run_daily_revenue(spark, root, out)
+
+
+def stream_table_status(spark: SparkSession, root: str, at=P.FLOOR_AT, out: str | None = None) -> DataFrame:
+    """Stream the bookings; return every table's live status at ``at``."""
+    return streams.run_table_status(spark, root, at, out)
