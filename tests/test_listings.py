@@ -66,3 +66,33 @@ def test_search_term_rules(spark):
         return sorted(r.id for r in listings.search_pattern(df, ["name", "phone"], term).collect())
 
     assert pat("ngu_ễn") == [1, 2] and pat("0901_2") == [4]
+
+
+def test_orders_with_lines_keeps_every_order_and_line(spark, sf01):
+    from trencher.sources.tables import load_table
+
+    docs = jobs.orders_with_lines(spark, sf01)
+    n_orders = load_table(spark, sf01, "sales_orders").count()
+    n_lines = load_table(spark, sf01, "order_lines").count()
+    assert docs.count() == n_orders
+    assert docs.select(F.sum(F.size("lines"))).first()[0] == n_lines
+    first = docs.orderBy("position").first()
+    assert first.position == 1 and all(a.line_id < b.line_id for a, b in zip(first.lines, first.lines[1:]))
+
+
+def test_item_summary_is_cut_after_100_characters(spark):
+    from decimal import Decimal
+
+    from trencher.operators import orders
+    from trencher.sources import schemas
+
+    dishes = spark.createDataFrame(
+        [(1, "a" * 95, 1, Decimal("1"), "available", False, None, None),
+         (2, "b" * 96, 1, Decimal("1"), "available", False, None, None)], schemas.DISHES)
+    sets = spark.createDataFrame([], schemas.BUFFET_SETS)
+    lines = spark.createDataFrame(
+        [(1, 10, 1, None, 2, Decimal("1"), Decimal("2")), (2, 20, 2, None, 3, Decimal("1"), Decimal("3")),
+         (3, 20, None, None, 1, Decimal("1"), Decimal("1"))], schemas.ORDER_LINES)
+    out = {r.order_id: r.summary for r in orders.order_item_summary(lines, dishes, sets).collect()}
+    assert out[10] == "a" * 95 + " (x2)" and len(out[10]) == 100
+    assert out[20] == ("b" * 96 + " (x3)")[:100] + "..." and len(out[20]) == 103

@@ -177,16 +177,15 @@ def _token(seq: Column) -> Column:
     )
 
 
-def admit_bookings(
+def decide_admission(
     requests: DataFrame,
     bookings: DataFrame,
     dining_tables: DataFrame,
     next_booking_id: int = 0,
-    next_history_id: int = 0,
     slot: dt.timedelta = X.SLOT,
     partitions: int | None = None,
-) -> AdmissionResult:
-    """Admit booking requests in ``seq`` order.
+) -> DataFrame:
+    """Decide booking requests in ``seq`` order: every request with ``accepted`` and ``reason``.
 
     Checks, first failure wins: ``past`` (start before arrival), ``unknown_table``,
     ``too_many_guests`` (party above seats) and ``conflict`` (an active stored
@@ -230,8 +229,23 @@ def admit_bookings(
         decided = decided.withColumn("booking_id", F.lit(None).cast("bigint"))
     decided = decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     decided = decided.withColumn("booking_id", F.coalesce(F.col("booking_id"), F.lit(next_booking_id) + F.col("seq")))
-    decisions = decided.select("seq", "booking_id", "table_id", "starts_at", "accepted", "reason")
+    return decided.select(
+        "seq", "at", "booking_id", "customer_id", "guest_name", "guest_phone", "guest_email", "table_id",
+        "party_size", "starts_at", "note", "accepted", "reason",
+    )
 
+
+def admission_outputs(
+    decided: DataFrame, bookings: DataFrame, dining_tables: DataFrame, next_history_id: int = 0
+) -> AdmissionResult:
+    """Snapshots implied by decided requests (the output of :func:`decide_admission`).
+
+    Accepted requests become pending online bookings with a token and a
+    cancel deadline one hour before the start, each with one created history
+    row; their tables become reserved.  Rejected requests keep their reason.
+    Pass the decisions read back from storage so the fold runs only once.
+    """
+    decisions = decided.select("seq", "booking_id", "table_id", "starts_at", "accepted", "reason")
     accepted = decided.filter("accepted")
     new_bookings = _conform(
         accepted.withColumns(
@@ -274,6 +288,19 @@ def admit_bookings(
     )
 
 
+def admit_bookings(
+    requests: DataFrame,
+    bookings: DataFrame,
+    dining_tables: DataFrame,
+    next_booking_id: int = 0,
+    next_history_id: int = 0,
+    slot: dt.timedelta = X.SLOT,
+) -> AdmissionResult:
+    """Decide the requests and derive every snapshot from the decisions."""
+    decided = decide_admission(requests, bookings, dining_tables, next_booking_id, slot)
+    return admission_outputs(decided, bookings, dining_tables, next_history_id)
+
+
 # Staff commands -------------------------------------------------------------
 
 

@@ -17,6 +17,7 @@ from trencher.operators import (
     listings,
     menu,
     occupancy,
+    orders,
     quality,
     revenue,
     sales,
@@ -315,3 +316,17 @@ def stream_daily_revenue(spark: SparkSession, root: str, out: str | None = None)
 def stream_table_status(spark: SparkSession, root: str, at=P.FLOOR_AT, out: str | None = None) -> DataFrame:
     """Stream the bookings; return every table's live status at ``at``."""
     return streams.run_table_status(spark, root, at, out)
+
+
+# Orders ----------------------------------------------------------------------
+
+
+def orders_with_lines(spark: SparkSession, root: str) -> DataFrame:
+    tables = load_tables(
+        spark, root, "sales_orders", "order_lines", "dishes", "buffet_sets", "dining_tables", "areas", "invoices"
+    )
+    return orders.orders_with_lines(*tables)
+
+
+def order_item_summary(spark: SparkSession, root: str) -> DataFrame:
+    return orders.order_item_summary(*load_tables(spark, root, "order_lines", "dishes", "buffet_sets"))

@@ -151,9 +151,12 @@ def apply_admission(
     out = _out(spark, out, "admission")
     bookings, tables, history = load_tables(spark, root, "bookings", "dining_tables", "booking_history")
     bookings = bookings if store is None else store
-    result = lifecycle.admit_bookings(
-        requests, bookings, tables, changes.max_key(bookings, "booking_id"), changes.max_key(history, "history_id")
+    decided = write_table(
+        lifecycle.decide_admission(requests, bookings, tables, changes.max_key(bookings, "booking_id")),
+        out,
+        "admission_decided",
     )
+    result = lifecycle.admission_outputs(decided, bookings, tables, changes.max_key(history, "history_id"))
     decisions = write_table(result.decisions, out, "admission_decisions")
     write_table(result.bookings, out, "bookings")
     write_table(history.unionByName(result.history), out, "booking_history")
