@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
-from trencher.operators import listings, menu
+from trencher.operators import listings, menu, orders
 from trencher.operators.paging import paginate
 from trencher.plans import jobs
 
@@ -22,6 +22,8 @@ CASES = [
     (jobs.dish_category_counts, menu.DISH_CATEGORY_COUNTS_SQL),
     (jobs.menu_by_category, menu.MENU_BY_CATEGORY_SQL),
     (jobs.flatten_menu, menu.FLATTEN_MENU_SQL),
+    (jobs.orders_with_lines, orders.ORDERS_WITH_LINES_SQL),
+    (jobs.order_item_summary, orders.ORDER_ITEM_SUMMARY_SQL),
 ]
 
 

@@ -80,3 +80,41 @@ def order_item_summary(order_lines: DataFrame, dishes: DataFrame, buffet_sets: D
         F.char_length("_text") > SUMMARY_LIMIT, F.concat(F.substring("_text", 1, SUMMARY_LIMIT), F.lit("..."))
     ).otherwise(F.col("_text"))
     return per_order.select("order_id", text.alias("summary"))
+
+
+# Reference SQL (DuckDB, tables registered as views).
+_NAMED_LINES = """
+SELECT l.line_id, l.order_id,
+       CASE WHEN l.dish_id IS NOT NULL THEN 'dish' WHEN l.set_id IS NOT NULL THEN 'set' END AS item_type,
+       coalesce(l.dish_id, l.set_id) AS item_id,
+       CASE WHEN l.dish_id IS NOT NULL THEN d.dish_name ELSE s.set_name END AS name,
+       l.quantity, l.unit_price, l.amount
+FROM order_lines l
+LEFT JOIN dishes d ON d.dish_id = l.dish_id
+LEFT JOIN buffet_sets s ON s.set_id = l.set_id
+"""
+
+ORDERS_WITH_LINES_SQL = f"""
+WITH n AS ({_NAMED_LINES}),
+lists AS (
+  SELECT order_id,
+         list(struct_pack(line_id := line_id, item_type := item_type, item_id := item_id, name := name,
+                          quantity := quantity, unit_price := unit_price, amount := amount) ORDER BY line_id) AS lines
+  FROM n GROUP BY order_id)
+SELECT o.order_id, o.created_at, o.total, o.note, o.table_id, t.table_name, a.area_name, i.invoice_id,
+       i.invoice_id IS NOT NULL AS is_confirmed, coalesce(l.lines, []) AS lines,
+       row_number() OVER (ORDER BY o.created_at DESC, o.order_id DESC) AS position
+FROM sales_orders o
+LEFT JOIN dining_tables t ON t.table_id = o.table_id
+LEFT JOIN areas a ON a.area_id = t.area_id
+LEFT JOIN (SELECT order_id, min(invoice_id) AS invoice_id FROM invoices GROUP BY order_id) i ON i.order_id = o.order_id
+LEFT JOIN lists l ON l.order_id = o.order_id
+"""
+
+ORDER_ITEM_SUMMARY_SQL = f"""
+WITH n AS ({_NAMED_LINES}),
+s AS (
+  SELECT order_id, string_agg(name || ' (x' || CAST(quantity AS VARCHAR) || ')', ', ' ORDER BY line_id) AS t
+  FROM n WHERE name IS NOT NULL GROUP BY order_id)
+SELECT order_id, CASE WHEN length(t) > 100 THEN substr(t, 1, 100) || '...' ELSE t END AS summary FROM s
+"""
