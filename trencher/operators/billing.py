@@ -80,6 +80,53 @@ def adjust_invoices(invoices: DataFrame, changes: DataFrame) -> DataFrame:
     return out.drop("_c").withColumn("net", X.net().cast("decimal(20,2)"))
 
 
+def catalogue_prices(dishes: DataFrame, buffet_sets: DataFrame) -> DataFrame:
+    """Current price of every orderable item, keyed by (item_type, item_id)."""
+    d = dishes.select(F.lit("dish").alias("item_type"), F.col("dish_id").alias("item_id"), F.col("unit_price").alias("_price"))
+    s = buffet_sets.select(F.lit("set").alias("item_type"), F.col("set_id").alias("item_id"), F.col("unit_price").alias("_price"))
+    return d.unionByName(s)
+
+
+def price_orders(
+    requests: DataFrame, dishes: DataFrame, buffet_sets: DataFrame, dining_tables: DataFrame
+) -> DataFrame:
+    """Price order requests line by line from the current catalogue.
+
+    ``requests`` has ``order_id``, ``table_id`` and ``items``, an array of
+    (item_type, item_id, quantity).  Each item is priced at today's list
+    price; an unknown item is priced 0 and flagged ``price_missing``.  An
+    order naming a table that does not exist is rejected; an order with no
+    table (takeaway) is fine.  One row per item with the order's total.
+    """
+    items = requests.select("order_id", "table_id", F.posexplode("items").alias("_pos", "_item")).select(
+        "order_id", "table_id", (F.col("_pos") + 1).cast("int").alias("line_no"),
+        F.col("_item.item_type").alias("item_type"), F.col("_item.item_id").alias("item_id"),
+        F.col("_item.quantity").alias("quantity"),
+    )
+    priced = items.join(catalogue_prices(dishes, buffet_sets), ["item_type", "item_id"], "left")
+    price = F.coalesce("_price", F.lit(0)).cast("decimal(18,2)")
+    priced = priced.select(
+        "order_id", "table_id", "line_no", "item_type", "item_id", "quantity", price.alias("unit_price"),
+        (price * F.col("quantity")).cast("decimal(28,2)").alias("amount"), F.col("_price").isNull().alias("price_missing"),
+    )
+    known = dining_tables.select("table_id").distinct().withColumn("_known", F.lit(True))
+    totals = (
+        requests.select("order_id", "table_id")
+        .join(known, "table_id", "left")
+        .select(
+            "order_id",
+            (F.col("table_id").isNull() | F.col("_known").isNotNull()).alias("accepted"),
+        )
+        .join(priced.groupBy("order_id").agg(F.sum("amount").cast("decimal(38,2)").alias("order_total")), "order_id", "left")
+    )
+    return priced.join(totals, "order_id", "inner").select(
+        "order_id", "line_no", "item_type", "item_id", "quantity", "unit_price", "amount", "price_missing",
+        F.coalesce("order_total", F.lit(0)).cast("decimal(38,2)").alias("order_total"),
+        "accepted",
+        F.when(~F.col("accepted"), F.lit("unknown_table")).alias("reason"),
+    )
+
+
 def promotion_discounts(pairs: DataFrame, promotions: DataFrame) -> DataFrame:
     """Discount per (invoice, promotion) pair on the pair's ``total``.
 

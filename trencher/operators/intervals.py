@@ -27,8 +27,26 @@ MICROS = 1_000_000
 
 
 def epoch_micros(column: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, with no zone involved."""
-    return F.timestamp_diff("MICROSECOND", X.ts(EPOCH), F.col(column) if isinstance(column, str) else column)
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, with no zone involved.
+
+    Built from the calendar date and the time-of-day fields, so the value
+    never passes through the session time zone (``timestamp_diff`` on
+    ``timestamp_ntz`` would, and a daylight-saving switch would skew it).
+    """
+    c = F.col(column) if isinstance(column, str) else column
+    days = F.datediff(F.to_date(c), F.lit(EPOCH[:10]).cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), c)  # decimal seconds with microseconds
+    return (
+        days * F.lit(86_400 * MICROS)
+        + F.hour(c).cast("bigint") * F.lit(3_600 * MICROS)
+        + F.minute(c).cast("bigint") * F.lit(60 * MICROS)
+        + (seconds * F.lit(MICROS)).cast("bigint")
+    )
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` in microseconds for wall-clock timestamps, zone-free."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def _micros(delta: dt.timedelta) -> int:
@@ -71,7 +89,7 @@ def range_join(
         ),
     ).withColumnRenamed(key, "_rkey")
     left_b = left.withColumn("_lbucket", bucket_of(left_time, width))
-    diff = F.timestamp_diff("MICROSECOND", F.col(left_time), F.col(right_time))
+    diff = micros_between(left_time, right_time)
     low_ok = diff >= F.lit(lo) if lower_closed else diff > F.lit(lo)
     high_ok = diff <= F.lit(hi) if upper_closed else diff < F.lit(hi)
     cond = (left_b[key] == right_b["_rkey"]) & (left_b["_lbucket"] == right_b["_bucket"]) & low_ok & high_ok
@@ -94,7 +112,7 @@ def booking_overlaps(bookings: DataFrame, slot: dt.timedelta = X.SLOT) -> DataFr
     b = act.select(F.col("booking_id").alias("booking_id_b"), "table_id", F.col("starts_at").alias("starts_at_b"))
     pairs = range_join(a, b, "starts_at_a", "starts_at_b", -slot, slot, how="inner", width=slot)
     pairs = pairs.filter(F.col("booking_id_a") < F.col("booking_id_b"))
-    gap = F.floor(F.abs(F.timestamp_diff("MICROSECOND", F.col("starts_at_a"), F.col("starts_at_b"))) / F.lit(60 * MICROS))
+    gap = F.floor(F.abs(micros_between("starts_at_a", "starts_at_b")) / F.lit(60 * MICROS))
     return pairs.select(
         "table_id", "booking_id_a", "booking_id_b", "starts_at_a", "starts_at_b", gap.cast("bigint").alias("gap_minutes")
     )
@@ -183,7 +201,7 @@ def booking_at(
     pairs = range_join(keys, act, "probe_at", "_s", -before, after, False, True, how="inner")
     first = pairs.groupBy("table_id", "probe_at").agg(F.min(F.struct("_s", "_b")).alias("_m"))
     rows = keys.join(first, ["table_id", "probe_at"], "left")
-    minutes = F.timestamp_diff("MICROSECOND", F.col("probe_at"), F.col("_m._s")).cast("double") / F.lit(60.0 * MICROS)
+    minutes = micros_between(F.col("probe_at"), F.col("_m._s")).cast("double") / F.lit(60.0 * MICROS)
     return rows.select(
         "table_id", "probe_at", F.col("_m._b").alias("booking_id"), F.col("_m._s").alias("starts_at"),
         minutes.alias("minutes_until"),

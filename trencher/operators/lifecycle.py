@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from trencher.functions import expressions as X
-from trencher.operators.intervals import _micros, epoch_micros, range_join
+from trencher.operators.intervals import _micros, epoch_micros, micros_between, range_join
 from trencher.operators.paging import number_rows
 from trencher.sources import schemas
 
@@ -161,7 +161,7 @@ def _clusters(candidates: DataFrame, slot: dt.timedelta) -> DataFrame:
     starts = candidates.select("table_id", "starts_at").distinct()
     w = Window.partitionBy("table_id").orderBy("starts_at")
     prev = F.lag("starts_at").over(w)
-    gap = F.timestamp_diff("MICROSECOND", prev, F.col("starts_at"))
+    gap = micros_between(prev, F.col("starts_at"))
     new = F.when(prev.isNull() | (gap >= F.lit(_micros(slot))), 1).otherwise(0)
     marked = starts.withColumn("_new", new)
     return marked.withColumn(

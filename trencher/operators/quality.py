@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import types as T
 
 from trencher.functions import expressions as X
-from trencher.sources.tables import write_table
+from trencher.sources.tables import table_path, write_table
 
 
 def _c(name: str) -> Column:
@@ -173,6 +175,126 @@ def orphan_rows(child: DataFrame, parent: DataFrame, child_key: str, parent_key:
     return child.filter(_c(child_key).isNotNull()).join(parents, child_key, "left_anti")
 
 
+# Foreign keys of the extract: (child table, key column, parent table, parent key).
+FOREIGN_KEYS = [
+    ("dining_tables", "area_id", "areas", "area_id"),
+    ("dishes", "category_id", "dish_categories", "category_id"),
+    ("customers", "tier_id", "tiers", "tier_id"),
+    ("bookings", "customer_id", "customers", "customer_id"),
+    ("bookings", "table_id", "dining_tables", "table_id"),
+    ("booking_history", "booking_id", "bookings", "booking_id"),
+    ("sales_orders", "table_id", "dining_tables", "table_id"),
+    ("sales_orders", "booking_id", "bookings", "booking_id"),
+    ("order_lines", "order_id", "sales_orders", "order_id"),
+    ("order_lines", "dish_id", "dishes", "dish_id"),
+    ("order_lines", "set_id", "buffet_sets", "set_id"),
+    ("invoices", "order_id", "sales_orders", "order_id"),
+    ("invoices", "booking_id", "bookings", "booking_id"),
+]
+
+
+def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every non-NULL foreign key value that names no parent, per (child, column).
+
+    One row per distinct missing value: child table, key column, the value
+    and how many child rows carry it.  Counting per value is a partial
+    aggregate, so a value repeated on a third of a table is one row per
+    map task before the anti join.
+    """
+    parts = []
+    for child, column, parent, parent_key in FOREIGN_KEYS:
+        if child not in tables or parent not in tables:
+            continue
+        values = (
+            tables[child].filter(_c(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("child_rows"))
+        )
+        parents = tables[parent].select(F.col(parent_key).alias(column)).distinct()
+        missing = values.join(parents, column, "left_anti")
+        parts.append(
+            missing.select(
+                F.lit(child).alias("child_table"), F.lit(column).alias("key_column"),
+                F.col(column).cast("bigint").alias("missing_value"), "child_rows",
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def dataset_audit(spark, root: str, expected: dict) -> DataFrame:
+    """Per expected table: present, missing columns, columns of another type, and row count.
+
+    Schemas come from the file footers; row counts are one aggregate per
+    table, unioned into a single job.
+    """
+    rows, counts = [], []
+    for name, schema in expected.items():
+        try:
+            found = spark.read.parquet(table_path(root, name))
+        except AnalysisException:
+            rows.append((name, False, [f.name for f in schema.fields], []))
+            continue
+        have = {f.name: f.dataType for f in found.schema.fields}
+        missing = [f.name for f in schema.fields if f.name not in have]
+        retyped = [f.name for f in schema.fields if f.name in have and have[f.name] != f.dataType]
+        rows.append((name, True, missing, retyped))
+        counts.append(found.agg(F.count(F.lit(1)).alias("row_count")).withColumn("table_name", F.lit(name)))
+    info = spark.createDataFrame(
+        rows,
+        T.StructType([
+            T.StructField("table_name", T.StringType()), T.StructField("present", T.BooleanType()),
+            T.StructField("missing_columns", T.ArrayType(T.StringType())),
+            T.StructField("retyped_columns", T.ArrayType(T.StringType())),
+        ]),
+    )
+    if counts:
+        total = counts[0]
+        for c in counts[1:]:
+            total = total.unionByName(c)
+        info = info.join(total, "table_name", "left")
+    else:
+        info = info.withColumn("row_count", F.lit(None).cast("bigint"))
+    return info.select("table_name", "present", "missing_columns", "retyped_columns", "row_count")
+
+
+def _clock(column: str) -> Column:
+    """``H:mm`` or ``HH:mm`` as zero-padded ``HH:mm``; NULL when not a clock time."""
+    c = F.col(column)
+    return F.when(
+        X.is_clock_time(c), F.concat(F.lpad(F.split(c, ":").getItem(0), 2, "0"), F.lit(":"), F.split(c, ":").getItem(1))
+    )
+
+
+def serving_hours_audit(
+    order_lines: DataFrame, sales_orders: DataFrame, buffet_sets: DataFrame, wrap: bool = True
+) -> DataFrame:
+    """Set lines whose order time falls outside the set's serving hours (both ends included).
+
+    Times are compared as ``HH:mm``.  With ``wrap`` a range whose end is
+    before its start (18:00-02:00) runs past midnight; without it such a
+    range contains no time at all, as a plain between-check would have it.
+    Sets without valid hours are not audited.
+    """
+    hours = buffet_sets.select(
+        "set_id", "set_name", _clock("serve_from").alias("serve_from"), _clock("serve_to").alias("serve_to")
+    ).filter(F.col("serve_from").isNotNull() & F.col("serve_to").isNotNull())
+    lines = order_lines.filter(F.col("set_id").isNotNull()).select("line_id", "order_id", "set_id")
+    rows = lines.join(hours, "set_id", "inner").join(
+        sales_orders.select("order_id", F.col("created_at").alias("ordered_at")), "order_id", "inner"
+    )
+    t = F.date_format("ordered_at", "HH:mm")
+    plain = (t >= F.col("serve_from")) & (t <= F.col("serve_to"))
+    inside = plain
+    if wrap:
+        inside = F.when(
+            F.col("serve_from") <= F.col("serve_to"), plain
+        ).otherwise((t >= F.col("serve_from")) | (t <= F.col("serve_to")))
+    return rows.filter(~inside).select(
+        "line_id", "order_id", "set_id", "set_name", "ordered_at", "serve_from", "serve_to"
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views).  Rules listed in order;
 # list_filter drops the NULLs of rules that hold.
 
@@ -268,3 +390,30 @@ SELECT table_id, area_id, table_name, group_size FROM (
   FROM dining_tables WHERE table_name IS NOT NULL AND area_id IS NOT NULL)
 WHERE group_size > 1
 """
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}' AS child_table, '{column}' AS key_column, CAST(c.{column} AS BIGINT) AS missing_value,
+       count(*) AS child_rows
+FROM {child} c
+WHERE c.{column} IS NOT NULL AND c.{column} NOT IN (SELECT {pkey} FROM {parent} WHERE {pkey} IS NOT NULL)
+GROUP BY c.{column}"""
+    for child, column, parent, pkey in FOREIGN_KEYS
+)
+
+SERVING_HOURS_AUDIT_SQL = """
+WITH h AS (
+  SELECT set_id, set_name,
+         lpad(split_part(serve_from, ':', 1), 2, '0') || ':' || split_part(serve_from, ':', 2) AS serve_from,
+         lpad(split_part(serve_to, ':', 1), 2, '0') || ':' || split_part(serve_to, ':', 2) AS serve_to
+  FROM buffet_sets
+  WHERE regexp_full_match(serve_from, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+    AND regexp_full_match(serve_to, '([01]?[0-9]|2[0-3]):[0-5][0-9]')),
+r AS (
+  SELECT l.line_id, l.order_id, l.set_id, h.set_name, o.created_at AS ordered_at, h.serve_from, h.serve_to,
+         strftime(o.created_at, '%H:%M') AS t
+  FROM order_lines l JOIN h ON h.set_id = l.set_id JOIN sales_orders o ON o.order_id = l.order_id)
+SELECT line_id, order_id, set_id, set_name, ordered_at, serve_from, serve_to
+FROM r
+WHERE NOT CASE WHEN serve_from <= serve_to THEN t BETWEEN serve_from AND serve_to
+               ELSE t >= serve_from OR t <= serve_to END
+"""

@@ -69,6 +69,33 @@ def revenue_by_dish(
     )
 
 
+def revenue_by_set(
+    invoices: DataFrame, order_lines: DataFrame, buffet_sets: DataFrame, first_day, last_day
+) -> DataFrame:
+    """Lines of paid invoices per buffet set: quantity, line revenue, distinct orders, mean price.
+
+    Unlike dishes, sets without a category are kept; set categories are not
+    part of the extract, so the set's category id is reported as stored.
+    Ranked by revenue, then quantity.
+    """
+    lines = order_lines.select("order_id", "set_id", "quantity", "unit_price", "amount").filter(
+        F.col("set_id").isNotNull()
+    )
+    lines = lines.join(paid_order_ids(invoices, first_day, last_day), "order_id", "left_semi")
+    per_set = lines.groupBy("set_id").agg(
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_revenue"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.round(F.avg("unit_price"), 0).cast("decimal(18,0)").alias("avg_price"),
+    )
+    named = per_set.join(buffet_sets.select("set_id", "set_name", "category_id"), "set_id", "inner")
+    order = Window.orderBy(F.col("total_revenue").desc(), F.col("total_quantity").desc(), F.col("set_id").asc())
+    return named.select(
+        "set_id", "set_name", "category_id", "total_quantity", "total_revenue", "order_count", "avg_price",
+        F.row_number().over(order).cast("int").alias("rank"),
+    )
+
+
 def _booked_dish_lines(
     bookings: DataFrame, sales_orders: DataFrame, order_lines: DataFrame, start, end
 ) -> DataFrame:
@@ -181,3 +208,18 @@ GROUP BY d.dish_id, d.dish_name, c.category_name, d.unit_price
 ORDER BY total_quantity DESC, d.dish_id
 LIMIT 20
 """
+
+SET_REVENUE_SQL = """
+SELECT s.set_id, s.set_name, s.category_id,
+       CAST(sum(l.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(l.amount) AS DECIMAL(28,2)) AS total_revenue,
+       count(DISTINCT l.order_id) AS order_count,
+       CAST(round(avg(l.unit_price), 0) AS DECIMAL(18,0)) AS avg_price,
+       CAST(row_number() OVER (ORDER BY sum(l.amount) DESC, sum(l.quantity) DESC, s.set_id) AS INTEGER) AS rank
+FROM order_lines l
+JOIN buffet_sets s ON s.set_id = l.set_id
+WHERE EXISTS (SELECT 1 FROM invoices i
+              WHERE i.order_id = l.order_id AND i.payment_status = 'paid'
+                AND CAST(i.issued_at AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')
+GROUP BY s.set_id, s.set_name, s.category_id
+"""

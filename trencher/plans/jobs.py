@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trencher.operators import (
     bookings,
     customers,
+    documents,
     intervals,
     listings,
     menu,
@@ -25,6 +26,7 @@ from trencher.operators import (
 )
 from trencher.plans import periods as P
 from trencher.streaming import jobs as streams
+from trencher.sources import schemas
 from trencher.sources.tables import load_table, load_tables, new_output_folder
 
 
@@ -330,3 +332,39 @@ def orders_with_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def order_item_summary(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_item_summary(*load_tables(spark, root, "order_lines", "dishes", "buffet_sets"))
+
+
+# Documents, set sales and audits --------------------------------------------
+
+
+def invoice_statements(spark: SparkSession, root: str) -> DataFrame:
+    tables = load_tables(spark, root, "invoices", "sales_orders", "order_lines", "dishes", "buffet_sets")
+    return documents.invoice_statements(*tables)
+
+
+def kitchen_tickets(spark: SparkSession, root: str) -> DataFrame:
+    tables = load_tables(spark, root, "sales_orders", "order_lines", "dishes", "buffet_sets", "dining_tables", "areas")
+    return documents.kitchen_tickets(*tables)
+
+
+def booking_items(spark: SparkSession, root: str) -> DataFrame:
+    tables = load_tables(spark, root, "bookings", "invoices", "order_lines", "dishes", "buffet_sets")
+    return documents.booking_items(*tables)
+
+
+def revenue_by_set(spark: SparkSession, root: str, first_day=P.REPORT_FIRST_DAY, last_day=P.REPORT_LAST_DAY) -> DataFrame:
+    invoices, lines, sets = load_tables(spark, root, "invoices", "order_lines", "buffet_sets")
+    return sales.revenue_by_set(invoices, lines, sets, first_day, last_day)
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references({name: load_table(spark, root, name) for name in schemas.TABLES})
+
+
+def dataset_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.dataset_audit(spark, root, schemas.TABLES)
+
+
+def serving_hours_audit(spark: SparkSession, root: str, wrap: bool = True) -> DataFrame:
+    tables = load_tables(spark, root, "order_lines", "sales_orders", "buffet_sets")
+    return quality.serving_hours_audit(*tables, wrap=wrap)
