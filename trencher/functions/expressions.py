@@ -117,8 +117,17 @@ def label(column: Column, mapping: dict[str, str]) -> Column:
 
 
 def format_money(column: Column) -> Column:
-    """Vietnamese digit grouping and the dong sign, e.g. ``1.234.567,5 ₫``."""
-    return F.concat(F.translate(F.format_number(column, "#,##0.###"), ",.", ".,"), F.lit(" ₫"))
+    """Vietnamese digit grouping and the dong sign, e.g. ``1.234.567,5₫``."""
+    grouped = F.call_function("format_number", column, F.lit("#,##0.###"))
+    return F.concat(F.translate(grouped, ",.", ".,"), F.lit("₫"))
+
+
+def escape_html(column: Column) -> Column:
+    """Text safe to place in HTML: ampersand first, then the other markup characters."""
+    out = F.replace(column, F.lit("&"), F.lit("&amp;"))
+    for raw, safe in (("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#39;")):
+        out = F.replace(out, F.lit(raw), F.lit(safe))
+    return out
 
 
 def code_points(column: Column) -> Column:

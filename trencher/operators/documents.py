@@ -130,6 +130,60 @@ def booking_items(
     )
 
 
+def render_invoices(statements: DataFrame) -> DataFrame:
+    """One HTML document per invoice statement: (invoice_id, html).
+
+    Built with string functions inside the query, so rendering runs on the
+    executors with the rest of the plan.  Discount and surcharge rows appear
+    only when above 0; all text is escaped.
+    """
+    row = F.transform(
+        F.col("lines"),
+        lambda x: F.format_string(
+            "<tr><td>%d</td><td>%s</td><td>%d</td><td>%s</td><td>%s</td></tr>",
+            x["line_no"], X.escape_html(x["name"]), x["quantity"], X.format_money(x["unit_price"]),
+            X.format_money(x["amount"]),
+        ),
+    )
+    discount = F.when(F.col("discount") > 0, F.format_string("<p>Giảm giá: %s</p>", X.format_money(F.col("discount"))))
+    surcharge = F.when(
+        F.col("surcharge") > 0, F.format_string("<p>Phụ thu: %s</p>", X.format_money(F.col("surcharge")))
+    )
+    html = F.concat(
+        F.format_string(
+            "<article class=\"invoice\"><h1>%s</h1><p>Ngày lập: %s</p><p>Ghi chú: %s</p><table>",
+            F.col("document_number"), F.coalesce(F.date_format("issued_at", "dd/MM/yyyy"), F.lit("")),
+            X.escape_html(F.coalesce("note", F.lit(""))),
+        ),
+        F.array_join(row, ""),
+        F.format_string("</table><p>Tạm tính: %s</p>", X.format_money(F.col("subtotal"))),
+        F.coalesce(discount, F.lit("")),
+        F.coalesce(surcharge, F.lit("")),
+        F.format_string("<p>Tổng cộng: %s</p></article>", X.format_money(F.col("total"))),
+    )
+    return statements.select("invoice_id", html.alias("html"))
+
+
+def render_tickets(tickets: DataFrame) -> DataFrame:
+    """One HTML kitchen ticket per order: (order_id, html), no prices."""
+    row = F.transform(
+        F.col("items"),
+        lambda x: F.format_string("<li>%d. %s x%d</li>", x["line_no"], X.escape_html(x["name"]), x["quantity"]),
+    )
+    html = F.concat(
+        F.format_string(
+            "<article class=\"ticket\"><h1>%s</h1><p>%s %s</p><p>Bàn: %s</p><p>Khu vực: %s</p><p>Ghi chú: %s</p><ol>",
+            F.col("document_number"),
+            F.coalesce(F.date_format("created_at", "dd/MM/yyyy"), F.lit("")),
+            F.coalesce(F.date_format("created_at", "HH:mm:ss"), F.lit("")),
+            X.escape_html(F.col("table_name")), X.escape_html(F.col("area_name")), X.escape_html(F.col("note")),
+        ),
+        F.array_join(row, ""),
+        F.lit("</ol></article>"),
+    )
+    return tickets.select("order_id", html.alias("html"))
+
+
 # Reference SQL (DuckDB, tables registered as views).
 INVOICE_STATEMENTS_SQL = """
 WITH l AS (

@@ -368,3 +368,13 @@ def dataset_audit(spark: SparkSession, root: str) -> DataFrame:
 def serving_hours_audit(spark: SparkSession, root: str, wrap: bool = True) -> DataFrame:
     tables = load_tables(spark, root, "order_lines", "sales_orders", "buffet_sets")
     return quality.serving_hours_audit(*tables, wrap=wrap)
+
+
+def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One HTML statement per invoice."""
+    return documents.render_invoices(invoice_statements(spark, root))
+
+
+def kitchen_ticket_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One HTML kitchen ticket per order."""
+    return documents.render_tickets(kitchen_tickets(spark, root))
