@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
-from trencher.operators.paging import number_rows
+from trencher.operators.paging import ids_above
 
 
 def issue_invoices(sales_orders: DataFrame, order_lines: DataFrame, invoices: DataFrame, as_of, next_invoice_id: int) -> DataFrame:
@@ -34,9 +34,9 @@ def issue_invoices(sales_orders: DataFrame, order_lines: DataFrame, invoices: Da
     gross = F.coalesce(
         F.nullif(F.col("_lines"), F.lit(0)), F.nullif(F.col("total"), F.lit(0)), F.lit(0)
     ).cast("decimal(28,2)")
-    numbered = number_rows(rows.select("order_id", gross.alias("gross")), [F.col("order_id")], "_n")
+    numbered = ids_above(rows.select("order_id", gross.alias("gross")), "order_id", next_invoice_id, "invoice_id")
     return numbered.select(
-        (F.lit(next_invoice_id) + F.col("_n")).cast("bigint").alias("invoice_id"),
+        "invoice_id",
         "order_id",
         "gross",
         F.lit(None).cast("decimal(18,2)").alias("discount"),

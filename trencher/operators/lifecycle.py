@@ -21,7 +21,7 @@ from pyspark.sql import Window
 
 from trencher.functions import expressions as X
 from trencher.operators.intervals import _micros, epoch_micros, micros_between, range_join
-from trencher.operators.paging import number_rows
+from trencher.operators.paging import ids_above
 from trencher.sources import schemas
 
 NO_SHOW_GRACE = dt.timedelta(minutes=10)
@@ -38,14 +38,13 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def history_rows(df: DataFrame, base_id: int, order: list[Column]) -> DataFrame:
-    """Conform new history rows, numbering ``history_id`` from ``base_id + 1``.
+def history_rows(df: DataFrame, base_id: int) -> DataFrame:
+    """Conform new history rows, one per command, with ids above ``base_id``.
 
-    Ids follow the given order, numbered by a parallel sort rather than a
-    single-task window.
+    The id follows the command's unique ``seq``, so reruns write the same
+    ids and no global numbering is needed.
     """
-    numbered = number_rows(df, order, "_n")
-    return _conform(numbered.withColumn("history_id", F.lit(base_id) + F.col("_n")), schemas.BOOKING_HISTORY)
+    return _conform(ids_above(df, "seq", base_id, "history_id"), schemas.BOOKING_HISTORY)
 
 
 # Expiry and purge -----------------------------------------------------------
@@ -270,7 +269,6 @@ def admission_outputs(
             "seq",
         ),
         next_history_id,
-        [F.col("seq")],
     )
     reserved = accepted.select("table_id").distinct().withColumn("_reserved", F.lit(True))
     tables = dining_tables.join(reserved, "table_id", "left").withColumn(
@@ -363,7 +361,6 @@ def confirm_bookings(bookings: DataFrame, commands: DataFrame, next_history_id:
             "seq",
         ),
         next_history_id,
-        [F.col("seq")],
     )
     return CommandResult(report, new_bookings, history, rows.filter("applied").select("table_id"))
 
@@ -444,7 +441,6 @@ def cancel_bookings(
             "seq",
         ),
         next_history_id,
-        [F.col("seq")],
     )
     freed = rows.filter("table_freed").select("table_id")
     return CommandResult(report, new_bookings, history, freed)

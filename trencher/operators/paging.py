@@ -70,3 +70,23 @@ def paginate(df: DataFrame, order: list[Column], size: int, page: int | None = N
     if page is not None:
         out = out.filter(F.col("page") == page)
     return out
+
+
+MAX_ID = 2**63 - 1
+
+
+def ids_above(df: DataFrame, key: str, base: int, name: str) -> DataFrame:
+    """New ids above ``base``, one per row, derived from the unique ``key``.
+
+    The id is ``base + key - min(key) + 1``: unique, deterministic and above
+    every existing id, found with one small aggregate instead of a global
+    numbering.  When that range could overflow 64 bits, rows are numbered
+    in key order instead.
+    """
+    low, high = df.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return df.withColumn(name, F.lit(None).cast("bigint"))
+    if base + (high - low) + 1 <= MAX_ID:
+        return df.withColumn(name, (F.lit(base - low + 1) + F.col(key)).cast("bigint"))
+    numbered = number_rows(df, [F.col(key)], "_n")
+    return numbered.withColumn(name, (F.lit(base) + F.col("_n")).cast("bigint")).drop("_n")

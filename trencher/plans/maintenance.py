@@ -38,9 +38,10 @@ def expire_no_shows(spark: SparkSession, root: str, as_of=P.EXTRACT_AT, out: str
     """Cancel pending no-shows and write the new bookings snapshot; report every booking."""
     out = _out(spark, out, "expire-no-shows")
     swept = lifecycle.expire_no_shows(load_table(spark, root, "bookings"), as_of)
-    written = write_table(swept, out, "bookings_swept")
-    write_table(_conform(written, "bookings"), out, "bookings")
-    return written.select("booking_id", "status", "note", "cancelled_at", "updated_at", "expired")
+    write_table(_conform(swept, "bookings"), out, "bookings")
+    # The sweep is a row-wise projection of the input, so the report is
+    # recomputed from it rather than written a second time.
+    return swept.select("booking_id", "status", "note", "cancelled_at", "updated_at", "expired")
 
 
 def purge_cancelled_bookings(spark: SparkSession, root: str, as_of=P.EXTRACT_AT, out: str | None = None) -> DataFrame:
@@ -322,8 +323,8 @@ WITH open AS (
   WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.order_id = o.order_id)
   GROUP BY order_id),
 s AS (SELECT order_id, sum(amount) AS lines FROM order_lines GROUP BY order_id)
-SELECT CAST((SELECT coalesce(max(invoice_id), 0) FROM invoices) + row_number() OVER (ORDER BY open.order_id) AS BIGINT)
-         AS invoice_id,
+SELECT CAST((SELECT coalesce(max(invoice_id), 0) FROM invoices) - (SELECT min(order_id) FROM open) + 1 + open.order_id
+            AS BIGINT) AS invoice_id,
        open.order_id,
        CAST(coalesce(nullif(s.lines, 0), nullif(open.total, 0), 0) AS DECIMAL(28,2)) AS gross,
        CAST(NULL AS DECIMAL(18,2)) AS discount, CAST(NULL AS DECIMAL(18,2)) AS surcharge,
