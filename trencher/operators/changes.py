@@ -153,6 +153,36 @@ def append_rows(target: DataFrame, rows: DataFrame, key: str, next_id: int, defa
     return out.select(*cols)
 
 
+def replace_children(
+    children: DataFrame,
+    parents: DataFrame,
+    parent_key: str,
+    list_column: str,
+    defaults: dict[str, Column] | None = None,
+    absent_clears: bool = False,
+) -> DataFrame:
+    """Replace each listed parent's whole child list.
+
+    ``parents`` has ``parent_key`` and ``list_column``, an array of child
+    structs.  A parent with a list gets exactly those children (fields left
+    NULL take ``defaults``); an empty list clears it.  A parent whose list is
+    NULL keeps its children, or loses them when ``absent_clears`` (role
+    permissions behave that way, set items do not).  Other parents are
+    untouched.
+    """
+    listed = parents.filter(F.col(list_column).isNotNull()) if not absent_clears else parents
+    replaced = listed.select(parent_key).distinct()
+    kept = children.join(replaced, parent_key, "left_anti")
+    new = listed.select(parent_key, F.explode(list_column).alias("_c")).select(parent_key, "_c.*")
+    for name, value in (defaults or {}).items():
+        if name in new.columns:
+            new = new.withColumn(name, F.coalesce(F.col(name), value))
+        else:
+            new = new.withColumn(name, value)
+    new = new.select(*[F.col(f.name).cast(f.dataType) for f in children.schema.fields])
+    return kept.unionByName(new)
+
+
 def clean_history(booking_history: DataFrame) -> DataFrame:
     """One row per history id, numbered per booking by (occurred_at, history_id).
 

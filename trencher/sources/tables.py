@@ -31,6 +31,36 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def load_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower: int,
+    upper: int,
+    partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table from an operational database in parallel ranges of a numeric key.
+
+    Each of ``partitions`` tasks reads one slice of ``[lower, upper]``, so
+    the database is never read through a single connection; rows outside
+    the bounds land in the first and last slices.
+    """
+    reader = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("partitionColumn", partition_column)
+        .option("lowerBound", str(lower))
+        .option("upperBound", str(upper))
+        .option("numPartitions", str(partitions))
+    )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def load_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame, ...]:
     return tuple(load_table(spark, root, n) for n in names)
 
