@@ -72,6 +72,7 @@ def tier_revenue(customers: DataFrame, tiers: DataFrame, bookings: DataFrame, in
         F.coalesce(F.sum("spend"), F.lit(0)).cast(MONEY_SUM).alias("spend"),
         (F.sum("spend") / F.sum("_paid_rows")).cast("double").alias("avg_spend"),
     )
+    # One row per membership tier (a fixed catalogue) plus the no-tier group.
     order = Window.orderBy(F.col("spend").desc(), F.col("tier_id").asc_nulls_last())
     return per_tier.withColumn("rank", F.row_number().over(order).cast("int"))
 
@@ -81,6 +82,7 @@ def tier_member_counts(tiers: DataFrame, customers: DataFrame) -> DataFrame:
     members = _undeleted(customers).filter(F.col("tier_id").isNotNull()).groupBy("tier_id").agg(
         F.count(F.lit(1)).alias("member_count")
     )
+    # One row per membership tier: a fixed-size ranking.
     order = Window.orderBy(F.col("created_at").asc(), F.col("tier_id").asc())
     return tiers.join(members, "tier_id", "left").select(
         "tier_id",
@@ -105,7 +107,7 @@ def top_customers(
         "last_created",
     )
     order = [F.col("spend").desc(), F.col("customer_id").asc()]
-    top = rows.orderBy(*order).limit(k)
+    top = rows.orderBy(*order).limit(k)  # planned as a per-partition top-k, then k rows ranked
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *rows.columns)
 
 

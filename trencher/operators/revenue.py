@@ -122,6 +122,7 @@ def invoice_stats(invoices: DataFrame) -> DataFrame:
 def top_revenue_days(invoices: DataFrame, first_day, last_day, k: int = 10) -> DataFrame:
     """The ``k`` dates with the highest paid revenue, ties to the earlier day."""
     daily = revenue_by_day(invoices, first_day, last_day)
+    # Ranks only the k rows kept by the top-k below.
     order = Window.orderBy(F.col("revenue").desc(), F.col("day").asc())
     # A global top-k: Spark plans a per-partition limit before the single-task
     # sort, so only k rows per partition reach it.

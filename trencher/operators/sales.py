@@ -56,6 +56,7 @@ def revenue_by_dish(
         F.round(F.avg("unit_price"), 0).cast("decimal(18,0)").alias("avg_price"),
     )
     named = per_dish.join(_categorised_dishes(dishes, dish_categories), "dish_id", "inner")
+    # One row per catalogue dish: a fixed-size ranking, fine in one task.
     order = Window.orderBy(F.col("total_revenue").desc(), F.col("total_quantity").desc(), F.col("dish_id").asc())
     return named.select(
         "dish_id",
@@ -89,6 +90,7 @@ def revenue_by_set(
         F.round(F.avg("unit_price"), 0).cast("decimal(18,0)").alias("avg_price"),
     )
     named = per_set.join(buffet_sets.select("set_id", "set_name", "category_id"), "set_id", "inner")
+    # One row per catalogue set: a fixed-size ranking.
     order = Window.orderBy(F.col("total_revenue").desc(), F.col("total_quantity").desc(), F.col("set_id").asc())
     return named.select(
         "set_id", "set_name", "category_id", "total_quantity", "total_revenue", "order_count", "avg_price",
@@ -127,6 +129,7 @@ def category_sales(
             F.sum("r").cast("decimal(38,2)").alias("revenue"),
         )
     )
+    # One row per dish category: a fixed-size ranking.
     order = Window.orderBy(F.col("revenue").desc(), F.col("category_id").asc())
     return per_category.withColumn("rank", F.row_number().over(order).cast("int"))
 
@@ -150,6 +153,7 @@ def popular_dishes(
     )
     named = per_dish.join(_categorised_dishes(dishes, dish_categories), "dish_id", "inner")
     top = named.orderBy(F.col("total_quantity").desc(), F.col("dish_id").asc()).limit(k)
+    # Ranks the k rows kept by the top-k above.
     order = Window.orderBy(F.col("total_quantity").desc(), F.col("dish_id").asc())
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"),
