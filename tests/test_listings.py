@@ -24,6 +24,7 @@ CASES = [
     (jobs.flatten_menu, menu.FLATTEN_MENU_SQL),
     (jobs.orders_with_lines, orders.ORDERS_WITH_LINES_SQL),
     (jobs.order_item_summary, orders.ORDER_ITEM_SUMMARY_SQL),
+    (jobs.orderable_items, menu.ORDERABLE_ITEMS_SQL),
 ]
 
 
@@ -98,3 +99,19 @@ def test_item_summary_is_cut_after_100_characters(spark):
     out = {r.order_id: r.summary for r in orders.order_item_summary(lines, dishes, sets).collect()}
     assert out[10] == "a" * 95 + " (x2)" and len(out[10]) == 100
     assert out[20] == ("b" * 96 + " (x3)")[:100] + "..." and len(out[20]) == 103
+
+
+def test_listing_filters(spark, sf01):
+    from trencher.operators import customers as cust_ops
+    from trencher.sources.tables import load_table
+
+    b, t, a, c = (load_table(spark, sf01, n) for n in ("bookings", "dining_tables", "areas", "customers"))
+    pending = listings.booking_list(b, t, a, c, status="pending")
+    assert pending.count() > 0 and {r.status for r in pending.select("status").distinct().collect()} == {"pending"}
+    assert pending.agg(F.max("position")).first()[0] == pending.count() == pending.first().total_rows
+    tiers = load_table(spark, sf01, "tiers")
+    one_tier = cust_ops.customer_directory(c, tiers, b, tier_id=1)
+    assert one_tier.count() == c.filter("tier_id = 1 AND NOT is_deleted").count()
+    dishes, cats = load_table(spark, sf01, "dishes"), load_table(spark, sf01, "dish_categories")
+    sold_out = menu.dish_list(dishes, cats, status="sold_out")
+    assert {r.status for r in sold_out.collect()} <= {"sold_out"}

@@ -111,8 +111,28 @@ def top_customers(
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *rows.columns)
 
 
-def customer_directory(customers: DataFrame, tiers: DataFrame, bookings: DataFrame, page_size: int = 20) -> DataFrame:
-    """Undeleted customers with tier, booking count and latest booking, newest first, paged."""
+def customer_directory(
+    customers: DataFrame,
+    tiers: DataFrame,
+    bookings: DataFrame,
+    page_size: int = 20,
+    search: str | None = None,
+    tier_id: int | None = None,
+) -> DataFrame:
+    """Undeleted customers with tier, booking count and latest booking, newest first, paged.
+
+    Optional filters: a pattern ``search`` over name, phone and email (``%``
+    and ``_`` are wildcards, case folded) and one tier.
+    """
+    if tier_id is not None:
+        customers = customers.filter(F.col("tier_id") == F.lit(tier_id))
+    if search:
+        pattern = f"%{search}%"
+        customers = customers.filter(
+            F.coalesce(F.col("full_name").ilike(pattern), F.lit(False))
+            | F.coalesce(F.col("phone").ilike(pattern), F.lit(False))
+            | F.coalesce(F.col("email").ilike(pattern), F.lit(False))
+        )
     per_customer = (
         bookings.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")

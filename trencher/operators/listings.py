@@ -29,12 +29,24 @@ def _empty_like(df: DataFrame, column: str) -> Column:
 
 
 def booking_list(
-    bookings: DataFrame, dining_tables: DataFrame, areas: DataFrame, customers: DataFrame, page_size: int = 10
+    bookings: DataFrame,
+    dining_tables: DataFrame,
+    areas: DataFrame,
+    customers: DataFrame,
+    page_size: int = 10,
+    status: str | None = None,
+    start=None,
+    end=None,
 ) -> DataFrame:
     """Bookings with table, area and customer name, newest created first, paged.
 
-    Listing never changes data: stale bookings are shown as stored.
+    Optional filters: one status, and a raw ``starts_at`` span with both ends
+    included.  Listing never changes data: stale bookings are shown as stored.
     """
+    if status is not None:
+        bookings = bookings.filter(F.col("status") == status)
+    if start is not None and end is not None:
+        bookings = bookings.filter(X.in_span("starts_at", start, end))
     rows = _placed(
         bookings.select(
             "booking_id", "status", "starts_at", "party_size", "table_id", "customer_id", "guest_name",
@@ -78,7 +90,7 @@ def bookings_with_history(
     """
     history = booking_history.dropDuplicates(["history_id"])
     item = F.struct("history_id", "occurred_at", "action", "detail", "employee_id")
-    # Newest first: sort ascending on the negated order of (occurred_at, history_id).
+    # Newest first: sort ascending by (occurred_at, history_id), then reverse.
     logs = history.groupBy("booking_id").agg(
         F.reverse(X.ordered_collect([F.col("occurred_at"), F.col("history_id")], item)).alias("history")
     )

@@ -13,8 +13,25 @@ from trencher.functions import expressions as X
 from trencher.operators.paging import number_rows, page_of
 
 
-def dish_list(dishes: DataFrame, dish_categories: DataFrame, page_size: int = 20) -> DataFrame:
-    """Dishes with their category (inner), by category name, dish name and id, paged."""
+def dish_list(
+    dishes: DataFrame,
+    dish_categories: DataFrame,
+    page_size: int = 20,
+    category_id: int | None = None,
+    status: str | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """Dishes with their category (inner), by category name, dish name and id, paged.
+
+    Optional filters: one category, one status, and a pattern ``search``
+    over the dish name (``%`` and ``_`` are wildcards, case folded).
+    """
+    if category_id is not None:
+        dishes = dishes.filter(F.col("category_id") == F.lit(category_id))
+    if status is not None:
+        dishes = dishes.filter(F.col("status") == status)
+    if search:
+        dishes = dishes.filter(F.coalesce(F.col("dish_name").ilike(f"%{search}%"), F.lit(False)))
     rows = dishes.select("dish_id", "dish_name", "category_id", "unit_price", "status", "is_addon").join(
         dish_categories.select("category_id", "category_name"), "category_id", "inner"
     )
@@ -108,3 +125,10 @@ SELECT c.category_id, c.category_name, d.dish_id, d.dish_name, d.unit_price, d.i
 FROM dishes d JOIN dish_categories c ON c.category_id = d.category_id
 WHERE d.status = 'available'
 """
+
+ORDERABLE_ITEMS_SQL = """
+SELECT dish_id AS item_id, 'dish' AS item_type, dish_name AS name, unit_price AS price, image
+FROM dishes WHERE status = 'available'
+UNION ALL
+SELECT set_id, 'set', set_name, unit_price, image FROM buffet_sets WHERE status = 'active'
+"""

@@ -378,3 +378,8 @@ def invoice_documents(spark: SparkSession, root: str) -> DataFrame:
 def kitchen_ticket_documents(spark: SparkSession, root: str) -> DataFrame:
     """One HTML kitchen ticket per order."""
     return documents.render_tickets(kitchen_tickets(spark, root))
+
+
+def orderable_items(spark: SparkSession, root: str) -> DataFrame:
+    """Available dishes and active sets in one shape, for the order screen."""
+    return menu.orderable_items(*load_tables(spark, root, "dishes", "buffet_sets"))
