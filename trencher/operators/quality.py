@@ -1,6 +1,6 @@
 """Data-quality jobs: label every stored row with the entry rules it breaks.
 
-The application rejects one bad request at a time; here every row of a table
+Entry forms reject one bad request at a time; here every stored row of a table
 is labelled in one pass.  Each rule is a built-in column expression that
 yields its name when broken, and ``array_compact`` keeps the broken ones in
 rule order, so the whole check runs inside generated code with no Python.
