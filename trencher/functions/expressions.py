@@ -99,6 +99,44 @@ def in_years(column: str, first_year: int, last_year: int) -> Column:
     )
 
 
+def month_column(column: str) -> str:
+    """Name of the month partition column that a month-partitioned layout adds for ``column``."""
+    return f"{column}_month"
+
+
+def filter_range(df, column: str, low: dt.datetime, high: dt.datetime, high_inclusive: bool):
+    """Rows with ``low <= column`` and ``column < high`` (or ``<=``), pruning month partitions.
+
+    The range on the raw column is pushed to the Parquet reader.  When the
+    table is stored partitioned by month (see ``sources.layout``), the same
+    bounds on the month column let Spark skip whole partition folders.
+    """
+    upper = F.col(column) <= ts(high) if high_inclusive else F.col(column) < ts(high)
+    cond = (F.col(column) >= ts(low)) & upper
+    part = month_column(column)
+    if part in df.columns:
+        last = high if high_inclusive else high - dt.timedelta(microseconds=1)
+        cond = cond & (F.col(part) >= day(low.date().replace(day=1))) & (F.col(part) <= day(last.date().replace(day=1)))
+    return df.filter(cond)
+
+
+def filter_days(df, column: str, first_day, last_day):
+    """Whole calendar days ``first_day..last_day``; see :func:`filter_range`."""
+    start = dt.datetime.combine(as_date(first_day), dt.time())
+    stop = dt.datetime.combine(as_date(last_day) + dt.timedelta(days=1), dt.time())
+    return filter_range(df, column, start, stop, False)
+
+
+def filter_span(df, column: str, start, end):
+    """Raw timestamps with both ends included; see :func:`filter_range`."""
+    return filter_range(df, column, as_datetime(start), as_datetime(end), True)
+
+
+def filter_years(df, column: str, first_year: int, last_year: int):
+    """Calendar years ``first_year..last_year``; see :func:`filter_range`."""
+    return filter_range(df, column, dt.datetime(first_year, 1, 1), dt.datetime(last_year + 1, 1, 1), False)
+
+
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
     """``part * 100 / whole`` rounded half away from zero; NULL when ``whole`` is 0."""
     return F.round(F.try_divide(part.cast("decimal(20,0)") * F.lit(100), whole.cast("decimal(20,0)")), places)

@@ -10,6 +10,8 @@ table is scanned once without a shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def _count(condition: Column) -> Column:
 def booking_report(bookings: DataFrame, first_day, last_day) -> DataFrame:
     """One row: counts by status and channel, cancellation percentage and mean party size."""
     status, channel = F.col("status"), F.col("channel")
-    counts = bookings.filter(X.in_days("starts_at", first_day, last_day)).agg(
+    counts = X.filter_days(bookings, "starts_at", first_day, last_day).agg(
         F.count(F.lit(1)).alias("total"),
         _count(status == "pending").alias("pending"),
         _count(status == "confirmed").alias("confirmed"),
@@ -55,7 +57,7 @@ def booking_report(bookings: DataFrame, first_day, last_day) -> DataFrame:
 
 def booking_day_stats(bookings: DataFrame, invoices: DataFrame, day) -> DataFrame:
     """For one start date: waiting, in-use and completed rows, and amount paid on completed ones."""
-    of_day = bookings.filter(X.in_days("starts_at", day, day)).select("booking_id", "status")
+    of_day = X.filter_days(bookings, "starts_at", day, day).select("booking_id", "status")
     rows = with_linked_invoices(of_day, invoices, "amount_paid")
     status = F.col("status")
     return rows.agg(
@@ -72,8 +74,10 @@ def booking_month_stats(bookings: DataFrame, invoices: DataFrame, year: int, mon
     """For one month of starts: joined rows, completed rows and amount paid of any status."""
     first = X.as_date(f"{year:04d}-{month:02d}-01")
     nxt = X.as_date(f"{year + (month == 12):04d}-{month % 12 + 1:02d}-01")
-    in_month = (F.col("starts_at") >= X.ts(f"{first} 00:00:00")) & (F.col("starts_at") < X.ts(f"{nxt} 00:00:00"))
-    rows = with_linked_invoices(bookings.filter(in_month).select("booking_id", "status"), invoices, "amount_paid")
+    in_month = X.filter_range(
+        bookings, "starts_at", dt.datetime.combine(first, dt.time()), dt.datetime.combine(nxt, dt.time()), False
+    )
+    rows = with_linked_invoices(in_month.select("booking_id", "status"), invoices, "amount_paid")
     return rows.agg(
         F.count(F.lit(1)).alias("bookings"),
         _count(F.col("status") == "completed").alias("completed"),
@@ -103,7 +107,7 @@ def booking_revenue_series(bookings: DataFrame, invoices: DataFrame, start, end,
     """Per day, week (from Monday) or month of start: bookings and linked invoice sums."""
     if grain not in GRAINS:
         raise ValueError(f"unknown grain: {grain}")
-    in_span = bookings.filter(X.in_span("starts_at", start, end)).select("booking_id", "status", "starts_at")
+    in_span = X.filter_span(bookings, "starts_at", start, end).select("booking_id", "status", "starts_at")
     rows = with_linked_invoices(in_span, invoices, "gross", "discount", "amount_paid")
     start_date = F.to_date("starts_at")
     bucket = start_date if grain == "day" else F.trunc(start_date, GRAINS[grain])
@@ -113,7 +117,7 @@ def booking_revenue_series(bookings: DataFrame, invoices: DataFrame, start, end,
 
 def booking_revenue_summary(bookings: DataFrame, invoices: DataFrame, start, end) -> DataFrame:
     """The series over the whole span as one row, without the mean."""
-    in_span = bookings.filter(X.in_span("starts_at", start, end)).select("booking_id", "status")
+    in_span = X.filter_span(bookings, "starts_at", start, end).select("booking_id", "status")
     rows = with_linked_invoices(in_span, invoices, "gross", "discount", "amount_paid")
     return rows.agg(*_revenue_aggs(with_mean=False))
 

@@ -45,7 +45,7 @@ def customer_lifetime_stats(customers: DataFrame, bookings: DataFrame, invoices:
 
 
 def _span_stats(customers: DataFrame, bookings: DataFrame, invoices: DataFrame, start, end) -> DataFrame:
-    in_span = bookings.filter(X.in_span("starts_at", start, end) & F.col("customer_id").isNotNull()).select(
+    in_span = X.filter_span(bookings, "starts_at", start, end).filter(F.col("customer_id").isNotNull()).select(
         "booking_id", "customer_id", "status", "created_at"
     )
     stats = _per_customer(with_linked_invoices(in_span, invoices, "amount_paid"))

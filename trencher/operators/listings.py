@@ -46,7 +46,7 @@ def booking_list(
     if status is not None:
         bookings = bookings.filter(F.col("status") == status)
     if start is not None and end is not None:
-        bookings = bookings.filter(X.in_span("starts_at", start, end))
+        bookings = X.filter_span(bookings, "starts_at", start, end)
     rows = _placed(
         bookings.select(
             "booking_id", "status", "starts_at", "party_size", "table_id", "customer_id", "guest_name",

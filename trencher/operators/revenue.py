@@ -16,14 +16,14 @@ from trencher.functions import expressions as X
 REVENUE = "decimal(38,2)"
 
 
-def _paid(invoices: DataFrame, period) -> DataFrame:
-    return invoices.filter(period & (F.col("payment_status") == X.PAID))
+def _paid(invoices: DataFrame) -> DataFrame:
+    return invoices.filter(F.col("payment_status") == X.PAID)
 
 
 def revenue_by_day(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """Paid invoices per issue date: count and sum of net amount."""
     return (
-        _paid(invoices, X.in_days("issued_at", first_day, last_day))
+        _paid(X.filter_days(invoices, "issued_at", first_day, last_day))
         .groupBy(F.to_date("issued_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum(X.net()).cast(REVENUE).alias("revenue"))
     )
@@ -41,7 +41,7 @@ def paid_revenue_by_issue_date(invoices: DataFrame) -> DataFrame:
 def revenue_by_month(invoices: DataFrame, year: int) -> DataFrame:
     """Paid invoices per month number of one year."""
     return (
-        _paid(invoices, X.in_years("issued_at", year, year))
+        _paid(X.filter_years(invoices, "issued_at", year, year))
         .groupBy(F.month("issued_at").cast("int").alias("month"))
         .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum(X.net()).cast(REVENUE).alias("revenue"))
     )
@@ -50,7 +50,7 @@ def revenue_by_month(invoices: DataFrame, year: int) -> DataFrame:
 def revenue_by_year(invoices: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Paid invoices per calendar year, both ends included."""
     return (
-        _paid(invoices, X.in_years("issued_at", first_year, last_year))
+        _paid(X.filter_years(invoices, "issued_at", first_year, last_year))
         .groupBy(F.year("issued_at").cast("int").alias("year"))
         .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum(X.net()).cast(REVENUE).alias("revenue"))
     )
@@ -64,7 +64,7 @@ def revenue_overview(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """
     status = F.col("payment_status")
     paid_net = F.when(status == X.PAID, X.net())
-    return invoices.filter(X.in_days("issued_at", first_day, last_day)).agg(
+    return X.filter_days(invoices, "issued_at", first_day, last_day).agg(
         F.count(F.lit(1)).alias("total_invoices"),
         F.sum(F.when(status == X.PAID, 1).otherwise(0)).cast("bigint").alias("paid_count"),
         F.sum(F.when(status == X.UNPAID, 1).otherwise(0)).cast("bigint").alias("unpaid_count"),
@@ -77,7 +77,7 @@ def revenue_overview(invoices: DataFrame, first_day, last_day) -> DataFrame:
 def payment_status_breakdown(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """Invoice count and net amount per payment status, ranked by count."""
     counts = (
-        invoices.filter(X.in_days("issued_at", first_day, last_day))
+        X.filter_days(invoices, "issued_at", first_day, last_day)
         .groupBy("payment_status")
         .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum(X.net()).cast(REVENUE).alias("amount"))
     )
@@ -88,7 +88,7 @@ def payment_status_breakdown(invoices: DataFrame, first_day, last_day) -> DataFr
 
 def daily_revenue_detail(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """Per issue date: distinct paid invoices and orders, and net revenue (each invoice once)."""
-    paid = _paid(invoices, X.in_days("issued_at", first_day, last_day)).dropDuplicates(["invoice_id"])
+    paid = _paid(X.filter_days(invoices, "issued_at", first_day, last_day)).dropDuplicates(["invoice_id"])
     return paid.groupBy(F.to_date("issued_at").alias("day")).agg(
         F.count_distinct("invoice_id").alias("invoice_count"),
         F.count_distinct("order_id").alias("order_count"),
@@ -98,7 +98,7 @@ def daily_revenue_detail(invoices: DataFrame, first_day, last_day) -> DataFrame:
 
 def monthly_revenue_detail(invoices: DataFrame, year: int) -> DataFrame:
     """Per month of one year: distinct paid invoices and net revenue (each invoice once)."""
-    paid = _paid(invoices, X.in_years("issued_at", year, year)).dropDuplicates(["invoice_id"])
+    paid = _paid(X.filter_years(invoices, "issued_at", year, year)).dropDuplicates(["invoice_id"])
     return paid.groupBy(F.month("issued_at").cast("int").alias("month")).agg(
         F.count_distinct("invoice_id").alias("invoice_count"),
         F.sum(X.net()).cast(REVENUE).alias("revenue"),

@@ -18,14 +18,13 @@ from trencher.functions import expressions as X
 
 def paid_order_ids(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """Orders with a paid invoice issued in ``first_day..last_day``."""
-    return invoices.filter(
-        X.in_days("issued_at", first_day, last_day) & (F.col("payment_status") == X.PAID)
-    ).select("order_id")
+    in_range = X.filter_days(invoices, "issued_at", first_day, last_day)
+    return in_range.filter(F.col("payment_status") == X.PAID).select("order_id")
 
 
 def booked_order_ids(bookings: DataFrame, sales_orders: DataFrame, start, end) -> DataFrame:
     """Orders whose booking starts in the raw span ``start..end``."""
-    in_span = bookings.filter(X.in_span("starts_at", start, end)).select("booking_id")
+    in_span = X.filter_span(bookings, "starts_at", start, end).select("booking_id")
     return sales_orders.select("order_id", "booking_id").join(in_span, "booking_id", "left_semi").select("order_id")
 
 

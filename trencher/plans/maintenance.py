@@ -111,7 +111,7 @@ def end_of_day_close(
     the_day = X.as_date(day)
     expired = swept.agg(F.count_if("expired").alias("expired_bookings"))
     n_issued = issued.agg(F.count(F.lit(1)).alias("invoices_issued"))
-    started = bookings.filter(X.in_days("starts_at", the_day, the_day)).agg(
+    started = X.filter_days(bookings, "starts_at", the_day, the_day).agg(
         F.count(F.lit(1)).alias("bookings_started"),
         F.count_if(F.col("status") == "cancelled").alias("cancelled_started"),
     )
@@ -119,7 +119,7 @@ def end_of_day_close(
         F.coalesce(F.sum("invoice_count"), F.lit(0)).cast("bigint").alias("paid_invoices"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("paid_revenue"),
     )
-    open_ = invoices.filter(X.in_days("issued_at", the_day, the_day)).agg(
+    open_ = X.filter_days(invoices, "issued_at", the_day, the_day).agg(
         F.count_if(F.col("payment_status") == X.UNPAID).alias("open_invoices")
     )
     # Five one-row aggregates side by side: each is exactly one row, so the
