@@ -117,3 +117,35 @@ def test_streams_match_reference_sql(spark, odd, scratch_dir):
     assert_matches(jobs.stream_no_shows(spark, odd, out=os.path.join(scratch_dir, "a")), streams.STREAM_NO_SHOWS_SQL, odd)
     assert_matches(jobs.stream_daily_revenue(spark, odd, out=os.path.join(scratch_dir, "b")), streams.STREAM_DAILY_REVENUE_SQL, odd)
     assert_matches(jobs.stream_table_status(spark, odd, out=os.path.join(scratch_dir, "c")), streams.STREAM_TABLE_STATUS_SQL, odd)
+
+
+def test_table_status_stream_follows_moved_bookings(spark, sf01, scratch_dir):
+    from trencher.operators import changes
+
+    bookings = load_table(spark, sf01, "bookings")
+    tables = load_table(spark, sf01, "dining_tables")
+    src = os.path.join(scratch_dir, "src", "bookings.parquet")
+    bookings.write.parquet(os.path.join(src, "a"))
+    # Later changes: every tenth booking moves to the evening of AT, pending, one hour later.
+    moved = bookings.filter(F.col("booking_id") % 10 == 0).withColumns({
+        "starts_at": F.lit("2026-07-01 19:15:00").cast("timestamp_ntz"),
+        "status": F.lit("pending"),
+        "updated_at": F.col("updated_at") + F.expr("INTERVAL 1 HOUR"),
+    })
+    sink, ck = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck")
+
+    def run():
+        source = spark.readStream.schema(schemas.BOOKINGS).option("recursiveFileLookup", "true").parquet(src)
+        streams.stream_table_status(spark, source, tables, AT, sink, ck).awaitTermination()
+
+    run()
+    moved.write.parquet(os.path.join(src, "b"))
+    run()
+    run()
+    latest = spark.read.parquet(os.path.join(sink, "latest_bookings"))
+    assert latest.count() == latest.select("booking_id").distinct().count() == bookings.count()
+    got = streams.latest_version(spark, os.path.join(sink, "table_status"),
+                                 spark.createDataFrame([], "table_id long, live_status string").schema)
+    merged = changes.merge_latest(bookings, moved, "booking_id", "updated_at").drop("is_new")
+    want = occupancy.live_table_status(tables, merged, AT).select("table_id", "live_status")
+    assert rows(got) == rows(want)

@@ -23,11 +23,9 @@ def _window_flags(bookings: DataFrame, at: dt.datetime, slot=X.SLOT, hold=X.HOLD
     Holding means ``s - hold <= at < s + slot``, i.e. ``at - slot < s <= at + hold``.
     """
     at = X.as_datetime(at)
-    near = bookings.filter(
-        (F.col("starts_at") > X.ts(at - slot))
-        & (F.col("starts_at") <= X.ts(at + hold))
-        & F.col("status").isin(*X.WAITING_BOOKING)
-    )
+    # at - slot < starts_at <= at + hold, as a pruned range on the raw column.
+    window = X.filter_range(bookings, "starts_at", at - slot + dt.timedelta(microseconds=1), at + hold, True)
+    near = window.filter(F.col("status").isin(*X.WAITING_BOOKING))
     return near.groupBy("table_id").agg(
         F.bool_or(F.col("status") == "confirmed").alias("_confirmed"),
         F.bool_or(F.col("status") == "pending").alias("_pending"),

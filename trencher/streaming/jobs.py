@@ -32,7 +32,7 @@ from trencher.functions import expressions as X
 from trencher.operators import changes, occupancy
 from trencher.operators.intervals import epoch_micros
 from trencher.sources import schemas
-from trencher.sources.tables import load_table, new_output_folder, table_path
+from trencher.sources.tables import load_table, new_output_folder, shared_folder, table_path
 
 NO_SHOW_GRACE = dt.timedelta(minutes=10)
 # How far booking changes may arrive out of event-time order and still count.
@@ -263,6 +263,44 @@ def stream_daily_revenue(
 # Live table status ------------------------------------------------------------
 
 LATEST_COLUMNS = ["booking_id", "table_id", "status", "starts_at", "updated_at"]
+START_MONTH = X.month_column("starts_at")
+
+
+def _latest_schema() -> T.StructType:
+    return T.StructType([schemas.BOOKINGS[c] for c in LATEST_COLUMNS])
+
+
+def _exists(path: str) -> bool:
+    return "://" in path or os.path.exists(path)
+
+
+def merge_booking_batch(spark: SparkSession, batch: DataFrame, latest_sink: str) -> None:
+    """Merge a batch of booking rows into the latest-booking table, month by month.
+
+    The table is partitioned by start month.  Only the months the batch
+    touches are rewritten: the months of the new rows and the months where
+    the changed bookings sat before (a booking whose start moved leaves its
+    old month).  The merge is idempotent per booking, so re-running a batch
+    after a failure converges to the same table.
+    """
+    rows = batch.select(*LATEST_COLUMNS).withColumn(START_MONTH, F.trunc(F.to_date("starts_at"), "month"))
+    schema = T.StructType([*_latest_schema().fields, T.StructField(START_MONTH, T.DateType())])
+    if _exists(latest_sink):
+        current = spark.read.schema(schema).parquet(latest_sink)
+        before = current.join(rows.select("booking_id"), "booking_id", "left_semi").select(START_MONTH)
+        months = [r[0] for r in rows.select(START_MONTH).union(before).distinct().collect()]
+        current = current.filter(F.col(START_MONTH).isin(months)) if months else current.limit(0)
+    else:
+        current = spark.createDataFrame([], schema)
+    merged = changes.merge_latest(current, rows, "booking_id", "updated_at").drop("is_new")
+    # Materialise before writing: the rewrite replaces folders this plan reads.
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(START_MONTH)
+        .parquet(latest_sink)
+    )
 
 
 def stream_table_status(
@@ -276,23 +314,19 @@ def stream_table_status(
 ):
     """Start the live-status stream.
 
-    Each batch merges its booking rows into the latest-booking table (the
-    newest ``updated_at`` per booking wins), writes that as a new version,
-    and writes the live status of every table at ``at`` as a new version of
+    Each batch merges its booking rows into the month-partitioned
+    latest-booking table, then recomputes every table's live status at
+    ``at`` from the months around ``at`` only, written as a new version of
     the status table.
     """
-    latest_schema = T.StructType([schemas.BOOKINGS[c] for c in LATEST_COLUMNS])
     latest_sink, status_sink = f"{sink}/latest_bookings", f"{sink}/table_status"
+    schema = T.StructType([*_latest_schema().fields, T.StructField(START_MONTH, T.DateType())])
+    shared_folder(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LATEST_COLUMNS)
-        current = latest_version(spark, latest_sink, latest_schema)
-        if current is None:
-            current = spark.createDataFrame([], latest_schema)
-        merged = changes.merge_latest(current, rows, "booking_id", "updated_at").drop("is_new")
-        write_version(merged, latest_sink, batch_id)
-        written = latest_version(spark, latest_sink, latest_schema)
-        status = occupancy.live_table_status(dining_tables, written, at).select("table_id", "live_status")
+        merge_booking_batch(spark, batch, latest_sink)
+        latest = spark.read.schema(schema).parquet(latest_sink)
+        status = occupancy.live_table_status(dining_tables, latest, at).select("table_id", "live_status")
         write_version(status, status_sink, batch_id)
 
     writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
