@@ -201,3 +201,19 @@ def test_invoice_change_checks(spark):
                                "invoice_id bigint, discount decimal(18,2), surcharge decimal(18,2), payment_method string, payment_status string")
     got = {r.invoice_id: list(r.errors) for r in billing.invoice_change_checks(ch).collect()}
     assert got == {1: ["discount_negative", "method_unknown"], 2: ["status_unknown"]}
+
+
+def test_admitted_bookings_never_overlap(spark, sf01):
+    from trencher.operators import intervals
+    from trencher.operators.paging import number_rows
+
+    bookings = load_table(spark, sf01, "bookings")
+    tables = load_table(spark, sf01, "dining_tables")
+    numbered = number_rows(bookings, [F.col("created_at"), F.col("booking_id")], "seq")
+    requests = numbered.select("seq", F.col("created_at").alias("at"), "booking_id", "customer_id", "guest_name",
+                               "guest_phone", "guest_email", "table_id", "party_size", "starts_at", "note")
+    empty = spark.createDataFrame([], schemas.BOOKINGS)
+    result = lifecycle.admit_bookings(requests, empty, tables)
+    accepted = result.bookings
+    assert accepted.count() == result.decisions.filter("accepted").count() > 0
+    assert intervals.booking_overlaps(accepted).count() == 0

@@ -103,3 +103,15 @@ def test_revenue_by_dish_schema(spark, sf001):
         ("dish_id", "bigint"), ("dish_name", "string"), ("category_name", "string"), ("total_quantity", "bigint"),
         ("total_revenue", "decimal(28,2)"), ("order_count", "bigint"), ("avg_price", "decimal(18,0)"), ("rank", "int"),
     ]
+
+
+def test_daily_revenue_sums_to_monthly_and_yearly(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from trencher.sources.tables import load_table
+
+    invoices = load_table(spark, sf01, "invoices")
+    days = revenue.revenue_by_day(invoices, "2025-01-01", "2025-12-31").agg(F.sum("invoice_count"), F.sum("revenue")).first()
+    months = revenue.revenue_by_month(invoices, 2025).agg(F.sum("invoice_count"), F.sum("revenue")).first()
+    year = revenue.revenue_by_year(invoices, 2025, 2025).first()
+    assert tuple(days) == tuple(months) == (year.invoice_count, year.revenue)
