@@ -131,15 +131,11 @@ def _admit_fold(slot_us: int):
         key = None
         accepted: list[int] = []
         for pdf in batches:
-            tables = pdf["table_id"].to_numpy()
-            clusters = pdf["_cluster"].to_numpy()
-            starts = pdf["_s_us"].to_numpy()
+            keys = zip(pdf["table_id"].tolist(), pdf["_cluster"].tolist())
             out = np.zeros(len(pdf), dtype=bool)
-            for i in range(len(pdf)):
-                k = (tables[i], clusters[i])
+            for i, (k, s) in enumerate(zip(keys, pdf["_s_us"].tolist())):
                 if k != key:
                     key, accepted = k, []
-                s = int(starts[i])
                 j = bisect.bisect_right(accepted, s - slot_us)
                 if j < len(accepted) and accepted[j] < s + slot_us:
                     continue
