@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
+from trencher.operators.changes import dedupe_by_key
 from trencher.operators.customers import latest_per_key
 from trencher.operators.paging import number_rows, page_of
 
@@ -84,11 +85,11 @@ def bookings_with_history(
 ) -> DataFrame:
     """Booking documents with contact, table, area and the history log newest first.
 
-    Repeated log rows are collapsed per ``history_id`` before grouping; the
-    dedup runs map-side first, so even a much-repeated row costs one row
-    per map task in the shuffle.
+    Repeated log rows are collapsed per ``history_id`` before grouping (the
+    smallest copy wins, so reruns agree); the dedup is a partial aggregate,
+    so even a much-repeated row costs one row per map task in the shuffle.
     """
-    history = booking_history.dropDuplicates(["history_id"])
+    history = dedupe_by_key(booking_history, "history_id")
     item = F.struct("history_id", "occurred_at", "action", "detail", "employee_id")
     # Newest first: sort ascending by (occurred_at, history_id), then reverse.
     logs = history.groupBy("booking_id").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
+from trencher.operators.changes import dedupe_by_key
 
 REVENUE = "decimal(38,2)"
 
@@ -88,7 +89,7 @@ def payment_status_breakdown(invoices: DataFrame, first_day, last_day) -> DataFr
 
 def daily_revenue_detail(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """Per issue date: distinct paid invoices and orders, and net revenue (each invoice once)."""
-    paid = _paid(X.filter_days(invoices, "issued_at", first_day, last_day)).dropDuplicates(["invoice_id"])
+    paid = dedupe_by_key(_paid(X.filter_days(invoices, "issued_at", first_day, last_day)), "invoice_id")
     return paid.groupBy(F.to_date("issued_at").alias("day")).agg(
         F.count_distinct("invoice_id").alias("invoice_count"),
         F.count_distinct("order_id").alias("order_count"),
@@ -98,7 +99,7 @@ def daily_revenue_detail(invoices: DataFrame, first_day, last_day) -> DataFrame:
 
 def monthly_revenue_detail(invoices: DataFrame, year: int) -> DataFrame:
     """Per month of one year: distinct paid invoices and net revenue (each invoice once)."""
-    paid = _paid(X.filter_years(invoices, "issued_at", year, year)).dropDuplicates(["invoice_id"])
+    paid = dedupe_by_key(_paid(X.filter_years(invoices, "issued_at", year, year)), "invoice_id")
     return paid.groupBy(F.month("issued_at").cast("int").alias("month")).agg(
         F.count_distinct("invoice_id").alias("invoice_count"),
         F.sum(X.net()).cast(REVENUE).alias("revenue"),
