@@ -72,8 +72,11 @@ def merge_latest(snapshot: DataFrame, feed: DataFrame, key: str, version: str) -
     stored = snapshot.select(*cols, F.lit(0).alias("_src"), F.lit(False).alias("_feed_only"))
     incoming = feed.select(*cols, F.lit(1).alias("_src"), F.lit(True).alias("_feed_only"))
     both = stored.unionByName(incoming)
+    others = [c for c in cols if c != key]
+    # Ties on (version, source) fall back to the row's content, so reruns agree.
+    rank = F.struct(F.col(version), F.col("_src"), *[F.col(c) for c in others if c != version])
     best = both.groupBy(key).agg(
-        F.max_by(F.struct(*[c for c in cols if c != key]), F.struct(F.col(version), F.col("_src"))).alias("_w"),
+        F.max_by(F.struct(*others), rank).alias("_w"),
         F.bool_and("_feed_only").alias("is_new"),
     )
     return best.select(key, "_w.*", "is_new").select(*cols, "is_new")
