@@ -13,6 +13,7 @@ from trencher.plans import jobs
 from trencher.sources import schemas
 
 CASES = [
+    (jobs.invoice_lines, documents.INVOICE_LINES_SQL),
     (jobs.invoice_statements, documents.INVOICE_STATEMENTS_SQL),
     (jobs.kitchen_tickets, documents.KITCHEN_TICKETS_SQL),
     (jobs.booking_items, documents.BOOKING_ITEMS_SQL),

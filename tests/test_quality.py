@@ -21,6 +21,7 @@ CASES = [
     (jobs.order_checks, quality.ORDER_CHECKS_SQL),
     (jobs.duplicate_customer_phones, quality.DUPLICATE_CUSTOMER_PHONES_SQL),
     (jobs.duplicate_table_names, quality.DUPLICATE_TABLE_NAMES_SQL),
+    (jobs.set_record_checks, quality.SET_CHECKS_SQL),
 ]
 
 
@@ -87,3 +88,14 @@ def test_order_rules(spark):
         2: (["item_without_id", "item_with_two_ids", "quantity_not_positive"], 2, False),
         3: (["no_items"], 0, False),
     }
+
+
+def test_set_rules(spark):
+    sets = spark.createDataFrame(
+        [(1001, "Lunch", Decimal("299000"), "11:00", "14:00", None, "active", None, 1),
+         (1002, "Late", Decimal("0"), "18:00", "2:00", None, "hidden", None, None),
+         (1003, "", Decimal("-1"), "25:00", None, None, None, None, 2)],
+        schemas.BUFFET_SETS)
+    got = {r.set_id: list(r.errors) for r in quality.record_checks(sets, "buffet_sets").collect()}
+    assert got == {1001: [], 1002: ["status_unknown", "category_missing", "price_zero", "serve_order"],
+                   1003: ["name_required", "price_negative", "serve_from_format"]}

@@ -20,6 +20,7 @@ SETTABLE_TABLE_STATUSES = ("free", "locked", "maintenance")
 PAID, UNPAID, CANCELLED_INVOICE = "paid", "unpaid", "cancelled"
 GENDERS = ("male", "female", "other")
 DISH_STATUSES = ("available", "sold_out")
+SET_STATUSES = ("active", "paused")
 
 # Length of one booking slot and the lead time that counts a table as taken.
 SLOT = dt.timedelta(hours=2)

@@ -26,6 +26,22 @@ def _lines_with_names(order_lines: DataFrame, dishes: DataFrame, buffet_sets: Da
     )
 
 
+def invoice_lines(
+    invoices: DataFrame, order_lines: DataFrame, dishes: DataFrame, buffet_sets: DataFrame
+) -> DataFrame:
+    """Lines of each invoice in line order: sold quantity, price and amount, item name and the dish's current price."""
+    return (
+        invoices.select("invoice_id", "order_id")
+        .join(order_lines, "order_id", "inner")
+        .join(dishes.select("dish_id", "dish_name", F.col("unit_price").alias("list_price")), "dish_id", "left")
+        .join(buffet_sets.select("set_id", "set_name"), "set_id", "left")
+        .select(
+            "invoice_id", "line_id", "quantity", "unit_price", "amount",
+            F.coalesce("dish_name", "set_name").alias("name"), "list_price",
+        )
+    )
+
+
 def invoice_statements(
     invoices: DataFrame, sales_orders: DataFrame, order_lines: DataFrame, dishes: DataFrame, buffet_sets: DataFrame
 ) -> DataFrame:
@@ -185,6 +201,14 @@ def render_tickets(tickets: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB, tables registered as views).
+INVOICE_LINES_SQL = """
+SELECT i.invoice_id, l.line_id, l.quantity, l.unit_price, l.amount, coalesce(d.dish_name, s.set_name) AS name,
+       d.unit_price AS list_price
+FROM invoices i JOIN order_lines l ON l.order_id = i.order_id
+LEFT JOIN dishes d ON d.dish_id = l.dish_id
+LEFT JOIN buffet_sets s ON s.set_id = l.set_id
+"""
+
 INVOICE_STATEMENTS_SQL = """
 WITH l AS (
   SELECT ol.order_id, ol.line_id, coalesce(d.dish_name, s.set_name, 'Món ăn') AS name,

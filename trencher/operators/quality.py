@@ -79,11 +79,58 @@ def dish_rules() -> list[Column]:
     ]
 
 
+def set_rules() -> list[Column]:
+    """Buffet sets: the stored rules, then the stricter rules of the set form."""
+    price = _c("unit_price")
+    frm, to = _c("serve_from"), _c("serve_to")
+    return [
+        X.rule(_blank("set_name"), "name_required"),
+        X.rule(_longer("set_name", 300), "name_length"),
+        X.rule(price.isNull() | (price < 0), "price_negative"),
+        X.rule(frm.isNotNull() & ~X.is_clock_time(frm), "serve_from_format"),
+        X.rule(to.isNotNull() & ~X.is_clock_time(to), "serve_to_format"),
+        X.rule(_c("status").isNotNull() & ~_c("status").isin(*X.SET_STATUSES), "status_unknown"),
+        X.rule(_c("category_id").isNull(), "category_missing"),
+        X.rule(price == 0, "price_zero"),
+        X.rule(
+            X.is_clock_time(frm) & X.is_clock_time(to) & (_clock("serve_from") >= _clock("serve_to")),
+            "serve_order",
+        ),
+    ]
+
+
+def employee_rules() -> list[Column]:
+    name_len = X.code_points(_c("full_name"))
+    user_len = X.code_points(_c("username"))
+    return [
+        X.rule(_blank("full_name"), "name_required"),
+        X.rule((_c("full_name") != "") & ((name_len < 2) | (name_len > 200)), "name_length"),
+        X.rule(_c("username").isNotNull() & ((user_len < 3) | (user_len > 50)), "username_length"),
+        X.rule(_c("phone").isNotNull() & ~X.is_phone(_c("phone")), "phone_format"),
+        X.rule(_c("email").isNotNull() & ~X.is_email(_c("email")), "email_format"),
+        X.rule(_longer("shift", 100), "shift_length"),
+    ]
+
+
+def promotion_rules() -> list[Column]:
+    return [
+        X.rule(_blank("promotion_name"), "name_required"),
+        X.rule(_longer("promotion_name", 300), "name_length"),
+        X.rule(~F.coalesce(_c("kind").isin("percentage", "fixed", "buyxgety"), F.lit(False)), "kind_unknown"),
+        X.rule(_c("value").isNull() | (_c("value") < 0), "value_negative"),
+        X.rule(_c("starts_on").isNull(), "start_required"),
+        X.rule(_c("ends_on").isNull(), "end_required"),
+    ]
+
+
 RULES = {
     "customers": ("customer_id", customer_rules),
     "bookings": ("booking_id", booking_rules),
     "dining_tables": ("table_id", dining_table_rules),
     "dishes": ("dish_id", dish_rules),
+    "buffet_sets": ("set_id", set_rules),
+    "employees": ("employee_id", employee_rules),
+    "promotions": ("promotion_id", promotion_rules),
 }
 
 
@@ -417,3 +464,18 @@ FROM r
 WHERE NOT CASE WHEN serve_from <= serve_to THEN t BETWEEN serve_from AND serve_to
                ELSE t >= serve_from OR t <= serve_to END
 """
+
+SET_CHECKS_SQL = _checks_sql("set_id", "buffet_sets", [
+    ("name_required", "set_name IS NULL OR set_name = ''"),
+    ("name_length", "length(set_name) > 300"),
+    ("price_negative", "unit_price IS NULL OR unit_price < 0"),
+    ("serve_from_format", "serve_from IS NOT NULL AND NOT regexp_full_match(serve_from, '([01]?[0-9]|2[0-3]):[0-5][0-9]')"),
+    ("serve_to_format", "serve_to IS NOT NULL AND NOT regexp_full_match(serve_to, '([01]?[0-9]|2[0-3]):[0-5][0-9]')"),
+    ("status_unknown", "status IS NOT NULL AND status NOT IN ('active', 'paused')"),
+    ("category_missing", "category_id IS NULL"),
+    ("price_zero", "unit_price = 0"),
+    ("serve_order", "regexp_full_match(serve_from, '([01]?[0-9]|2[0-3]):[0-5][0-9]') "
+                    "AND regexp_full_match(serve_to, '([01]?[0-9]|2[0-3]):[0-5][0-9]') "
+                    "AND lpad(split_part(serve_from, ':', 1), 2, '0') || ':' || split_part(serve_from, ':', 2) "
+                    ">= lpad(split_part(serve_to, ':', 1), 2, '0') || ':' || split_part(serve_to, ':', 2)"),
+])

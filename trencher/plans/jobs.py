@@ -383,3 +383,11 @@ def kitchen_ticket_documents(spark: SparkSession, root: str) -> DataFrame:
 def orderable_items(spark: SparkSession, root: str) -> DataFrame:
     """Available dishes and active sets in one shape, for the order screen."""
     return menu.orderable_items(*load_tables(spark, root, "dishes", "buffet_sets"))
+
+
+def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    return documents.invoice_lines(*load_tables(spark, root, "invoices", "order_lines", "dishes", "buffet_sets"))
+
+
+def set_record_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.record_checks(load_table(spark, root, "buffet_sets"), "buffet_sets")
