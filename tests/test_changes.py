@@ -41,6 +41,8 @@ CASES = [
     (maintenance.monthly_revenue_document, printed.MONTHLY_REVENUE_DOCUMENT_SQL),
     (maintenance.dish_report_with_totals, printed.DISH_REPORT_WITH_TOTALS_SQL),
     (maintenance.table_report_with_totals, printed.TABLE_REPORT_WITH_TOTALS_SQL),
+    (maintenance.daily_report_with_totals, printed.DAILY_REPORT_WITH_TOTALS_SQL),
+    (maintenance.set_report_with_totals, printed.SET_REPORT_WITH_TOTALS_SQL),
     (maintenance.end_of_day_close, maintenance.END_OF_DAY_CLOSE_SQL),
 ]
 

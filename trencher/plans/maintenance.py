@@ -91,6 +91,15 @@ def table_report_with_totals(spark: SparkSession, root: str, first_day=P.REPORT_
     return printed.table_report_with_totals(*tables, first_day, last_day)
 
 
+def daily_report_with_totals(spark: SparkSession, root: str, first_day=P.REPORT_FIRST_DAY, last_day=P.REPORT_LAST_DAY) -> DataFrame:
+    return printed.daily_report_with_totals(load_table(spark, root, "invoices"), first_day, last_day)
+
+
+def set_report_with_totals(spark: SparkSession, root: str, first_day=P.REPORT_FIRST_DAY, last_day=P.REPORT_LAST_DAY) -> DataFrame:
+    tables = load_tables(spark, root, "invoices", "order_lines", "buffet_sets")
+    return printed.set_report_with_totals(*tables, first_day, last_day)
+
+
 # Nightly close --------------------------------------------------------------
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
 from trencher.operators import revenue, sales, venues
+from trencher.operators.paging import number_rows
 from trencher.sources.tables import export_report
 
 
@@ -60,6 +61,35 @@ def table_report_with_totals(dining_tables, areas, sales_orders, invoices, first
     return with_total_row(rows, {"order_count": "bigint", "revenue": "decimal(38,2)"}, columns)
 
 
+def daily_report_with_totals(invoices: DataFrame, first_day, last_day) -> DataFrame:
+    """Daily paid revenue detail numbered by date, plus a total row.
+
+    The total's invoice and order counts are sums of the daily distinct
+    counts, not fresh distinct counts over the whole period.
+    """
+    daily = revenue.daily_revenue_detail(invoices, first_day, last_day)
+    rows = number_rows(daily, [F.col("day")], "row_no").withColumn("row_no", F.col("row_no").cast("int"))
+    columns = ["row_no", "is_total", "day", "invoice_count", "order_count", "revenue"]
+    return with_total_row(
+        rows.select("row_no", "day", "invoice_count", "order_count", "revenue"),
+        {"invoice_count": "bigint", "order_count": "bigint", "revenue": "decimal(38,2)"},
+        columns,
+    )
+
+
+def set_report_with_totals(invoices, order_lines, buffet_sets, first_day, last_day) -> DataFrame:
+    """Set revenue rows numbered by rank, plus totals."""
+    report = sales.revenue_by_set(invoices, order_lines, buffet_sets, first_day, last_day)
+    rows = report.select(
+        F.col("rank").alias("row_no"), "set_id", "set_name", "total_quantity", "total_revenue", "order_count",
+        "avg_price",
+    )
+    columns = ["row_no", "is_total", "set_id", "set_name", "total_quantity", "total_revenue", "order_count", "avg_price"]
+    return with_total_row(
+        rows, {"total_quantity": "bigint", "total_revenue": "decimal(38,2)", "order_count": "bigint"}, columns
+    )
+
+
 def monthly_revenue_document(invoices: DataFrame, year: int) -> DataFrame:
     """Twelve month rows of paid revenue (gaps as 0) numbered by month, plus totals."""
     months = revenue.dense_monthly_revenue(invoices, year)
@@ -111,3 +141,25 @@ SELECT month AS row_no, month, invoice_count, revenue FROM m
 UNION ALL
 SELECT NULL, NULL, CAST(sum(invoice_count) AS BIGINT), CAST(sum(revenue) AS DECIMAL(38,2)) FROM m
 """
+
+DAILY_REPORT_WITH_TOTALS_SQL = f"""
+WITH r AS ({revenue.DAILY_REVENUE_DETAIL_SQL})
+SELECT CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS row_no, false AS is_total, day,
+       invoice_count, order_count, revenue
+FROM r
+UNION ALL
+SELECT NULL, true, NULL, CAST(coalesce(sum(invoice_count), 0) AS BIGINT), CAST(coalesce(sum(order_count), 0) AS BIGINT),
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2))
+FROM r
+"""
+
+SET_REPORT_WITH_TOTALS_SQL = f"""
+WITH r AS ({sales.SET_REVENUE_SQL})
+SELECT rank AS row_no, false AS is_total, set_id, set_name, total_quantity,
+       CAST(total_revenue AS DECIMAL(38,2)) AS total_revenue, order_count, avg_price
+FROM r
+UNION ALL
+SELECT NULL, true, NULL, NULL, CAST(coalesce(sum(total_quantity), 0) AS BIGINT),
+       CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(38,2)), CAST(coalesce(sum(order_count), 0) AS BIGINT), NULL
+FROM r
+"""
