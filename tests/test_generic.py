@@ -51,7 +51,7 @@ def test_rendered_invoice_round_trips(spark):
     page = documents.render_invoices(st).first().html
     assert "<b>" not in page and html.unescape(re.search(r"Ghi chú: (.*?)</p>", page).group(1)) == "<b>no ice</b> & hot"
     assert "Trà &lt;đá&gt;" in page and "Giảm giá" not in page and "Phụ thu: 5₫" in page
-    assert "Tổng cộng: 205₫" in page and page.startswith('<article class="invoice"><h1>HD7</h1>')
+    assert "Trạng thái: Đã thanh toán" in page and "Tổng cộng: 205₫" in page and page.startswith('<article class="invoice"><h1>HD7</h1>')
 
 
 def test_every_invoice_and_order_gets_a_document(spark, sf01):

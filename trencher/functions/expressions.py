@@ -35,6 +35,9 @@ CREATE_DETAIL = "Đặt bàn online cho %d người"  # format argument: party s
 ON_READ_EXPIRY_NOTE = "Tự động hủy do quá hạn"
 FREED_NOTE_SUFFIX = " [Đã chuyển bàn về trống lúc %s]"  # format argument: dd/MM/yyyy HH:mm
 AUDIT_STATUS_DETAIL = "Chuyển trạng thái từ %s sang %s"  # format arguments: old and new status
+# Display text of payment statuses and methods (Vietnamese UI strings).
+PAYMENT_STATUS_LABELS = {"paid": "Đã thanh toán", "unpaid": "Chưa thanh toán", "cancelled": "Đã hủy"}
+PAYMENT_METHOD_LABELS = {"cash": "Tiền mặt", "bank": "Chuyển khoản"}
 NO_TIER_LABEL = "Chưa có hạng"
 UNKNOWN_AREA_LABEL = "Không xác định"
 UNKNOWN_LABEL = "unknown"

@@ -167,8 +167,9 @@ def render_invoices(statements: DataFrame) -> DataFrame:
     )
     html = F.concat(
         F.format_string(
-            "<article class=\"invoice\"><h1>%s</h1><p>Ngày lập: %s</p><p>Ghi chú: %s</p><table>",
+            "<article class=\"invoice\"><h1>%s</h1><p>Ngày lập: %s</p><p>Trạng thái: %s</p><p>Ghi chú: %s</p><table>",
             F.col("document_number"), F.coalesce(F.date_format("issued_at", "dd/MM/yyyy"), F.lit("")),
+            X.escape_html(F.coalesce(X.label(F.col("payment_status"), X.PAYMENT_STATUS_LABELS), F.lit(""))),
             X.escape_html(F.coalesce("note", F.lit(""))),
         ),
         F.array_join(row, ""),
