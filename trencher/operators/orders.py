@@ -51,19 +51,22 @@ def orders_with_lines(
         X.ordered_collect([F.col("line_id")], item).alias("lines")
     )
     invoice_ids = invoices.groupBy("order_id").agg(F.min("invoice_id").alias("invoice_id"))
-    rows = (
+    headers = (
         sales_orders.select("order_id", "created_at", "total", "note", "table_id")
         .join(dining_tables.select("table_id", "table_name", "area_id"), "table_id", "left")
         .join(areas.select("area_id", "area_name"), "area_id", "left")
         .join(invoice_ids, "order_id", "left")
-        .join(lines, "order_id", "left")
     )
+    # Number the narrow order headers, then attach the line lists: the
+    # numbering's checkpoint never carries the nested lines.
+    numbered = number_rows(headers, [F.col("created_at").desc(), F.col("order_id").desc()])
+    rows = numbered.join(lines, "order_id", "left")
     empty = F.array().cast(lines.schema["lines"].dataType)
-    rows = rows.select(
+    return rows.select(
         "order_id", "created_at", "total", "note", "table_id", "table_name", "area_name", "invoice_id",
         F.col("invoice_id").isNotNull().alias("is_confirmed"), F.coalesce("lines", empty).alias("lines"),
+        "position",
     )
-    return number_rows(rows, [F.col("created_at").desc(), F.col("order_id").desc()])
 
 
 def order_item_summary(order_lines: DataFrame, dishes: DataFrame, buffet_sets: DataFrame) -> DataFrame:

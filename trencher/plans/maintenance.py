@@ -167,12 +167,12 @@ def apply_admission(
         "admission_decided",
     )
     result = lifecycle.admission_outputs(decided, bookings, tables, changes.max_key(history, "history_id"))
-    decisions = write_table(result.decisions, out, "admission_decisions")
     write_table(result.bookings, out, "bookings")
     write_table(history.unionByName(result.history), out, "booking_history")
     write_table(result.dining_tables, out, "dining_tables")
     write_table(result.rejected, out, "rejected_requests")
-    return decisions
+    # The decisions are a projection of the decided requests already written.
+    return result.decisions
 
 
 def apply_confirmations(spark: SparkSession, root: str, commands: DataFrame, out: str | None = None) -> DataFrame:
