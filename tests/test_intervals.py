@@ -128,3 +128,13 @@ def test_matches_reference_sql(spark, sf01, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd, job, sql):
     assert_matches(job(spark, odd), sql, odd)
+
+
+def test_available_tables_without_party_size_or_area(spark):
+    b = spark.createDataFrame([booking(1, at(18), table_id=1)], schemas.BOOKINGS)
+    t = spark.createDataFrame([table(1, seats=2), table(2, seats=8, area_id=2), table(3, status="maintenance")],
+                              schemas.DINING_TABLES)
+    a = spark.createDataFrame([(1, "Hall", None), (2, "Garden", None)], schemas.AREAS)
+    probes = spark.createDataFrame([(at(18), None, None, None), (at(18), None, 6, 2)], schemas.PROBES)
+    got = sorted((r.seats, r.table_id) for r in intervals.available_tables(probes, t, a, b).collect())
+    assert got == [(8, 2), (8, 2)]

@@ -132,7 +132,7 @@ def slot_is_free(probes: DataFrame, bookings: DataFrame, slot: dt.timedelta = X.
 def available_tables(
     probes: DataFrame, dining_tables: DataFrame, areas: DataFrame, bookings: DataFrame, slot: dt.timedelta = X.SLOT
 ) -> DataFrame:
-    """For each probe (probe_at, party_size, optional area_id): bookable tables.
+    """For each probe (probe_at, optional party_size, optional area_id): bookable tables.
 
     A table qualifies with enough seats, a stored status that does not block
     it, and no active booking less than one slot away (touching slots are
@@ -145,7 +145,9 @@ def available_tables(
     )
     seat_values = open_tables.select(F.col("seats").alias("_seats")).distinct()
     wanted = probes.select("probe_at", "party_size", F.col("area_id").alias("p_area")).distinct()
-    wanted = wanted.join(F.broadcast(seat_values), F.col("_seats") >= F.col("party_size"), "inner")
+    # Distinct seat counts are a handful of values, so this theta join is bounded.
+    fits = F.col("party_size").isNull() | (F.col("_seats") >= F.col("party_size"))
+    wanted = wanted.join(F.broadcast(seat_values), fits, "inner")
     cand = wanted.join(open_tables, F.col("_seats") == F.col("seats"), "inner").filter(
         F.col("p_area").isNull() | (F.col("p_area") == F.col("t_area"))
     )
