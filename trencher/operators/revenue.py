@@ -90,18 +90,24 @@ def payment_status_breakdown(invoices: DataFrame, first_day, last_day) -> DataFr
 def daily_revenue_detail(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """Per issue date: distinct paid invoices and orders, and net revenue (each invoice once)."""
     paid = dedupe_by_key(_paid(X.filter_days(invoices, "issued_at", first_day, last_day)), "invoice_id")
-    return paid.groupBy(F.to_date("issued_at").alias("day")).agg(
-        F.count_distinct("invoice_id").alias("invoice_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum(X.net()).cast(REVENUE).alias("revenue"),
+    # Invoices are unique after the dedup, so counting them needs no distinct;
+    # distinct orders come from a first level per (day, order).
+    per_order = paid.groupBy(F.to_date("issued_at").alias("day"), "order_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(X.net()).alias("_net")
+    )
+    return per_order.groupBy("day").agg(
+        F.sum("_n").cast("bigint").alias("invoice_count"),
+        F.count("order_id").alias("order_count"),
+        F.sum("_net").cast(REVENUE).alias("revenue"),
     )
 
 
 def monthly_revenue_detail(invoices: DataFrame, year: int) -> DataFrame:
     """Per month of one year: distinct paid invoices and net revenue (each invoice once)."""
     paid = dedupe_by_key(_paid(X.filter_years(invoices, "issued_at", year, year)), "invoice_id")
+    # Invoices are unique after the dedup, so a plain count is the distinct count.
     return paid.groupBy(F.month("issued_at").cast("int").alias("month")).agg(
-        F.count_distinct("invoice_id").alias("invoice_count"),
+        F.count(F.lit(1)).alias("invoice_count"),
         F.sum(X.net()).cast(REVENUE).alias("revenue"),
     )
 

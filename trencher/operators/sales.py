@@ -28,6 +28,37 @@ def booked_order_ids(bookings: DataFrame, sales_orders: DataFrame, start, end) -
     return sales_orders.select("order_id", "booking_id").join(in_span, "booking_id", "left_semi").select("order_id")
 
 
+def per_item_orders(lines: DataFrame, item: str) -> DataFrame:
+    """Line totals per item with distinct orders, in two aggregation levels.
+
+    Lines first collapse per (item, order), which also spreads a very popular
+    item over many tasks; the second level counts the orders per item.  This
+    is the shape Spark uses for a distinct count, without first copying
+    every line once per aggregate group.
+    """
+    per_pair = lines.groupBy(item, "order_id").agg(
+        F.sum("quantity").alias("_q"),
+        F.sum("amount").alias("_a"),
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("_r"),
+        F.sum("unit_price").alias("_ps"),
+        F.count("unit_price").alias("_pn"),
+    )
+    return per_pair.groupBy(item).agg(
+        F.sum("_q").cast("bigint").alias("total_quantity"),
+        F.sum("_a").cast("decimal(28,2)").alias("total_revenue"),
+        F.sum("_r").alias("_qxp"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("_ps").alias("_price_sum"),
+        F.sum("_pn").alias("_price_n"),
+    )
+
+
+def mean_price(places: int = 0):
+    """Unweighted mean of the line prices, as Spark's decimal average, then rounded."""
+    mean = F.try_divide(F.col("_price_sum"), F.col("_price_n").cast("decimal(20,0)")).cast("decimal(22,6)")
+    return F.round(mean, places).cast(f"decimal(18,{places})")
+
+
 def _categorised_dishes(dishes: DataFrame, dish_categories: DataFrame) -> DataFrame:
     return dishes.select("dish_id", "dish_name", "category_id", F.col("unit_price").alias("list_price")).join(
         dish_categories.select("category_id", "category_name"), "category_id", "inner"
@@ -48,12 +79,7 @@ def revenue_by_dish(
     lines = lines.join(paid_order_ids(invoices, first_day, last_day), "order_id", "left_semi")
     # Aggregate the lines per dish before joining the catalogue: the join
     # then sees one row per dish instead of one per line.
-    per_dish = lines.groupBy("dish_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.sum("amount").cast("decimal(28,2)").alias("total_revenue"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.round(F.avg("unit_price"), 0).cast("decimal(18,0)").alias("avg_price"),
-    )
+    per_dish = per_item_orders(lines, "dish_id").withColumn("avg_price", mean_price())
     named = per_dish.join(_categorised_dishes(dishes, dish_categories), "dish_id", "inner")
     # One row per catalogue dish: a fixed-size ranking, fine in one task.
     order = Window.orderBy(F.col("total_revenue").desc(), F.col("total_quantity").desc(), F.col("dish_id").asc())
@@ -82,12 +108,7 @@ def revenue_by_set(
         F.col("set_id").isNotNull()
     )
     lines = lines.join(paid_order_ids(invoices, first_day, last_day), "order_id", "left_semi")
-    per_set = lines.groupBy("set_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.sum("amount").cast("decimal(28,2)").alias("total_revenue"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.round(F.avg("unit_price"), 0).cast("decimal(18,0)").alias("avg_price"),
-    )
+    per_set = per_item_orders(lines, "set_id").withColumn("avg_price", mean_price())
     named = per_set.join(buffet_sets.select("set_id", "set_name", "category_id"), "set_id", "inner")
     # One row per catalogue set: a fixed-size ranking.
     order = Window.orderBy(F.col("total_revenue").desc(), F.col("total_quantity").desc(), F.col("set_id").asc())
@@ -144,12 +165,10 @@ def popular_dishes(
     k: int = 20,
 ) -> DataFrame:
     """The ``k`` dishes with the largest quantity on orders tied to bookings in the span."""
-    lines = _booked_dish_lines(bookings, sales_orders, order_lines, start, end)
-    per_dish = lines.groupBy("dish_id").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(38,2)").alias("revenue"),
+    lines = _booked_dish_lines(bookings, sales_orders, order_lines, start, end).withColumn(
+        "amount", F.lit(None).cast("decimal(18,2)")
     )
+    per_dish = per_item_orders(lines, "dish_id").withColumn("revenue", F.col("_qxp").cast("decimal(38,2)"))
     named = per_dish.join(_categorised_dishes(dishes, dish_categories), "dish_id", "inner")
     top = named.orderBy(F.col("total_quantity").desc(), F.col("dish_id").asc()).limit(k)
     # Ranks the k rows kept by the top-k above.
