@@ -194,7 +194,10 @@ def customer_profiles(
         areas.select("area_id", "area_name"), "area_id", "inner"
     )
     rows = with_linked_invoices(placed, invoices, "amount_paid")
-    top = latest_per_key(rows, "customer_id", [F.col("created_at").desc(), F.col("booking_id").desc()], recent_n)
+    # Rows of one booking with two linked invoices tie on the listed keys;
+    # the amount breaks the tie so reruns build the same list.
+    order = [F.col("created_at").desc(), F.col("booking_id").desc(), F.col("amount_paid").asc_nulls_first()]
+    top = latest_per_key(rows, "customer_id", order, recent_n)
     item = F.struct(
         "booking_id", "party_size", "starts_at", "status", "created_at", "table_name", "area_name", "amount_paid"
     )
