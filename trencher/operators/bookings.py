@@ -20,14 +20,18 @@ from trencher.functions import expressions as X
 MONEY_SUM = "decimal(28,2)"
 
 
-def with_linked_invoices(bookings: DataFrame, invoices: DataFrame, *invoice_columns: str) -> DataFrame:
-    """Bookings left-joined to the invoices that name them; one row per pair."""
-    ids = bookings.select("booking_id")
-    linked = (
-        invoices.select("booking_id", *invoice_columns)
-        .filter(F.col("booking_id").isNotNull())
-        .join(ids, "booking_id", "left_semi")
-    )
+def with_linked_invoices(
+    bookings: DataFrame, invoices: DataFrame, *invoice_columns: str, narrow: bool = True
+) -> DataFrame:
+    """Bookings left-joined to the invoices that name them; one row per pair.
+
+    With ``narrow`` (for bookings cut to a period) the invoices are first cut
+    to those bookings by a semi join the planner can broadcast; for all-time
+    reports that step would only add a shuffle, so callers turn it off.
+    """
+    linked = invoices.select("booking_id", *invoice_columns).filter(F.col("booking_id").isNotNull())
+    if narrow:
+        linked = linked.join(bookings.select("booking_id"), "booking_id", "left_semi")
     return bookings.join(linked, "booking_id", "left")
 
 

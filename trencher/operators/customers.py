@@ -35,7 +35,7 @@ def _per_customer(rows: DataFrame) -> DataFrame:
 def customer_lifetime_stats(customers: DataFrame, bookings: DataFrame, invoices: DataFrame) -> DataFrame:
     """Every customer: all-time booking rows, completed rows and spend on linked invoices."""
     own = bookings.filter(F.col("customer_id").isNotNull()).select("booking_id", "customer_id", "status", "created_at")
-    stats = _per_customer(with_linked_invoices(own, invoices, "amount_paid"))
+    stats = _per_customer(with_linked_invoices(own, invoices, "amount_paid", narrow=False))
     return customers.select("customer_id").join(stats, "customer_id", "left").select(
         "customer_id",
         F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings"),
@@ -193,7 +193,7 @@ def customer_profiles(
     placed = own.join(dining_tables.select("table_id", "table_name", "area_id"), "table_id", "inner").join(
         areas.select("area_id", "area_name"), "area_id", "inner"
     )
-    rows = with_linked_invoices(placed, invoices, "amount_paid")
+    rows = with_linked_invoices(placed, invoices, "amount_paid", narrow=False)
     # Rows of one booking with two linked invoices tie on the listed keys;
     # the amount breaks the tie so reruns build the same list.
     order = [F.col("created_at").desc(), F.col("booking_id").desc(), F.col("amount_paid").asc_nulls_first()]
