@@ -89,3 +89,15 @@ def test_linked_invoices_count_twice(spark):
         schemas.INVOICES)
     r = bookings.booking_day_stats(b, inv, "2025-12-20").collect()[0]
     assert (r.waiting, r.completed, r.paid_amount) == (0, 2, Decimal("12.00"))
+
+
+def test_top_customers_by_count_and_recency(spark, sf01):
+    from trencher.sources.tables import load_table
+
+    tables = [load_table(spark, sf01, n) for n in ("customers", "tiers", "bookings", "invoices")]
+    by_count = customers.top_customers(*tables, "2025-10-01 00:00", "2025-12-31 00:00", k=5, by="bookings").collect()
+    assert [r.bookings for r in by_count] == sorted((r.bookings for r in by_count), reverse=True)
+    recent = customers.top_customers(*tables, "2025-10-01 00:00", "2025-12-31 00:00", k=5, by="recency").collect()
+    assert [r.last_created for r in recent] == sorted((r.last_created for r in recent), reverse=True)
+    with pytest.raises(ValueError):
+        customers.top_customers(*tables, "2025-10-01 00:00", "2025-12-31 00:00", by="name")

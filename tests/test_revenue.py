@@ -115,3 +115,10 @@ def test_daily_revenue_sums_to_monthly_and_yearly(spark, sf01):
     months = revenue.revenue_by_month(invoices, 2025).agg(F.sum("invoice_count"), F.sum("revenue")).first()
     year = revenue.revenue_by_year(invoices, 2025, 2025).first()
     assert tuple(days) == tuple(months) == (year.invoice_count, year.revenue)
+
+
+def test_shifted_day_labels(spark):
+    invoices = spark.createDataFrame([_invoice(1, "10", None, None, "paid", dt.datetime(2025, 3, 1, 12))], schemas.INVOICES)
+    true_day = revenue.revenue_by_day(invoices, "2025-03-01", "2025-03-01").first().day
+    shifted = revenue.revenue_by_day(invoices, "2025-03-01", "2025-03-01", label_shift_days=1).first().day
+    assert (true_day, shifted) == (dt.date(2025, 3, 1), dt.date(2025, 3, 2))

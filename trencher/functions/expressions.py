@@ -172,6 +172,15 @@ def escape_html(column: Column) -> Column:
     return out
 
 
+# Time display styles: ISO-like, day-first with minutes, and day-first date.
+TIME_STYLES = {"iso": "yyyy-MM-dd HH:mm:ss", "day_minute": "dd/MM/yyyy HH:mm", "date": "dd/MM/yyyy"}
+
+
+def format_time(column: Column, style: str = "iso") -> Column:
+    """A timestamp as display text in one of :data:`TIME_STYLES`."""
+    return F.date_format(column, TIME_STYLES[style])
+
+
 def code_points(column: Column) -> Column:
     """Length in Unicode code points (Spark's ``char_length``)."""
     return F.char_length(column)

@@ -92,10 +92,27 @@ def tier_member_counts(tiers: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+RANKINGS = {
+    "spend": "spend",
+    "bookings": "bookings",
+    "recency": "last_created",
+}
+
+
 def top_customers(
-    customers: DataFrame, tiers: DataFrame, bookings: DataFrame, invoices: DataFrame, start, end, k: int = 100
+    customers: DataFrame,
+    tiers: DataFrame,
+    bookings: DataFrame,
+    invoices: DataFrame,
+    start,
+    end,
+    k: int = 100,
+    by: str = "spend",
 ) -> DataFrame:
-    """The ``k`` undeleted customers with the highest spend on bookings starting in the span."""
+    """The ``k`` undeleted customers who booked in the span, ranked by spend (default),
+    booking count or most recent booking; ties by customer id."""
+    if by not in RANKINGS:
+        raise ValueError(f"unknown ranking: {by}")
     stats = _span_stats(customers, bookings, invoices, start, end)
     rows = stats.join(tiers.select("tier_id", "tier_name"), "tier_id", "left").select(
         "customer_id", "full_name", "phone", "email", "tier_name",
@@ -106,7 +123,7 @@ def top_customers(
         (F.col("spend") / F.col("_paid_rows")).cast("double").alias("avg_spend"),
         "last_created",
     )
-    order = [F.col("spend").desc(), F.col("customer_id").asc()]
+    order = [F.col(RANKINGS[by]).desc_nulls_last(), F.col("customer_id").asc()]
     top = rows.orderBy(*order).limit(k)  # planned as a per-partition top-k, then k rows ranked
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *rows.columns)
 

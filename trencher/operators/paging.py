@@ -53,12 +53,18 @@ def page_of(position: Column, size: int) -> Column:
     return F.floor((position - 1) / F.lit(size)).cast("bigint") + 1
 
 
-def paginate(df: DataFrame, order: list[Column], size: int, page: int | None = None) -> DataFrame:
+def paginate(
+    df: DataFrame, order: list[Column], size: int, page: int | None = None, clamp: bool = False
+) -> DataFrame:
     """Positions, page numbers and the total; with ``page``, only that page's rows.
 
     Adds ``position``, ``page``, ``total_rows``, ``total_pages``, ``has_next``
-    and ``has_prev``.
+    and ``has_prev``.  With ``clamp``, the page is at least 1 and the size is
+    kept within 1-100, as request handlers expect.
     """
+    if clamp:
+        size = min(max(int(size), 1), 100)
+        page = None if page is None else max(int(page), 1)
     numbered = number_rows(df, order, "position", with_total="total_rows")
     total_pages = F.ceil(F.col("total_rows") / F.lit(size)).cast("bigint")
     out = (

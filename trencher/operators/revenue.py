@@ -21,13 +21,20 @@ def _paid(invoices: DataFrame) -> DataFrame:
     return invoices.filter(F.col("payment_status") == X.PAID)
 
 
-def revenue_by_day(invoices: DataFrame, first_day, last_day) -> DataFrame:
-    """Paid invoices per issue date: count and sum of net amount."""
-    return (
+def revenue_by_day(invoices: DataFrame, first_day, last_day, label_shift_days: int = 0) -> DataFrame:
+    """Paid invoices per issue date: count and sum of net amount.
+
+    ``label_shift_days`` moves only the day label (grouping is by the true
+    issue date); 1 gives the day-late labels some screens print.
+    """
+    daily = (
         _paid(X.filter_days(invoices, "issued_at", first_day, last_day))
         .groupBy(F.to_date("issued_at").alias("day"))
         .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum(X.net()).cast(REVENUE).alias("revenue"))
     )
+    if label_shift_days:
+        daily = daily.withColumn("day", F.date_add("day", label_shift_days))
+    return daily
 
 
 def paid_revenue_by_issue_date(invoices: DataFrame) -> DataFrame:
