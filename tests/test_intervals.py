@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -138,3 +139,22 @@ def test_available_tables_without_party_size_or_area(spark):
     probes = spark.createDataFrame([(at(18), None, None, None), (at(18), None, 6, 2)], schemas.PROBES)
     got = sorted((r.seats, r.table_id) for r in intervals.available_tables(probes, t, a, b).collect())
     assert got == [(8, 2), (8, 2)]
+
+
+def test_delete_unblocked_tables_and_customers(spark):
+    b = spark.createDataFrame(
+        [booking(1, at(18), status="confirmed", table_id=1), booking(2, at(18), status="completed", table_id=2)],
+        schemas.BOOKINGS,
+    ).withColumn("customer_id", F.when(F.col("booking_id") == 1, F.lit(7)).otherwise(F.lit(8)).cast("bigint"))
+    t = spark.createDataFrame([table(1), table(2), table(3)], schemas.DINING_TABLES)
+    c = spark.createDataFrame([(7, "A", None, None, None, None, None, dt.datetime(2025, 1, 1), None, False),
+                               (8, "B", None, None, None, None, None, dt.datetime(2025, 1, 1), None, False)],
+                              schemas.CUSTOMERS)
+    blockers = occupancy.delete_blockers(c, t, b, "2026-07-01")
+    req = spark.createDataFrame([(1,), (2,), (9,)], "table_id bigint")
+    report, left = occupancy.delete_unblocked(t, req, blockers, "table", "table_id", "confirmed_from_today")
+    assert sorted(tuple(r) for r in report.collect()) == [(1, False, "confirmed_from_today"), (2, True, None)]
+    assert sorted(r.table_id for r in left.collect()) == [1, 3]
+    creq = spark.createDataFrame([(7,), (8,)], "customer_id bigint")
+    creport, _ = occupancy.delete_unblocked(c, creq, blockers, "customer", "customer_id")
+    assert sorted(tuple(r) for r in creport.collect()) == [(7, False, "active_booking"), (8, True, None)]

@@ -126,6 +126,28 @@ def delete_blockers(customers: DataFrame, dining_tables: DataFrame, bookings: Da
     return cust.unionByName(tab_active).unionByName(tab_confirmed).distinct()
 
 
+def delete_unblocked(
+    parents: DataFrame, requests: DataFrame, blockers: DataFrame, entity: str, key: str, rule: str = "active_booking"
+) -> tuple[DataFrame, DataFrame]:
+    """Hard-delete requested customers or tables unless a delete guard blocks them.
+
+    ``blockers`` is the output of :func:`delete_blockers`; ``rule`` picks the
+    guard (``active_booking`` or ``confirmed_from_today``).  Returns the
+    report (key, deleted, reason) and the remaining rows.
+    """
+    blocked = blockers.filter((F.col("entity") == entity) & (F.col("rule") == rule)).select(
+        F.col("entity_id").alias(key), F.lit(True).alias("_blocked")
+    )
+    asked = requests.select(key).distinct().join(parents.select(key), key, "left_semi")
+    report = asked.join(blocked, key, "left").select(
+        key,
+        F.col("_blocked").isNull().alias("deleted"),
+        F.when(F.col("_blocked"), F.lit(rule)).alias("reason"),
+    )
+    remaining = parents.join(report.filter("deleted").select(key), key, "left_anti")
+    return report, remaining
+
+
 # Reference SQL (DuckDB, tables registered as views) at 2026-07-01 19:00.
 _AT = "TIMESTAMP '2026-07-01 19:00:00'"
 
