@@ -219,3 +219,18 @@ def test_admitted_bookings_never_overlap(spark, sf01):
     accepted = result.bookings
     assert accepted.count() == result.decisions.filter("accepted").count() > 0
     assert intervals.booking_overlaps(accepted).count() == 0
+
+
+def test_pricing_example_and_unknown_item(spark):
+    dishes = spark.createDataFrame([(5, "Lau", 1, Decimal("150000"), "available", False, None, None)], schemas.DISHES)
+    sets = spark.createDataFrame([(1001, "Set", Decimal("199000"), None, None, None, "active", None, None)], schemas.BUFFET_SETS)
+    tables = spark.createDataFrame([(1, 1, "T01", 4, None, "free", 1, None)], schemas.DINING_TABLES)
+    requests = spark.createDataFrame(
+        [(1, 1, [("dish", 5, 2), ("set", 1001, 1), ("dish", 999, 3)]), (2, 77, [("dish", 5, 1)])],
+        "order_id bigint, table_id bigint, items array<struct<item_type:string,item_id:bigint,quantity:int>>")
+    rows = billing.price_orders(requests, dishes, sets, tables).collect()
+    first = [r for r in rows if r.order_id == 1]
+    assert {r.order_total for r in first} == {Decimal("499000.00")}
+    assert [(r.line_no, r.unit_price, r.price_missing) for r in sorted(first, key=lambda r: r.line_no)] == [
+        (1, Decimal("150000.00"), False), (2, Decimal("199000.00"), False), (3, Decimal("0.00"), True)]
+    assert {(r.accepted, r.reason) for r in rows if r.order_id == 2} == {(False, "unknown_table")}

@@ -122,3 +122,21 @@ def test_shifted_day_labels(spark):
     true_day = revenue.revenue_by_day(invoices, "2025-03-01", "2025-03-01").first().day
     shifted = revenue.revenue_by_day(invoices, "2025-03-01", "2025-03-01", label_shift_days=1).first().day
     assert (true_day, shifted) == (dt.date(2025, 3, 1), dt.date(2025, 3, 2))
+
+
+def test_span_stops_at_midnight_of_the_end_date(spark):
+    from trencher.functions import expressions as X
+
+    df = spark.createDataFrame([(dt.datetime(2025, 12, 31, 0, 0),), (dt.datetime(2025, 12, 31, 23, 59),)], "t timestamp_ntz")
+    assert X.filter_span(df, "t", "2025-10-01 00:00", "2025-12-31 00:00").count() == 1
+    assert X.filter_days(df, "t", "2025-10-01", "2025-12-31").count() == 2
+
+
+def test_sets_without_category_are_kept(spark):
+    invoices = spark.createDataFrame([_invoice(1, "500", None, None, "paid", dt.datetime(2025, 5, 5, 12))], schemas.INVOICES)
+    lines = spark.createDataFrame([(1, 1, None, 1001, 2, Decimal("250"), Decimal("500"))], schemas.ORDER_LINES)
+    sets = spark.createDataFrame([(1001, "Dinner", Decimal("250"), "17:00", "21:00", None, "active", None, None)],
+                                 schemas.BUFFET_SETS)
+    r = sales.revenue_by_set(invoices, lines, sets, "2025-01-01", "2025-12-31").first()
+    assert (r.set_id, r.category_id, r.total_quantity, r.total_revenue, r.avg_price) == (
+        1001, None, 2, Decimal("500.00"), Decimal("250"))
