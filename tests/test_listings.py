@@ -144,3 +144,13 @@ def test_set_menus_and_public_menu(spark):
     parts = menu.public_menu(cats, dishes, sets, items, set_cats, promos, dt.date(2026, 7, 1))
     assert [r.set_id for r in parts["sets"].collect()] == [1002, 1001]
     assert "unit_price" not in parts["sets"].schema["dishes"].dataType.elementType.names
+
+
+def test_orders_by_id_matches_the_full_documents(spark, sf01):
+    from trencher.sources.tables import load_table
+
+    so, ol, d, bs = (load_table(spark, sf01, n) for n in ("sales_orders", "order_lines", "dishes", "buffet_sets"))
+    ids = so.filter(F.col("order_id") % 97 == 0).select("order_id")
+    short = {r.order_id: [x.line_id for x in r.lines] for r in orders.orders_by_id(so, ol, d, bs, ids).collect()}
+    full = jobs.orders_with_lines(spark, sf01).join(ids, "order_id", "left_semi")
+    assert short == {r.order_id: [x.line_id for x in r.lines] for r in full.collect()} and short

@@ -69,6 +69,30 @@ def orders_with_lines(
     )
 
 
+def orders_by_id(
+    sales_orders: DataFrame, order_lines: DataFrame, dishes: DataFrame, buffet_sets: DataFrame, ids: DataFrame
+) -> DataFrame:
+    """The orders named in ``ids`` with their lines (the short form: no table or invoice).
+
+    Lines are gathered only for the requested orders: both tables are cut
+    by a semi join on the ids before the lines are grouped.
+    """
+    wanted = ids.select("order_id").distinct()
+    item = F.struct("line_id", "item_type", "item_id", "name", "quantity", "unit_price", "amount")
+    lines = (
+        named_lines(order_lines.join(wanted, "order_id", "left_semi"), dishes, buffet_sets)
+        .groupBy("order_id")
+        .agg(X.ordered_collect([F.col("line_id")], item).alias("lines"))
+    )
+    empty = F.array().cast(lines.schema["lines"].dataType)
+    return (
+        sales_orders.select("order_id", "created_at", "total", "note")
+        .join(wanted, "order_id", "left_semi")
+        .join(lines, "order_id", "left")
+        .withColumn("lines", F.coalesce("lines", empty))
+    )
+
+
 def order_item_summary(order_lines: DataFrame, dishes: DataFrame, buffet_sets: DataFrame) -> DataFrame:
     """Per order, ``name (xN)`` for each named line in line order, joined by ", ".
 
