@@ -149,3 +149,30 @@ def test_table_status_stream_follows_moved_bookings(spark, sf01, scratch_dir):
     merged = changes.merge_latest(bookings, moved, "booking_id", "updated_at").drop("is_new")
     want = occupancy.live_table_status(tables, merged, AT).select("table_id", "live_status")
     assert rows(got) == rows(want)
+
+
+def test_daily_revenue_stream_follows_invoice_edits(spark, sf01, scratch_dir):
+    invoices = load_table(spark, sf01, "invoices")
+    src = os.path.join(scratch_dir, "src", "invoices.parquet")
+    invoices.write.parquet(os.path.join(src, "a"))
+    # Later versions: every seventh invoice flips between paid and unpaid, every eleventh moves a day later.
+    edits = invoices.filter((F.col("invoice_id") % 7 == 0) | (F.col("invoice_id") % 11 == 0)).withColumns({
+        "payment_status": F.when(F.col("invoice_id") % 7 != 0, F.col("payment_status"))
+        .when(F.col("payment_status") == "paid", F.lit("unpaid")).otherwise(F.lit("paid")),
+        "issued_at": F.when(F.col("invoice_id") % 11 == 0, F.col("issued_at") + F.expr("INTERVAL 1 DAY"))
+        .otherwise(F.col("issued_at")),
+    })
+    sink, ck = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ck")
+
+    def run():
+        source = spark.readStream.schema(schemas.INVOICES).option("recursiveFileLookup", "true").parquet(src)
+        streams.stream_daily_revenue_with_edits(spark, source, sink, ck).awaitTermination()
+
+    run()
+    edits.write.parquet(os.path.join(src, "b"))
+    run()
+    run()
+    got = streams.latest_version(spark, os.path.join(sink, "daily_revenue"), streams.DAILY_SCHEMA)
+    final = invoices.join(edits.select("invoice_id"), "invoice_id", "left_anti").unionByName(edits)
+    want = revenue.paid_revenue_by_issue_date(final)
+    assert rows(got) == rows(want.select("day", "invoice_count", "revenue"))

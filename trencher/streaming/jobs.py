@@ -260,6 +260,75 @@ def stream_daily_revenue(
     return writer.start()
 
 
+ISSUE_MONTH = X.month_column("issued_at")
+INVOICE_COLUMNS = ["invoice_id", "order_id", "gross", "discount", "surcharge", "payment_status", "issued_at"]
+
+
+def stream_daily_revenue_with_edits(
+    spark: SparkSession, source: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+):
+    """Daily paid revenue over a stream that may carry new versions of invoices.
+
+    Each batch merges its rows into a latest-invoice table partitioned by
+    issue month (a row from a later batch replaces the stored one; copies
+    within a batch collapse to one), then recomputes only the days the batch
+    touched, including the old day of an invoice whose issue time moved, and
+    upserts them into the versioned daily table.
+    """
+    latest_sink, daily_sink = f"{sink}/latest_invoices", f"{sink}/daily_revenue"
+    schema = T.StructType(
+        [*[schemas.INVOICES[c] for c in INVOICE_COLUMNS], T.StructField("_batch", T.LongType()),
+         T.StructField(ISSUE_MONTH, T.DateType())]
+    )
+    shared_folder(spark)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = changes.dedupe_by_key(batch.select(*INVOICE_COLUMNS), "invoice_id").withColumns(
+            {"_batch": F.lit(batch_id).cast("long"), ISSUE_MONTH: F.trunc(F.to_date("issued_at"), "month")}
+        )
+        if _exists(latest_sink):
+            current = spark.read.schema(schema).parquet(latest_sink)
+            before = current.join(rows.select("invoice_id"), "invoice_id", "left_semi")
+        else:
+            current = spark.createDataFrame([], schema)
+            before = current
+        # Read everything needed from the stored table before it is rewritten:
+        # the touched days and months are a few calendar values.
+        days = [
+            r[0]
+            for r in rows.select(F.to_date("issued_at").alias("day"))
+            .union(before.select(F.to_date("issued_at").alias("day")))
+            .distinct()
+            .collect()
+        ]
+        months = sorted({d.replace(day=1) for d in days if d is not None})
+        scope = current.filter(F.col(ISSUE_MONTH).isin(months)) if months else current.limit(0)
+        merged = changes.merge_latest(scope, rows, "invoice_id", "_batch").drop("is_new").checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(ISSUE_MONTH)
+            .parquet(latest_sink)
+        )
+        spark.catalog.refreshByPath(latest_sink)
+        latest = spark.read.schema(schema).parquet(latest_sink)
+        touched_days = spark.createDataFrame([(d,) for d in days], "day date")
+        fresh = (
+            latest.filter(F.to_date("issued_at").isin(days) & (F.col("payment_status") == X.PAID))
+            .groupBy(F.to_date("issued_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum(X.net()).cast("decimal(38,2)").alias("revenue"))
+        )
+        previous = latest_version(spark, daily_sink, DAILY_SCHEMA)
+        kept = previous.join(touched_days, "day", "left_anti") if previous is not None else None
+        out = fresh if kept is None else kept.unionByName(fresh)
+        write_version(out.checkpoint(eager=True), daily_sink, batch_id)
+
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 # Live table status ------------------------------------------------------------
 
 LATEST_COLUMNS = ["booking_id", "table_id", "status", "starts_at", "updated_at"]
@@ -301,6 +370,8 @@ def merge_booking_batch(spark: SparkSession, batch: DataFrame, latest_sink: str)
         .partitionBy(START_MONTH)
         .parquet(latest_sink)
     )
+    # Later reads in this session must list the rewritten folders afresh.
+    spark.catalog.refreshByPath(latest_sink)
 
 
 def stream_table_status(
