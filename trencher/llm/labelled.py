@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A fit uses at most this many documents, half of them of either class where there are enough,
+#: A fit uses at most this many documents,
 MAX_DOCUMENTS = 4_000
 #: and at most this many characters of text in all.
-MAX_CHARACTERS = 24_000_000
+MAX_CHARACTERS = 12_000_000
 
 
 def held_out(doc_id: Column, folds: int, fold: int) -> Column:
@@ -20,16 +20,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, keep: Column
     """Labelled documents to learn from: ``label`` and the columns of ``docs``.
 
     The ids are drawn in an order given by their hash, so the sample does not
-    depend on how the tables are stored.  The few drawn ids are bounded by
+    depend on how the tables are stored, and both classes keep their share.  The few drawn ids are bounded by
     ``MAX_DOCUMENTS`` and are broadcast; only their texts leave the scan.
     """
     order = F.xxhash64(F.lit("sample"), "doc_id"), F.col("doc_id")
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & keep).select("doc_id", F.col(label).alias("label"))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    drawn = None
-    for value in (0, 1):
-        part = known.where(F.col("label") == value).orderBy(*order).limit(MAX_DOCUMENTS // 2)
-        drawn = part if drawn is None else drawn.unionByName(part)
+    drawn = known.orderBy(*order).limit(MAX_DOCUMENTS)
     sample = docs.join(F.broadcast(drawn), "doc_id").withColumn("text", F.coalesce("text", F.lit("")))
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return sample.withColumn("so_far", F.sum(F.length("text")).over(so_far)).where(F.col("so_far") <= MAX_CHARACTERS).drop("so_far")

@@ -193,7 +193,7 @@ def telling_units(toxic: Counter, other: Counter, sizes: tuple[int, int]) -> lis
     found = {}
     for unit, n in toxic.items():
         total = n + other[unit]
-        if n / total > max(0.8, 2 * share):
+        if n / total > max(0.8, share):
             ratio = 2 * (n * np.log(n / total / share) + (total - n) * np.log(max(total - n, 1e-9) / total / (1 - share)))
             if ratio >= TELLING:
                 found[unit] = ratio
@@ -247,12 +247,16 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
         for sentence in _SENTENCE.split(text):
             label_of[sentence] = min(label, label_of.get(sentence, 1))
     # A unit counts once after each different predecessor, so near copies of a document don't add up.
-    places: tuple[set, set] = set(), set()
+    (other, toxic), places = (Counter(), Counter()), (set(), set())
     for sentence, label in label_of.items():
         found = ["".join(filter(str.isalnum, unit)) for unit in units(sentence)]
-        places[label].update(zip(["", *found], found))
-    other, toxic = (Counter(unit for _, unit in own) for own in places)
-    marked = [u for u in telling_units(toxic, other, (len(places[1]), len(places[0]))) if ORDER <= len(u) <= LONGEST]
+        for before, unit in zip(["", *found], found):
+            if (place := hash((before, unit))) not in places[label]:
+                places[label].add(place)
+                (other, toxic)[label][unit] += 1
+    sizes = len(places[1]), len(places[0])
+    del places
+    marked = [u for u in telling_units(toxic, other, sizes) if ORDER <= len(u) <= LONGEST]
     if not marked:
         share = (sum(labels) + 0.5) / (len(labels) + 1) if labels else 0.0
         level = float(np.log(max(share, 1e-6) / (1 - share)))
