@@ -15,6 +15,8 @@ shingle and match nothing.  Repeated rows and ids are reported once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,17 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def shingles(text_words: Column, of: object) -> Column:
-    """``of`` applied to each run of five words; an empty array if there is none."""
-    last = F.size(text_words) - (SHINGLE_WORDS - 1)
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: of(F.slice(text_words, i, SHINGLE_WORDS)))
-    return F.when(last >= 1, runs)
+def shingles(text_words: Column, of: Callable[[Column], Column]) -> Column:
+    """``of`` applied to each run of five words; null if there is none.
+
+    The words are bound to a variable, else they would be split anew for every run.
+    """
+
+    def runs(own: Column) -> Column:
+        last = F.size(own) - (SHINGLE_WORDS - 1)
+        return F.when(last >= 1, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: of(F.slice(own, i, SHINGLE_WORDS))))
+
+    return F.get(F.transform(F.array(text_words), runs), F.lit(0))
 
 
 def item_shingles(items: DataFrame) -> DataFrame:
