@@ -234,3 +234,14 @@ def test_pricing_example_and_unknown_item(spark):
     assert [(r.line_no, r.unit_price, r.price_missing) for r in sorted(first, key=lambda r: r.line_no)] == [
         (1, Decimal("150000.00"), False), (2, Decimal("199000.00"), False), (3, Decimal("0.00"), True)]
     assert {(r.accepted, r.reason) for r in rows if r.order_id == 2} == {(False, "unknown_table")}
+
+
+def test_two_admissions_share_no_token(spark, sf01, scratch_dir):
+    request = dict(seq=1, at=at(9), customer_id=None, guest_name="A", guest_phone=None, guest_email=None, table_id=1, party_size=1, starts_at=at(19), note=None)
+    names = "seq long, at timestamp_ntz, customer_id long, guest_name string, guest_phone string, guest_email string, table_id long, party_size int, starts_at timestamp_ntz, note string"
+    requests = spark.createDataFrame([tuple(request.values())], names)
+    from trencher.operators import lifecycle
+
+    bookings, tables = (load_table(spark, sf01, name) for name in ("bookings", "dining_tables"))
+    tokens = [lifecycle.decide_admission(requests, bookings.limit(0), tables).first().token for _ in range(2)]
+    assert len(set(tokens)) == 2 and all(len(token) == 36 for token in tokens)

@@ -70,11 +70,3 @@ def test_format_time_styles(spark):
         *[X.format_time(F.lit("2026-07-01 19:05:09").cast("timestamp_ntz"), s).alias(s) for s in X.TIME_STYLES]
     ).first()
     assert (row.iso, row.day_minute, row.date) == ("2026-07-01 19:05:09", "01/07/2026 19:05", "01/07/2026")
-
-
-def test_paging_clamp(spark):
-    from trencher.operators.paging import paginate
-
-    df = spark.range(5)
-    rows = paginate(df, [F.col("id")], 0, page=-3, clamp=True).collect()
-    assert [r.id for r in rows] == [0] and rows[0].total_pages == 5

@@ -176,3 +176,27 @@ def test_daily_revenue_stream_follows_invoice_edits(spark, sf01, scratch_dir):
     final = invoices.join(edits.select("invoice_id"), "invoice_id", "left_anti").unionByName(edits)
     want = revenue.paid_revenue_by_issue_date(final)
     assert rows(got) == rows(want.select("day", "invoice_count", "revenue"))
+
+
+def test_no_show_stream_counts_rows_that_arrive_late(spark, scratch_dir, sf01):
+    bookings = load_table(spark, sf01, "bookings")
+    src, sink, clock = (os.path.join(scratch_dir, name) for name in ("src", "sink", "clock"))
+    newest_first = bookings.orderBy(F.desc("updated_at")).repartitionByRange(4, F.desc("updated_at"))
+    newest_first.write.parquet(src)
+    streams.clock_tick(spark, AS_OF + streams.ARRIVAL_DELAY).write.parquet(clock)
+
+    source = spark.readStream.schema(schemas.BOOKINGS).option("maxFilesPerTrigger", 1).parquet("file://" + src)
+    ticks = spark.readStream.schema(schemas.BOOKINGS).parquet(clock)
+    streams.stream_no_shows(spark, source.unionByName(ticks), sink, os.path.join(scratch_dir, "ck")).awaitTermination()
+    swept = lifecycle.expire_no_shows(bookings, AS_OF).filter("expired")
+    assert rows(spark.read.parquet(sink).select("booking_id")) == rows(swept.select("booking_id"))
+
+
+def test_emptied_month_leaves_no_row_behind(spark, scratch_dir):
+    sink = "file://" + os.path.join(scratch_dir, "latest")
+    schema = "booking_id long, table_id long, status string, starts_at timestamp_ntz, updated_at timestamp_ntz"
+    for month in (7, 8):
+        at = dt.datetime(2026, month, 3, 19)
+        streams.merge_booking_batch(spark, spark.createDataFrame([(1, 1, "pending", at, at)], schema), sink)
+    left = spark.read.parquet(sink).where("booking_id IS NOT NULL").collect()
+    assert [row.starts_at.month for row in left] == [8]

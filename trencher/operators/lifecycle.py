@@ -164,14 +164,6 @@ def _clusters(candidates: DataFrame, slot: dt.timedelta) -> DataFrame:
     ).drop("_new")
 
 
-def _token(seq: Column) -> Column:
-    """A UUID-shaped token derived from the request, so reruns produce the same token."""
-    h = F.sha2(F.concat(F.lit("booking-request-"), seq.cast("string")), 256)
-    return F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
-    )
-
-
 def decide_admission(
     requests: DataFrame,
     bookings: DataFrame,
@@ -192,6 +184,9 @@ def decide_admission(
     a fold per (table, cluster) in ``seq`` order: rows are hash-partitioned by
     that pair, sorted within partitions, and streamed through a Python fold
     over Arrow batches.
+
+    Every request also gets a random ``token``.  It is drawn when the result is
+    computed, so write the decisions once and go on from what was written.
     """
     req = requests.join(dining_tables.select("table_id", F.col("seats").alias("_seats")), "table_id", "left")
     static = (
@@ -226,7 +221,7 @@ def decide_admission(
     decided = decided.withColumn("booking_id", F.coalesce(F.col("booking_id"), F.lit(next_booking_id) + F.col("seq")))
     return decided.select(
         "seq", "at", "booking_id", "customer_id", "guest_name", "guest_phone", "guest_email", "table_id",
-        "party_size", "starts_at", "note", "accepted", "reason",
+        "party_size", "starts_at", "note", "accepted", "reason", F.expr("uuid()").alias("token"),
     )
 
 
@@ -249,7 +244,6 @@ def admission_outputs(
                 "channel": F.lit("online"),
                 "created_at": F.col("at"),
                 "updated_at": F.col("at"),
-                "token": _token(F.col("seq")),
                 "cancel_deadline": F.col("starts_at") - F.expr("INTERVAL 1 HOUR"),
             }
         ),

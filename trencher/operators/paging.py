@@ -53,18 +53,12 @@ def page_of(position: Column, size: int) -> Column:
     return F.floor((position - 1) / F.lit(size)).cast("bigint") + 1
 
 
-def paginate(
-    df: DataFrame, order: list[Column], size: int, page: int | None = None, clamp: bool = False
-) -> DataFrame:
+def paginate(df: DataFrame, order: list[Column], size: int, page: int | None = None) -> DataFrame:
     """Positions, page numbers and the total; with ``page``, only that page's rows.
 
     Adds ``position``, ``page``, ``total_rows``, ``total_pages``, ``has_next``
-    and ``has_prev``.  With ``clamp``, the page is at least 1 and the size is
-    kept within 1-100, as request handlers expect.
+    and ``has_prev``.
     """
-    if clamp:
-        size = min(max(int(size), 1), 100)
-        page = None if page is None else max(int(page), 1)
     numbered = number_rows(df, order, "position", with_total="total_rows")
     total_pages = F.ceil(F.col("total_rows") / F.lit(size)).cast("bigint")
     out = (
@@ -78,21 +72,7 @@ def paginate(
     return out
 
 
-MAX_ID = 2**63 - 1
-
-
 def ids_above(df: DataFrame, key: str, base: int, name: str) -> DataFrame:
-    """New ids above ``base``, one per row, derived from the unique ``key``.
-
-    The id is ``base + key - min(key) + 1``: unique, deterministic and above
-    every existing id, found with one small aggregate instead of a global
-    numbering.  When that range could overflow 64 bits, rows are numbered
-    in key order instead.
-    """
-    low, high = df.agg(F.min(key), F.max(key)).first()
-    if low is None:
-        return df.withColumn(name, F.lit(None).cast("bigint"))
-    if base + (high - low) + 1 <= MAX_ID:
-        return df.withColumn(name, (F.lit(base - low + 1) + F.col(key)).cast("bigint"))
+    """New ids ``base + 1``, ``base + 2`` and so on, one per row in the order of the unique ``key``."""
     numbered = number_rows(df, [F.col(key)], "_n")
     return numbered.withColumn(name, (F.lit(base) + F.col("_n")).cast("bigint")).drop("_n")

@@ -332,7 +332,7 @@ WITH open AS (
   WHERE NOT EXISTS (SELECT 1 FROM invoices i WHERE i.order_id = o.order_id)
   GROUP BY order_id),
 s AS (SELECT order_id, sum(amount) AS lines FROM order_lines GROUP BY order_id)
-SELECT CAST((SELECT coalesce(max(invoice_id), 0) FROM invoices) - (SELECT min(order_id) FROM open) + 1 + open.order_id
+SELECT CAST((SELECT coalesce(max(invoice_id), 0) FROM invoices) + row_number() OVER (ORDER BY open.order_id)
             AS BIGINT) AS invoice_id,
        open.order_id,
        CAST(coalesce(nullif(s.lines, 0), nullif(open.total, 0), 0) AS DECIMAL(28,2)) AS gross,

@@ -66,23 +66,24 @@ def load_tables(spark: SparkSession, root: str, *names: str) -> tuple[DataFrame,
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate tables.
-
-    It is the folder named in ``spark.checkpoint.dir``.  When the session names
-    none (a local test session), a folder under the working directory's
-    ``spark-warehouse`` is set, so every caller sees the same place.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder for intermediate tables, named in ``spark.checkpoint.dir``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = "spark-warehouse/checkpoints"
-        spark.conf.set("spark.checkpoint.dir", folder)
+        raise ValueError("start the session with spark.checkpoint.dir set to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """``file`` or ``folder``, or None if nothing is there; asks the path's own file system."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(location):
+        return None
+    return "file" if system.getFileStatus(location).isFile() else "folder"
+
+
 def new_output_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder, one per run of a job."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

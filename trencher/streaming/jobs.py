@@ -19,7 +19,6 @@ a zoned ``timestamp``, so event time is cast at the streaming edge only.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,7 @@ from trencher.functions import expressions as X
 from trencher.operators import changes, occupancy
 from trencher.operators.intervals import epoch_micros
 from trencher.sources import schemas
-from trencher.sources.tables import load_table, new_output_folder, shared_folder, table_path
+from trencher.sources.tables import load_table, new_output_folder, path_status, shared_folder, table_path
 
 NO_SHOW_GRACE = dt.timedelta(minutes=10)
 # How far booking changes may arrive out of event-time order and still count.
@@ -52,7 +51,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)
-    if "://" not in path and os.path.isfile(path):
+    if path_status(spark, path) == "file":
         return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
     return reader.parquet(path)
 
@@ -132,15 +131,14 @@ def no_show_stream(
 
     Each row of ``bookings`` is the latest state of its booking, with event
     time ``updated_at``.  Rows with a NULL booking id are clock ticks: they
-    only move event time forward.  A booking is emitted once, when the
+    alone move event time forward, so no booking row comes too late.  A booking is emitted once, when the
     watermark passes ``starts_at + grace`` and its latest state is pending.
-    The watermark trails the newest event time by ``delay``: changes that
-    arrive later than that behind the newest one are dropped, so a tick at
-    ``T + delay`` is what brings event time to ``T``.
+    The watermark trails the newest tick by ``delay``, so a tick at
+    ``T + delay`` brings event time to ``T``.
     """
     events = (
         bookings.select("booking_id", "table_id", "status", "starts_at", "updated_at")
-        .withColumn("_et", _event_time("updated_at"))
+        .withColumn("_et", F.when(F.col("booking_id").isNull(), _event_time("updated_at")))
         .withWatermark("_et", f"{int(delay.total_seconds())} seconds")
     )
     return events.groupBy("booking_id").applyInPandasWithState(
@@ -200,8 +198,7 @@ def write_version(df: DataFrame, sink: str, batch_id: int) -> None:
 
 def latest_version(spark: SparkSession, sink: str, schema) -> DataFrame | None:
     """The newest version of a versioned sink, or None before the first batch."""
-    path = sink
-    if "://" not in path and not os.path.exists(path):
+    if path_status(spark, sink) is None:
         return None
     versioned = T.StructType([*schema.fields, T.StructField(EPOCH_COLUMN, T.LongType())])
     all_versions = spark.read.schema(versioned).parquet(sink)
@@ -286,12 +283,8 @@ def stream_daily_revenue_with_edits(
         rows = changes.dedupe_by_key(batch.select(*INVOICE_COLUMNS), "invoice_id").withColumns(
             {"_batch": F.lit(batch_id).cast("long"), ISSUE_MONTH: F.trunc(F.to_date("issued_at"), "month")}
         )
-        if _exists(latest_sink):
-            current = spark.read.schema(schema).parquet(latest_sink)
-            before = current.join(rows.select("invoice_id"), "invoice_id", "left_semi")
-        else:
-            current = spark.createDataFrame([], schema)
-            before = current
+        current = read_months(spark, schema, "invoice_id", latest_sink)
+        before = current.join(rows.select("invoice_id"), "invoice_id", "left_semi")
         # Read everything needed from the stored table before it is rewritten:
         # the touched days and months are a few calendar values.
         days = [
@@ -304,14 +297,8 @@ def stream_daily_revenue_with_edits(
         months = sorted({d.replace(day=1) for d in days if d is not None})
         scope = current.filter(F.col(ISSUE_MONTH).isin(months)) if months else current.limit(0)
         merged = changes.merge_latest(scope, rows, "invoice_id", "_batch").drop("is_new").checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(ISSUE_MONTH)
-            .parquet(latest_sink)
-        )
-        spark.catalog.refreshByPath(latest_sink)
-        latest = spark.read.schema(schema).parquet(latest_sink)
+        write_months(merged, months, ISSUE_MONTH, latest_sink)
+        latest = read_months(spark, schema, "invoice_id", latest_sink)
         touched_days = spark.createDataFrame([(d,) for d in days], "day date")
         fresh = (
             latest.filter(F.to_date("issued_at").isin(days) & (F.col("payment_status") == X.PAID))
@@ -339,8 +326,30 @@ def _latest_schema() -> T.StructType:
     return T.StructType([schemas.BOOKINGS[c] for c in LATEST_COLUMNS])
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
+def write_months(rows: DataFrame, months: list, month_column: str, sink: str) -> None:
+    """Replace the partitions of ``months`` by ``rows``.
+
+    A month that has lost its last row would keep its old files, so it gets one
+    row of nulls, which :func:`read_months` leaves out.
+    """
+    left = {row[0] for row in rows.select(month_column).distinct().collect()}
+    marks = rows.sparkSession.createDataFrame([(month,) for month in months if month not in left], f"{month_column} date")
+    (
+        rows.unionByName(marks, allowMissingColumns=True)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(month_column)
+        .parquet(sink)
+    )
+    # Later reads in this session must list the rewritten folders afresh.
+    rows.sparkSession.catalog.refreshByPath(sink)
+
+
+def read_months(spark: SparkSession, schema: T.StructType, key: str, sink: str) -> DataFrame:
+    """The table written by :func:`write_months`, empty before the first write."""
+    if path_status(spark, sink) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(sink).where(F.col(key).isNotNull())
 
 
 def merge_booking_batch(spark: SparkSession, batch: DataFrame, latest_sink: str) -> None:
@@ -354,24 +363,13 @@ def merge_booking_batch(spark: SparkSession, batch: DataFrame, latest_sink: str)
     """
     rows = batch.select(*LATEST_COLUMNS).withColumn(START_MONTH, F.trunc(F.to_date("starts_at"), "month"))
     schema = T.StructType([*_latest_schema().fields, T.StructField(START_MONTH, T.DateType())])
-    if _exists(latest_sink):
-        current = spark.read.schema(schema).parquet(latest_sink)
-        before = current.join(rows.select("booking_id"), "booking_id", "left_semi").select(START_MONTH)
-        months = [r[0] for r in rows.select(START_MONTH).union(before).distinct().collect()]
-        current = current.filter(F.col(START_MONTH).isin(months)) if months else current.limit(0)
-    else:
-        current = spark.createDataFrame([], schema)
+    current = read_months(spark, schema, "booking_id", latest_sink)
+    before = current.join(rows.select("booking_id"), "booking_id", "left_semi").select(START_MONTH)
+    months = [r[0] for r in rows.select(START_MONTH).union(before).distinct().collect()]
+    current = current.filter(F.col(START_MONTH).isin(months)) if months else current.limit(0)
     merged = changes.merge_latest(current, rows, "booking_id", "updated_at").drop("is_new")
     # Materialise before writing: the rewrite replaces folders this plan reads.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(START_MONTH)
-        .parquet(latest_sink)
-    )
-    # Later reads in this session must list the rewritten folders afresh.
-    spark.catalog.refreshByPath(latest_sink)
+    write_months(merged.checkpoint(eager=True), months, START_MONTH, latest_sink)
 
 
 def stream_table_status(
@@ -396,7 +394,7 @@ def stream_table_status(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_booking_batch(spark, batch, latest_sink)
-        latest = spark.read.schema(schema).parquet(latest_sink)
+        latest = read_months(spark, schema, "booking_id", latest_sink)
         status = occupancy.live_table_status(dining_tables, latest, at).select("table_id", "live_status")
         write_version(status, status_sink, batch_id)
 
