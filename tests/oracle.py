@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = (
-    "tiers dish_categories dishes buffet_sets areas dining_tables customers bookings "
+    "tiers dish_categories dishes buffet_sets set_menu promotions roles employees areas dining_tables customers bookings "
     "booking_history sales_orders order_lines invoices"
 ).split()
 

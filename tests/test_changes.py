@@ -184,20 +184,6 @@ def test_replace_children(spark):
     assert sorted(tuple(r) for r in cleared.collect()) == [(1, 12, None)]
 
 
-def test_promotions(spark):
-    promos = spark.createDataFrame(
-        [(1, "a", "percentage", Decimal("10"), dt.date(2024, 1, 1), dt.date(2024, 1, 31), None, True),
-         (2, "b", "fixed", Decimal("5"), None, None, None, True),
-         (3, "c", "fixed", Decimal("5"), None, dt.date(2024, 1, 10), None, True),
-         (4, "d", "fixed", Decimal("5"), None, None, None, False)],
-        "promotion_id bigint, promotion_name string, kind string, value decimal(18,2), starts_on date, ends_on date, "
-        "conditions string, is_active boolean")
-    assert [r.promotion_id for r in billing.active_promotions(promos, "2024-01-15").collect()] == [1, 2]
-    scopes = spark.createDataFrame([(1, "all", 0), (1, "set", 1001)], "promotion_id bigint, object_type string, object_id bigint")
-    rows = {r.promotion_id: [tuple(s) for s in r.scopes] for r in billing.promotions_with_scopes(promos, scopes).collect()}
-    assert rows[1] == [("all", None), ("set", 1001)] and rows[2] == []
-
-
 def test_invoice_change_checks(spark):
     ch = spark.createDataFrame([(1, Decimal("-1"), None, "card", "paid"), (2, None, None, None, "later")],
                                "invoice_id bigint, discount decimal(18,2), surcharge decimal(18,2), payment_method string, payment_status string")

@@ -117,35 +117,6 @@ def test_listing_filters(spark, sf01):
     assert {r.status for r in sold_out.collect()} <= {"sold_out"}
 
 
-def test_set_menus_and_public_menu(spark):
-    import datetime as dt
-    from decimal import Decimal
-
-    from trencher.sources import schemas
-
-    # Made-up menu rows for the test.
-    sets = spark.createDataFrame(
-        [(1001, "Lunch", Decimal("299000"), "11:00", "14:00", None, "active", None, 1),
-         (1002, "Kids", Decimal("199000"), "11:00", "21:30", None, "active", None, None),
-         (1003, "Old", Decimal("99000"), None, None, None, "paused", None, 1)], schemas.BUFFET_SETS)
-    dishes = spark.createDataFrame(
-        [(1, "Pho", 1, Decimal("0"), "available", False, None, "a.png"),
-         (2, "Com", 1, Decimal("0"), "available", False, None, None)], schemas.DISHES)
-    items = spark.createDataFrame([(1001, 2, 1), (1001, 1, 2)], "set_id bigint, dish_id bigint, quantity int")
-    set_cats = spark.createDataFrame([(1, "Classic", None), (2, "Empty", None)], "category_id bigint, category_name string, description string")
-    got = {r.set_id: (r.category_name, [x.dish_name for x in r.dishes])
-           for r in menu.sets_with_dishes(sets, items, dishes, set_cats).collect()}
-    assert got == {1001: ("Classic", ["Com", "Pho"]), 1002: (None, []), 1003: ("Classic", [])}
-    counts = [(r.category_name, r.set_count) for r in menu.set_category_counts(set_cats, sets).collect()]
-    assert counts == [("Classic", 2), ("Empty", 0)]
-    promos = spark.createDataFrame([], "promotion_id bigint, promotion_name string, kind string, value decimal(18,2), "
-                                       "starts_on date, ends_on date, conditions string, is_active boolean")
-    cats = spark.createDataFrame([(1, "Noodles", None)], schemas.DISH_CATEGORIES)
-    parts = menu.public_menu(cats, dishes, sets, items, set_cats, promos, dt.date(2026, 7, 1))
-    assert [r.set_id for r in parts["sets"].collect()] == [1002, 1001]
-    assert "unit_price" not in parts["sets"].schema["dishes"].dataType.elementType.names
-
-
 def test_orders_by_id_matches_the_full_documents(spark, sf01):
     from trencher.sources.tables import load_table
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from trencher.operators import intervals
 from trencher.plans import jobs
+from trencher.sources.tables import load_tables
 
 REPORTS = [
     jobs.revenue_by_day, jobs.revenue_by_month, jobs.revenue_by_year, jobs.revenue_overview,
@@ -55,3 +57,22 @@ def test_columns_are_pruned_at_the_scan(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     columns = scan.split("FileScan parquet")[1].split("]")[0]
     assert "issued_at#" in columns and "invoice_id#" not in columns and "amount_paid#" not in columns
+
+
+def test_probe_times_reach_the_scan(spark, sf001):
+    tables, areas, bookings = load_tables(spark, sf001, "dining_tables", "areas", "bookings")
+    probes = tables.selectExpr("table_id", "timestamp_ntz'2026-07-01 19:00' AS probe_at", "4 AS party_size", "CAST(NULL AS bigint) AS area_id")
+    for answer in (
+        intervals.slot_is_free(probes, bookings),
+        intervals.available_tables(probes, tables, areas, bookings),
+        intervals.table_status_at(probes, tables, bookings),
+        intervals.booking_at(probes, bookings),
+    ):
+        pushed = [line.split("PushedFilters")[1] for line in physical_plan(answer).splitlines() if "PushedFilters" in line]
+        assert any("GreaterThanOrEqual(starts_at" in part and "LessThanOrEqual(starts_at" in part for part in pushed)
+
+
+def test_no_probes_find_nothing(spark, sf001):
+    (bookings,) = load_tables(spark, sf001, "bookings")
+    probes = spark.createDataFrame([], "table_id bigint, probe_at timestamp_ntz")
+    assert intervals.slot_is_free(probes, bookings).count() == 0

@@ -4,50 +4,38 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
 from trencher.operators import staff
-
-EMP = ("employee_id bigint, full_name string, username string, role_id bigint, phone string, email string, "
-       "shift string, hired_on date, is_active boolean, created_at timestamp_ntz")
-
-
-@pytest.fixture()
-def tables(spark):
-    t0 = dt.datetime(2024, 1, 1)
-    employees = spark.createDataFrame([
-        (1, "Lan Tran", "lan", 1, "0901111111", None, None, None, True, t0),
-        (2, "Minh Le", "minh", 2, "0902222222", None, None, None, True, t0 + dt.timedelta(days=1)),
-        (3, "Hoa Pham", "hoa", 2, "0903333333", None, None, None, False, t0 + dt.timedelta(days=2)),
-        (4, "Khoa Vo", "khoa", None, None, None, None, None, True, t0 + dt.timedelta(days=3)),
-    ], EMP)
-    roles = spark.createDataFrame([(1, "admin"), (2, "staff"), (3, "chef")], "role_id bigint, role_name string")
-    permissions = spark.createDataFrame([(1, "booking.read"), (2, "booking.write"), (3, "menu.write")],
-                                        "permission_id bigint, permission_name string")
-    grants = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "role_id bigint, permission_id bigint")
-    return employees, roles, permissions, grants
-
-
-def test_directory_and_lookups(spark, tables):
-    employees, roles, _, _ = tables
-    d = staff.employee_directory(employees, roles, active=True, page_size=2).orderBy("position").collect()
-    assert [r.employee_id for r in d] == [4, 2, 1] and [r.page for r in d] == [1, 1, 2]
+from trencher.sources import schemas
+
+
+def test_role_policy(spark):
+    roles = spark.createDataFrame(
+        [(1, "owner", ["a", "b"]), (2, "cashier", ["b", "c", "c", None]), (3, "kitchen", ["d"]), (4, "trainee", None)], schemas.ROLES
+    )
+    applied = staff.apply_role_policy(roles, {"owner": None, "cashier": ["a", "b", "unknown"], "trainee": ["a"]})
+    got = {(r.role_id, r.permission): r.change for r in staff.grant_changes(applied).collect()}
+    assert got == {
+        (1, "a"): "kept", (1, "b"): "kept", (1, "c"): "added", (1, "d"): "added",
+        (2, "a"): "added", (2, "b"): "kept", (2, "c"): "removed", (3, "d"): "kept", (4, "a"): "added",
+    }
+
+
+def test_staff_lookups(spark):
+    created = dt.datetime(2024, 1, 1)
+    # Made-up staff for the test.
+    people = [(1, "lan", 1, True), (2, "minh", 2, True), (3, "hoa", 2, False), (4, "khoa", None, True)]
+    employees = spark.createDataFrame(
+        [(i, name, name, role, None, None, None, None, active, created + dt.timedelta(days=i)) for i, name, role, active in people], schemas.EMPLOYEES
+    )
+    roles = spark.createDataFrame([(1, "owner", ["bookings.edit"]), (2, "front desk", ["bookings.add", None])], schemas.ROLES)
+    listed = staff.employee_directory(employees, roles, active=True, page_size=2).orderBy("position").collect()
+    assert [(r.employee_id, r.page) for r in listed] == [(4, 1), (2, 1), (1, 2)]
     assert [r.employee_id for r in staff.employee_directory(employees, roles, search="m_nh").collect()] == [2]
     keys = spark.createDataFrame([("hoa", None), (None, 2), ("nobody", None)], "username string, employee_id bigint")
-    assert sorted(r.employee_id for r in staff.active_employees(employees, roles, keys).collect()) == [2]
-    heads = [(r.role_name, r.headcount) for r in staff.role_headcounts(roles, employees).collect()]
-    assert heads == [("admin", 1), ("chef", 0), ("staff", 1)]
-
-
-def test_grants_permissions_and_audit(spark, tables):
-    employees, roles, permissions, grants = tables
-    policy = spark.createDataFrame([(2, ["booking.read", "nope"], False), (3, None, True)],
-                                   "role_id bigint, permission_names array<string>, all_permissions boolean")
-    pairs = sorted(tuple(r) for r in staff.expand_grants(policy, permissions).collect())
-    assert pairs == [(2, 1), (3, 1), (3, 2), (3, 3)]
-    perms = {r.employee_id: list(r.permissions) for r in staff.employee_permissions(employees, roles, grants, permissions).collect()}
-    assert perms[1] == ["booking.read", "booking.write", "menu.write"] and perms[4] == []
-    requests = spark.createDataFrame([(1, 2, ["admin", "staff"], "booking.write"), (2, 1, ["admin"], None)],
-                                     "seq bigint, employee_id bigint, allowed_roles array<string>, permission_name string")
-    audit = {r.seq: (r.role_allowed, r.has_permission) for r in staff.access_audit(requests, employees, roles, grants, permissions).collect()}
-    assert audit == {1: (True, False), 2: (True, None)}
+    assert [r.employee_id for r in staff.active_employees(employees, roles, keys).collect()] == [2]
+    log = spark.createDataFrame(
+        [(1, 1, created, "cancelled", None, 1), (2, 1, created, "cancelled", None, 2), (3, 1, created, "created", None, 4), (4, 1, created, "created", None, 3)],
+        schemas.BOOKING_HISTORY,
+    )
+    audit = {r.history_id: (r.role_allowed, r.permission_held) for r in staff.access_audit(log, employees, roles).collect()}
+    assert audit == {1: (True, True), 2: (False, False), 3: (True, False), 4: (False, False)}

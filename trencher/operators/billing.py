@@ -149,36 +149,6 @@ def promotion_discounts(pairs: DataFrame, promotions: DataFrame) -> DataFrame:
     return rows.select("invoice_id", F.col("promotion_id").cast("int"), discount.cast("decimal(38,6)").alias("discount"))
 
 
-def active_promotions(promotions: DataFrame, as_of) -> DataFrame:
-    """Active promotions valid on ``as_of`` (both dates inclusive; a NULL date is open-ended).
-
-    Sorted by end date ascending with open ends last, then id.
-    """
-    today = X.day(X.as_date(as_of))
-    valid = (
-        F.coalesce(F.col("is_active"), F.lit(False))
-        & (F.col("starts_on").isNull() | (F.col("starts_on") <= today))
-        & (F.col("ends_on").isNull() | (F.col("ends_on") >= today))
-    )
-    return promotions.filter(valid).orderBy(F.col("ends_on").asc_nulls_last(), F.col("promotion_id"))
-
-
-def promotions_with_scopes(promotions: DataFrame, scopes: DataFrame, active_only: bool = False) -> DataFrame:
-    """Each promotion with its scopes as a list of (type, id); id 0 ("everything") shows as NULL.
-
-    Scopes are grouped per promotion before the join; a promotion without
-    scopes gets an empty list.  End date descending with open ends first.
-    """
-    item = F.struct(F.col("object_type"), F.nullif(F.col("object_id"), F.lit(0)).alias("object_id"))
-    lists = scopes.groupBy("promotion_id").agg(
-        X.ordered_collect([F.col("object_type"), F.col("object_id")], item).alias("scopes")
-    )
-    rows = promotions.filter(F.coalesce(F.col("is_active"), F.lit(False))) if active_only else promotions
-    out = rows.join(lists, "promotion_id", "left")
-    out = out.withColumn("scopes", F.coalesce("scopes", F.array().cast(lists.schema["scopes"].dataType)))
-    return out.orderBy(F.col("ends_on").desc_nulls_first(), F.col("promotion_id"))
-
-
 def invoice_change_checks(changes: DataFrame) -> DataFrame:
     """Broken entry rules of invoice edits: negative discount or surcharge, unknown method or status."""
     rules = X.broken_rules(

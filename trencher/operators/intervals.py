@@ -102,6 +102,18 @@ def active(bookings: DataFrame, statuses=X.ACTIVE_BOOKING) -> DataFrame:
     return bookings.filter(F.col("status").isin(*statuses))
 
 
+def active_near(probes: DataFrame, bookings: DataFrame, before: dt.timedelta, after: dt.timedelta) -> DataFrame:
+    """Active bookings that start from ``before`` the first probe to ``after`` the last.
+
+    The two probe times are read first, so the range is a constant that the
+    scan uses to skip the rest of the bookings' history.
+    """
+    first, last = probes.agg(F.min("probe_at"), F.max("probe_at")).first()
+    if first is None:
+        return bookings.limit(0)
+    return active(X.filter_range(bookings, "starts_at", first - before, last + after, True))
+
+
 def booking_overlaps(bookings: DataFrame, slot: dt.timedelta = X.SLOT) -> DataFrame:
     """Every unordered pair of active bookings on one table whose slots overlap.
 
@@ -121,7 +133,7 @@ def booking_overlaps(bookings: DataFrame, slot: dt.timedelta = X.SLOT) -> DataFr
 def slot_is_free(probes: DataFrame, bookings: DataFrame, slot: dt.timedelta = X.SLOT) -> DataFrame:
     """Per (table_id, probe_at): no active booking within one slot either side, bounds closed."""
     keys = probes.select("table_id", "probe_at").distinct()
-    act = active(bookings).select("table_id", F.col("starts_at").alias("_s"))
+    act = active_near(probes, bookings, slot, slot).select("table_id", F.col("starts_at").alias("_s"))
     taken = range_join(keys, act, "probe_at", "_s", -slot, slot, True, True, how="left_semi")
     flagged = taken.withColumn("_taken", F.lit(True))
     return keys.join(flagged, ["table_id", "probe_at"], "left").select(
@@ -151,7 +163,7 @@ def available_tables(
     cand = wanted.join(open_tables, F.col("_seats") == F.col("seats"), "inner").filter(
         F.col("p_area").isNull() | (F.col("p_area") == F.col("t_area"))
     )
-    act = active(bookings).select("table_id", F.col("starts_at").alias("_s"))
+    act = active_near(probes, bookings, slot, slot).select("table_id", F.col("starts_at").alias("_s"))
     free = range_join(cand, act, "probe_at", "_s", -slot, slot, how="left_anti")
     return free.join(areas.select(F.col("area_id").alias("t_area"), "area_name"), "t_area", "left").select(
         "probe_at", "table_id", "table_name", "seats", F.col("t_area").alias("area_id"), "area_name"
@@ -172,7 +184,7 @@ def table_status_at(
     block; else free.
     """
     keys = probes.select("table_id", "probe_at").distinct()
-    act = active(bookings).select("table_id", F.col("starts_at").alias("_s"), F.col("status").alias("_st"))
+    act = active_near(probes, bookings, slot, hold).select("table_id", F.col("starts_at").alias("_s"), F.col("status").alias("_st"))
     # t in [s - hold, s + slot)  <=>  s - t in (-slot, hold]
     pairs = range_join(keys, act, "probe_at", "_s", -slot, hold, False, True, how="inner")
     in_use = (F.col("_st") == "in_use") & (F.col("_s") <= F.col("probe_at"))
@@ -199,7 +211,7 @@ def booking_at(
 ) -> DataFrame:
     """Per probe: the earliest active booking with ``t - before < s <= t + after``, minutes until it."""
     keys = probes.select("table_id", "probe_at").distinct()
-    act = active(bookings).select("table_id", F.col("booking_id").alias("_b"), F.col("starts_at").alias("_s"))
+    act = active_near(probes, bookings, before, after).select("table_id", F.col("booking_id").alias("_b"), F.col("starts_at").alias("_s"))
     pairs = range_join(keys, act, "probe_at", "_s", -before, after, False, True, how="inner")
     first = pairs.groupBy("table_id", "probe_at").agg(F.min(F.struct("_s", "_b")).alias("_m"))
     rows = keys.join(first, ["table_id", "probe_at"], "left")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
-from trencher.operators.billing import active_promotions
 from trencher.operators.paging import number_rows, page_of
 
 
@@ -77,79 +76,8 @@ def flatten_menu(menu: DataFrame) -> DataFrame:
     )
 
 
-def sets_with_dishes(
-    buffet_sets: DataFrame,
-    set_items: DataFrame,
-    dishes: DataFrame,
-    set_categories: DataFrame,
-    status: str | None = None,
-    category_id: int | None = None,
-    search: str | None = None,
-    with_prices: bool = True,
-) -> DataFrame:
-    """Each set with its category name and its dishes (id, name, image, quantity, price), by dish name.
-
-    Optional filters: status, category and a pattern search over the set
-    name.  ``with_prices=False`` leaves dish prices out (the public menu).
-    Ordered by category name, then set price.
-    """
-    sets = buffet_sets
-    if status is not None:
-        sets = sets.filter(F.col("status") == status)
-    if category_id is not None:
-        sets = sets.filter(F.col("category_id") == F.lit(category_id))
-    if search:
-        sets = sets.filter(F.coalesce(F.col("set_name").ilike(f"%{search}%"), F.lit(False)))
-    fields = ["dish_id", "dish_name", "image", "quantity"] + (["unit_price"] if with_prices else [])
-    items = set_items.join(dishes.select("dish_id", "dish_name", "image", "unit_price"), "dish_id", "inner")
-    lists = items.groupBy("set_id").agg(
-        X.ordered_collect([F.col("dish_name"), F.col("dish_id")], F.struct(*fields)).alias("dishes")
-    )
-    empty = F.array().cast(lists.schema["dishes"].dataType)
-    out = (
-        sets.join(set_categories.select("category_id", "category_name"), "category_id", "left")
-        .join(lists, "set_id", "left")
-        .withColumn("dishes", F.coalesce("dishes", empty))
-    )
-    return out.orderBy(F.col("category_name").asc_nulls_last(), "unit_price", "set_id")
-
-
-def set_category_counts(set_categories: DataFrame, buffet_sets: DataFrame) -> DataFrame:
-    """Sets per set category, empty categories kept, by category name."""
-    counts = buffet_sets.filter(F.col("category_id").isNotNull()).groupBy("category_id").agg(
-        F.count(F.lit(1)).alias("set_count")
-    )
-    return (
-        set_categories.select("category_id", "category_name")
-        .join(counts, "category_id", "left")
-        .withColumn("set_count", F.coalesce("set_count", F.lit(0)).cast("bigint"))
-        .orderBy("category_name", "category_id")
-    )
-
-
-def public_menu(
-    dish_categories: DataFrame,
-    dishes: DataFrame,
-    buffet_sets: DataFrame,
-    set_items: DataFrame,
-    set_categories: DataFrame,
-    promotions: DataFrame,
-    as_of,
-) -> dict[str, DataFrame]:
-    """The four parts of the public menu: dishes by category, active sets with
-    their dishes (no dish prices) by price, set categories, and the
-    promotions running on ``as_of``."""
-    sets = sets_with_dishes(buffet_sets, set_items, dishes, set_categories, status="active", with_prices=False)
-    return {
-        "categories": menu_by_category(dish_categories, dishes),
-        "sets": sets.orderBy("unit_price", "set_id"),
-        "set_categories": set_categories.orderBy("category_name", "category_id"),
-        "promotions": active_promotions(promotions, as_of),
-    }
-
-
 def orderable_items(dishes: DataFrame, buffet_sets: DataFrame) -> DataFrame:
-    """Available dishes and active sets in one shape, by name within type."""
+    """Available dishes and active sets in one shape."""
     d = dishes.filter(F.col("status") == "available").select(
         F.col("dish_id").alias("item_id"), F.lit("dish").alias("item_type"), F.col("dish_name").alias("name"),
         F.col("unit_price").alias("price"), "image",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
@@ -148,6 +148,40 @@ def delete_unblocked(
     return report, remaining
 
 
+def peak_occupancy(bookings: DataFrame, dining_tables: DataFrame) -> DataFrame:
+    """Per area and day the most tables held by bookings at one moment, and when that first happened.
+
+    A booking holds its table for one slot, up to the start of the next
+    booking on that table, so a table counts once.  What enters and leaves is
+    summed per moment before the running count, which therefore handles one
+    row per moment of a day, however many bookings there are.
+    """
+    tables = dining_tables.select("table_id", "area_id")
+    held = bookings.filter(F.col("status") != "cancelled").select("table_id", "starts_at").distinct().join(tables, "table_id")
+    stops = F.col("starts_at") + F.expr(f"INTERVAL {int(X.SLOT.total_seconds())} SECONDS")
+    days = F.sequence(F.to_date("starts_at"), F.to_date(stops - F.expr("INTERVAL 1 MICROSECOND")))
+    midnight = F.col("day").cast("timestamp_ntz")
+    pieces = held.withColumn("stops_at", stops).withColumn("day", F.explode(days)).select(
+        "area_id",
+        "table_id",
+        "day",
+        F.greatest(F.col("starts_at"), midnight).alias("begin"),
+        F.least(F.col("stops_at"), midnight + F.expr("INTERVAL 1 DAY")).alias("end"),
+    )
+    next_begin = F.lead("begin").over(Window.partitionBy("table_id", "day").orderBy("begin", "end"))
+    single = pieces.withColumn("end", F.least("end", next_begin))
+    moves = F.explode(F.array(F.struct(F.col("begin").alias("at"), F.lit(1).alias("n")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("n"))))
+    moments = single.select("area_id", "day", moves.alias("move")).groupBy("area_id", "day", "move.at").agg(F.sum("move.n").alias("n"))
+    count = F.sum("n").over(Window.partitionBy("area_id", "day").orderBy("at"))
+    peaks = moments.select("area_id", "day", "at", count.alias("held")).groupBy("area_id", "day").agg(
+        F.min(F.struct((-F.col("held")).alias("n"), "at")).alias("peak")
+    )
+    sizes = dining_tables.groupBy("area_id").agg(F.count(F.lit(1)).alias("table_count"))
+    return peaks.join(sizes, "area_id").select(
+        "area_id", "day", (-F.col("peak.n")).alias("peak_tables"), F.col("peak.at").alias("peak_at"), "table_count"
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views) at 2026-07-01 19:00.
 _AT = "TIMESTAMP '2026-07-01 19:00:00'"
 
@@ -213,3 +247,21 @@ SELECT DISTINCT 'table', t.table_id, 'confirmed_from_today'
 FROM dining_tables t JOIN bookings b ON b.table_id = t.table_id
 WHERE b.status = 'confirmed' AND b.starts_at >= TIMESTAMP '2026-06-30 00:00:00'
 """
+
+PEAK_OCCUPANCY_SQL = """
+WITH held AS (
+  SELECT t.area_id, b.table_id, b.starts_at AS s, b.starts_at + INTERVAL 2 HOUR AS e
+  FROM bookings b JOIN dining_tables t ON t.table_id = b.table_id WHERE b.status <> 'cancelled'),
+moments AS (
+  SELECT DISTINCT area_id, s AS moment FROM held
+  UNION
+  SELECT area_id, date_trunc('day', e) FROM held WHERE date_trunc('day', e) > s AND date_trunc('day', e) < e),
+counted AS (
+  SELECT m.area_id, CAST(m.moment AS DATE) AS day, m.moment, count(DISTINCT h.table_id) AS n
+  FROM moments m JOIN held h ON h.area_id = m.area_id AND h.s <= m.moment AND m.moment < h.e
+  GROUP BY m.area_id, m.moment),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY area_id, day ORDER BY n DESC, moment) AS r FROM counted)
+SELECT area_id, day, n AS peak_tables, moment AS peak_at,
+       (SELECT count(*) FROM dining_tables t WHERE t.area_id = ranked.area_id) AS table_count
+FROM ranked WHERE r = 1
+"""

@@ -1,24 +1,38 @@
-"""Staff, roles and permissions: directory, lookups, head counts, grants and
-an access audit over a request log.
+"""Staff, roles and permissions: directory, lookups, head counts, role
+policies and an audit of logged actions.
 
-These take the staff tables as DataFrames (employees, roles, permissions,
-role_permissions).  Roles and permissions are small catalogues; employees
-grow with the business and are listed with the parallel numbering.
+A role carries its permissions as a list.  Roles are a small catalogue;
+employees grow with the business and are listed with the parallel numbering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trencher.functions import expressions as X
 from trencher.operators.paging import number_rows, page_of
 
+#: Roles that may take each logged action; None allows every active employee.
+ALLOWED_ROLES = {
+    "created": None,
+    "confirmed": ("owner", "branch lead", "shift lead", "front desk"),
+    "cancelled": ("owner", "branch lead"),
+}
+#: Permission that each logged action needs.
+NEEDED_PERMISSION = {"created": "bookings.add", "confirmed": "bookings.edit", "cancelled": "bookings.edit"}
+
 
 def _with_role(employees: DataFrame, roles: DataFrame) -> DataFrame:
     return employees.join(roles.select("role_id", "role_name"), "role_id", "left")
 
 
+def _granted(permissions: Column | str) -> Column:
+    """A role's permissions, each once and without nulls; empty if there are none."""
+    return F.coalesce(F.array_compact(F.array_distinct(permissions)), F.array().cast("array<string>"))
+
+
 def employee_directory(
     employees: DataFrame,
     roles: DataFrame,
@@ -44,9 +58,11 @@ def employee_directory(
             | F.coalesce(F.col("username").ilike(pattern), F.lit(False))
             | F.coalesce(F.col("phone").ilike(pattern), F.lit(False))
         )
-    named = _with_role(rows, roles)
-    numbered = number_rows(named, [F.col("created_at").desc(), F.col("employee_id").asc()])
-    return numbered.withColumn("page", page_of(F.col("position"), page_size))
+    numbered = number_rows(_with_role(rows, roles), [F.col("created_at").desc(), F.col("employee_id").asc()])
+    return numbered.select(
+        "employee_id", "full_name", "username", "phone", "email", "shift", "hired_on", "is_active", "created_at",
+        "role_name", "position", page_of(F.col("position"), page_size).alias("page"),
+    )
 
 
 def active_employees(employees: DataFrame, roles: DataFrame, keys: DataFrame) -> DataFrame:
@@ -58,84 +74,116 @@ def active_employees(employees: DataFrame, roles: DataFrame, keys: DataFrame) ->
 
 
 def role_headcounts(roles: DataFrame, employees: DataFrame) -> DataFrame:
-    """Active employees per role, empty roles kept, by role name."""
-    counts = (
-        employees.filter(F.coalesce(F.col("is_active"), F.lit(False)))
-        .groupBy("role_id")
-        .agg(F.count(F.lit(1)).alias("headcount"))
+    """Active employees per role, empty roles kept, numbered by role name."""
+    counts = employees.filter("is_active").groupBy("role_id").agg(F.count(F.lit(1)).alias("active_employees"))
+    return roles.join(counts, "role_id", "left").select(
+        "role_id",
+        "role_name",
+        F.coalesce("active_employees", F.lit(0)).cast("bigint").alias("active_employees"),
+        F.row_number().over(Window.orderBy("role_name", "role_id")).alias("position"),
     )
-    return (
-        roles.join(counts, "role_id", "left")
-        .select("role_id", "role_name", F.coalesce("headcount", F.lit(0)).cast("bigint").alias("headcount"))
-        .orderBy("role_name", "role_id")
+
+
+def employee_permissions(employees: DataFrame, roles: DataFrame) -> DataFrame:
+    """Each employee with role name and the role's permissions, sorted; an empty list if there are none."""
+    held = roles.select("role_id", "role_name", F.array_sort(_granted("permissions")).alias("permissions"))
+    return employees.join(held, "role_id", "left").select(
+        "employee_id", "full_name", "role_id", "role_name", _granted("permissions").alias("permissions")
     )
 
 
-def expand_grants(policy: DataFrame, permissions: DataFrame) -> DataFrame:
-    """Turn a grant policy into (role_id, permission_id) pairs.
+def apply_role_policy(roles: DataFrame, policy: Mapping[str, Sequence[str] | None]) -> DataFrame:
+    """``roles`` with the permissions that ``policy`` gives the roles it names, and those held before.
 
-    ``policy`` has ``role_id`` and either ``permission_names`` (an array) or
-    ``all_permissions`` true.  Names are matched to the permission catalogue;
-    unknown names give no pair.
+    A role mapped to None gets every permission that any role held before.
+    Names that no role held before grant nothing.
     """
-    named = policy.filter(~F.coalesce(F.col("all_permissions"), F.lit(False))).select(
-        "role_id", F.explode("permission_names").alias("permission_name")
-    )
-    by_name = named.join(permissions.select("permission_id", "permission_name"), "permission_name", "inner").select(
-        "role_id", "permission_id"
-    )
-    # "All" joins the small permission catalogue on a shared marker: one row
-    # per role and permission, as the policy asks.
-    everyone = policy.filter(F.coalesce(F.col("all_permissions"), F.lit(False))).select(
-        "role_id", F.lit(True).alias("_all")
+    # All roles' permissions beside each role: the catalogue has a handful of rows.
+    everything = _granted(F.flatten(F.collect_list(_granted("permissions")).over(Window.partitionBy(F.lit(1)))))
+    after = F.col("permissions")
+    for name, wanted in policy.items():
+        named = F.col("everything") if wanted is None else F.array_intersect("everything", F.array(*map(F.lit, wanted)))
+        after = F.when(F.col("role_name") == name, named).otherwise(after)
+    return roles.withColumn("everything", everything).select(
+        "role_id", "role_name", after.alias("permissions"), F.col("permissions").alias("held_before")
     )
-    catalogue = permissions.select("permission_id", F.lit(True).alias("_all"))
-    to_all = everyone.join(catalogue, "_all", "inner").select("role_id", "permission_id")
-    return by_name.unionByName(to_all).distinct()
 
 
-def employee_permissions(
-    employees: DataFrame, roles: DataFrame, role_permissions: DataFrame, permissions: DataFrame
-) -> DataFrame:
-    """Each employee with role name and the role's permission names, sorted by name."""
-    per_role = (
-        role_permissions.join(permissions.select("permission_id", "permission_name"), "permission_id", "inner")
-        .groupBy("role_id")
-        .agg(X.ordered_collect([F.col("permission_name")], F.col("permission_name")).alias("permissions"))
+def grant_changes(applied: DataFrame) -> DataFrame:
+    """Each grant of an applied policy as kept, added or removed."""
+    before, after = _granted("held_before"), _granted("permissions")
+    grants = applied.select(
+        "role_id", F.explode(F.array_union(before, after)).alias("permission"), "role_name", before.alias("b"), after.alias("a")
     )
-    empty = F.array().cast("array<string>")
-    return (
-        _with_role(employees.select("employee_id", "full_name", "username", "role_id"), roles)
-        .join(per_role, "role_id", "left")
-        .withColumn("permissions", F.coalesce("permissions", empty))
+    change = (
+        F.when(~F.array_contains("b", F.col("permission")), "added")
+        .when(~F.array_contains("a", F.col("permission")), "removed")
+        .otherwise("kept")
     )
+    return grants.select("role_id", "permission", "role_name", change.alias("change"))
 
 
-def access_audit(
-    requests: DataFrame,
-    employees: DataFrame,
-    roles: DataFrame,
-    role_permissions: DataFrame,
-    permissions: DataFrame,
-) -> DataFrame:
-    """For each logged request: is the employee active, is the role in the allowed list,
-    and does the role hold the named permission.
+def access_audit(booking_history: DataFrame, employees: DataFrame, roles: DataFrame) -> DataFrame:
+    """For each logged staff action: may the role take it, and does the role hold the permission today.
 
-    ``requests`` has ``seq``, ``employee_id``, ``allowed_roles`` (role names)
-    and ``permission_name`` (may be NULL when only roles are checked).
+    Unknown and inactive employees may do nothing.  Repeated log rows count once.
     """
-    people = _with_role(employees.select("employee_id", "role_id", "is_active"), roles)
-    grants = role_permissions.join(permissions.select("permission_id", "permission_name"), "permission_id").select(
-        "role_id", "permission_name", F.lit(True).alias("_held")
+    actions = (
+        booking_history.filter(F.col("employee_id").isNotNull() & F.col("action").isin(*ALLOWED_ROLES))
+        .select("history_id", "booking_id", "employee_id", "action")
+        .dropDuplicates(["history_id"])
     )
-    rows = requests.join(people, "employee_id", "left").join(grants, ["role_id", "permission_name"], "left")
-    return rows.select(
-        "seq",
-        "employee_id",
-        "role_name",
-        F.coalesce(F.col("is_active"), F.lit(False)).alias("active"),
-        F.coalesce(F.array_contains("allowed_roles", F.col("role_name")), F.lit(False)).alias("role_allowed"),
-        F.when(F.col("permission_name").isNull(), F.lit(None).cast("boolean"))
-        .otherwise(F.coalesce(F.col("_held"), F.lit(False)))
-        .alias("has_permission"),
+    people = (
+        employees.filter("is_active")
+        .select("employee_id", "role_id", F.lit(True).alias("known"))
+        .join(roles.select("role_id", "role_name", "permissions"), "role_id", "left")
+    )
+    allowed, held = F.lit(False), F.lit(False)
+    for action, names in ALLOWED_ROLES.items():
+        fits = F.col("known") if names is None else F.col("role_name").isin(*names)
+        allowed = F.when(F.col("action") == action, fits).otherwise(allowed)
+        needed = F.array_contains(_granted("permissions"), NEEDED_PERMISSION[action])
+        held = F.when(F.col("action") == action, needed).otherwise(held)
+    return actions.join(people, "employee_id", "left").select(
+        "history_id", "booking_id", "employee_id", "action", "role_name",
+        F.coalesce(allowed, F.lit(False)).alias("role_allowed"),
+        F.coalesce(held, F.lit(False)).alias("permission_held"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views).
+EMPLOYEE_DIRECTORY_SQL = """
+WITH rows AS (
+  SELECT e.*, r.role_name, row_number() OVER (ORDER BY e.created_at DESC, e.employee_id) AS position
+  FROM employees e LEFT JOIN roles r USING (role_id))
+SELECT employee_id, full_name, username, phone, email, shift, hired_on, is_active, created_at, role_name,
+       position, CAST(ceil(position / 20.0) AS BIGINT) AS page
+FROM rows
+"""
+
+ROLE_HEADCOUNTS_SQL = """
+SELECT r.role_id, r.role_name,
+       (SELECT count(*) FROM employees e WHERE e.role_id = r.role_id AND e.is_active) AS active_employees,
+       row_number() OVER (ORDER BY r.role_name, r.role_id) AS position
+FROM roles r
+"""
+
+EMPLOYEE_PERMISSIONS_SQL = """
+SELECT e.employee_id, e.full_name, e.role_id, r.role_name,
+       coalesce(list_sort(list_distinct(r.permissions)), []) AS permissions
+FROM employees e LEFT JOIN roles r USING (role_id)
+"""
+
+ACCESS_AUDIT_SQL = """
+SELECT DISTINCT h.history_id, h.booking_id, h.employee_id, h.action, r.role_name,
+       e.employee_id IS NOT NULL AND (
+         h.action = 'created'
+         OR coalesce(r.role_name IN ('owner', 'branch lead'), false)
+         OR h.action = 'confirmed' AND coalesce(r.role_name IN ('shift lead', 'front desk'), false)) AS role_allowed,
+       coalesce(list_contains(r.permissions, CASE h.action WHEN 'created' THEN 'bookings.add' ELSE 'bookings.edit' END),
+                false) AS permission_held
+FROM booking_history h
+LEFT JOIN employees e ON e.employee_id = h.employee_id AND e.is_active
+LEFT JOIN roles r ON r.role_id = e.role_id
+WHERE h.employee_id IS NOT NULL AND h.action IN ('created', 'confirmed', 'cancelled')
+"""

@@ -19,9 +19,13 @@ from trencher.operators import (
     menu,
     occupancy,
     orders,
+    promotions,
     quality,
+    reconciliation,
     revenue,
     sales,
+    set_menus,
+    staff,
     venues,
 )
 from trencher.plans import periods as P
@@ -391,3 +395,74 @@ def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def set_record_checks(spark: SparkSession, root: str) -> DataFrame:
     return quality.record_checks(load_table(spark, root, "buffet_sets"), "buffet_sets")
+
+
+# Set menus and promotions -----------------------------------------------------
+
+
+def sets_with_dishes(spark: SparkSession, root: str) -> DataFrame:
+    """Every set with its category and dishes, for staff."""
+    return set_menus.sets_with_dishes(*load_tables(spark, root, "set_menu", "dishes"))
+
+
+def set_category_counts(spark: SparkSession, root: str) -> DataFrame:
+    return set_menus.set_category_counts(load_table(spark, root, "set_menu"))
+
+
+def public_menu(spark: SparkSession, root: str, today=P.MENU_DAY) -> DataFrame:
+    """The guest-facing menu: dishes, sets, set categories and running promotions."""
+    return set_menus.public_menu(*load_tables(spark, root, "dish_categories", "dishes", "set_menu", "promotions"), today)
+
+
+def search_menu(spark: SparkSession, root: str, terms=("NƯỚNG", "vip", "tiệc", "%")) -> DataFrame:
+    return set_menus.search_menu(*load_tables(spark, root, "dishes", "set_menu"), terms)
+
+
+def dish_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly portions per dish, for the kitchen."""
+    return set_menus.dish_demand(*load_tables(spark, root, "sales_orders", "order_lines", "set_menu", "dishes"))
+
+
+def promotions_with_scopes(spark: SparkSession, root: str) -> DataFrame:
+    return promotions.promotions_with_scopes(load_table(spark, root, "promotions"))
+
+
+def promotion_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each promotion would have cost on the paid invoices it covers."""
+    return promotions.promotion_impact(*load_tables(spark, root, "promotions", "invoices", "order_lines"))
+
+
+# Staff --------------------------------------------------------------------------
+
+
+def employee_directory(spark: SparkSession, root: str, page_size: int = 20) -> DataFrame:
+    return staff.employee_directory(*load_tables(spark, root, "employees", "roles"), page_size=page_size)
+
+
+def employee_permissions(spark: SparkSession, root: str) -> DataFrame:
+    return staff.employee_permissions(*load_tables(spark, root, "employees", "roles"))
+
+
+def role_headcounts(spark: SparkSession, root: str) -> DataFrame:
+    return staff.role_headcounts(*load_tables(spark, root, "roles", "employees"))
+
+
+def access_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged staff action on bookings against the employee's present role and permissions."""
+    return staff.access_audit(*load_tables(spark, root, "booking_history", "employees", "roles"))
+
+
+# Occupancy and reconciliation ----------------------------------------------------
+
+
+def peak_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.peak_occupancy(*load_tables(spark, root, "bookings", "dining_tables"))
+
+
+def reconcile_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored total, invoiced gross or recorded payment disagrees."""
+    return reconciliation.reconcile_sales(*load_tables(spark, root, "sales_orders", "order_lines", "invoices"))
+
+
+def link_guest_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliation.link_guest_bookings(*load_tables(spark, root, "bookings", "customers"))

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
-from trencher.operators import billing, changes, lifecycle, revenue
+from trencher.operators import billing, changes, lifecycle, revenue, staff
+from trencher.operators.generic import backfill_column
 from trencher.plans import periods as P
 from trencher.plans import printed
 from trencher.sources import schemas
@@ -44,6 +45,48 @@ def expire_no_shows(spark: SparkSession, root: str, as_of=P.EXTRACT_AT, out: str
     return swept.select("booking_id", "status", "note", "cancelled_at", "updated_at", "expired")
 
 
+def expire_on_read(spark: SparkSession, root: str, as_of=P.EXTRACT_AT, out: str | None = None) -> DataFrame:
+    """Cancel pending bookings whose start has passed, as the booking list does when it is opened.
+
+    Guests' notes are kept.  Writes the new bookings snapshot and reports every booking.
+    """
+    out = _out(spark, out, "expire-on-read")
+    swept = lifecycle.expire_no_shows(load_table(spark, root, "bookings"), as_of, policy="on_read")
+    write_table(_conform(swept, "bookings"), out, "bookings")
+    return swept.select("booking_id", "status", "note", "cancelled_at", "purge_at", "updated_at", "expired")
+
+
+def backfill_payment_method(spark: SparkSession, root: str, method: str = "cash", out: str | None = None) -> DataFrame:
+    """Give invoices without a payment method one, and write the new invoices snapshot.
+
+    Invoices stored before the column existed may lack it altogether.
+    """
+    out = _out(spark, out, "payment-method")
+    invoices = load_table(spark, root, "invoices")
+    write_table(backfill_column(invoices, "payment_method", method, "string"), out, "invoices")
+    filled = F.col("payment_method").isNull().alias("filled")
+    return invoices.select("invoice_id", F.coalesce("payment_method", F.lit(method)).alias("payment_method"), filled)
+
+
+#: Permissions by role: None grants all that exist.  Roles not named keep theirs.
+ROLE_POLICY = {
+    "owner": None,
+    "branch lead": [f"{area}.{act}" for area in ("bookings", "menu", "guests") for act in ("view", "add", "edit", "remove")]
+    + ["tables.view", "tables.edit", "staff.view", "reports.view"],
+    "front desk": [f"{area}.{act}" for area in ("bookings", "guests") for act in ("view", "add", "edit")]
+    + ["tables.view", "tables.edit", "menu.view"],
+    "cashier": [f"{area}.view" for area in ("bookings", "tables", "menu", "guests")],
+}
+
+
+def expand_grants(spark: SparkSession, root: str, policy=ROLE_POLICY, out: str | None = None) -> DataFrame:
+    """Apply a role policy: write the new roles table and report each grant kept, added or removed."""
+    out = _out(spark, out, "grants")
+    applied = staff.apply_role_policy(load_table(spark, root, "roles"), policy)
+    write_table(_conform(applied, "roles"), out, "roles")
+    return staff.grant_changes(applied)
+
+
 def purge_cancelled_bookings(spark: SparkSession, root: str, as_of=P.EXTRACT_AT, out: str | None = None) -> DataFrame:
     """Drop cancelled bookings past their purge time and their history; report what went."""
     out = _out(spark, out, "purge-cancelled")
@@ -363,3 +406,17 @@ SELECT DATE '2026-06-30' AS day,
        (SELECT count(*) FROM invoices WHERE CAST(issued_at AS DATE) = DATE '2026-06-30'
           AND payment_status = 'unpaid') AS open_invoices
 """
+
+EXPIRE_ON_READ_SQL = """
+WITH due AS (SELECT *, status = 'pending' AND starts_at < TIMESTAMP '2026-07-01 00:00:00' AS expired FROM bookings)
+SELECT booking_id, CASE WHEN expired THEN 'cancelled' ELSE status END AS status,
+       CASE WHEN NOT expired THEN note
+            WHEN coalesce(note, '') = '' THEN 'Tự động hủy do quá hạn'
+            ELSE note || ' (Tự động hủy do quá hạn)' END AS note,
+       cancelled_at, purge_at, updated_at, expired
+FROM due
+"""
+
+BACKFILL_PAYMENT_METHOD_SQL = """
+SELECT invoice_id, coalesce(payment_method, 'cash') AS payment_method, payment_method IS NULL AS filled FROM invoices
+"""

@@ -27,6 +27,9 @@ REPORT_DAY = dt.date(2025, 12, 20)
 SPAN_START = dt.datetime(2025, 10, 1, 0, 0)
 SPAN_END = dt.datetime(2025, 12, 31, 0, 0)
 
+# The guest menu shows what is on offer on the first day after the extract.
+MENU_DAY = EXTRACT_AT.date()
+
 # Live floor views are evaluated at dinner time on the day after the extract.
 FLOOR_AT = dt.datetime(2026, 7, 1, 19, 0)
 PROBE_FIRST = dt.datetime(2026, 7, 1, 10, 0)

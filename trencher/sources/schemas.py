@@ -53,6 +53,48 @@ BUFFET_SETS = _schema(
     ("category_id", T.LongType()),
 )
 
+SET_MENU = _schema(
+    ("entry_id", T.LongType()),
+    ("entry_type", T.StringType()),
+    ("entry_name", T.StringType()),
+    ("category_id", T.LongType()),
+    ("unit_price", MONEY),
+    ("status", T.StringType()),
+    ("description", T.StringType()),
+    ("items", T.ArrayType(_schema(("dish_id", T.LongType()), ("quantity", T.IntegerType())))),
+)
+
+PROMOTIONS = _schema(
+    ("promotion_id", T.LongType()),
+    ("promotion_name", T.StringType()),
+    ("kind", T.StringType()),
+    ("value", MONEY),
+    ("starts_on", T.DateType()),
+    ("ends_on", T.DateType()),
+    ("conditions", T.StringType()),
+    ("is_active", T.BooleanType()),
+    ("scopes", T.ArrayType(_schema(("object_type", T.StringType()), ("object_id", T.LongType())))),
+)
+
+ROLES = _schema(
+    ("role_id", T.LongType()),
+    ("role_name", T.StringType()),
+    ("permissions", T.ArrayType(T.StringType())),
+)
+
+EMPLOYEES = _schema(
+    ("employee_id", T.LongType()),
+    ("full_name", T.StringType()),
+    ("username", T.StringType()),
+    ("role_id", T.LongType()),
+    ("phone", T.StringType()),
+    ("email", T.StringType()),
+    ("shift", T.StringType()),
+    ("hired_on", T.DateType()),
+    ("is_active", T.BooleanType()),
+    ("created_at", TS),
+)
+
 AREAS = _schema(
     ("area_id", T.LongType()),
     ("area_name", T.StringType()),
@@ -161,6 +203,10 @@ TABLES: dict[str, T.StructType] = {
     "dish_categories": DISH_CATEGORIES,
     "dishes": DISHES,
     "buffet_sets": BUFFET_SETS,
+    "set_menu": SET_MENU,
+    "promotions": PROMOTIONS,
+    "roles": ROLES,
+    "employees": EMPLOYEES,
     "areas": AREAS,
     "dining_tables": DINING_TABLES,
     "customers": CUSTOMERS,
