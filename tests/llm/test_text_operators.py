@@ -115,6 +115,17 @@ def test_pseudonyms_keep_format_and_links(documents, odd_documents):
     assert pseudonyms.pseudonymised(odd_documents, b"k").exceptAll(odd_documents.select("doc_id", "text", F.lit(0).cast("long"))).count() == 0
 
 
+def test_only_valid_numbers_get_pseudonyms():
+    change = pseudonyms.pseudonymiser(b"k")
+    # All numbers are made up for the test.
+    for plain in ("4111111111111112", "order 123456789 of 987654321012", "999.1.1.1", "2024-13-45", "000-12-3456", "+0 123 456 789"):
+        assert change(plain) == (plain, 0)
+    for valid in ("4111111111111111", "12 4111 1111 1111 1111 77", "3782 822463 10005", "123-45-6789", "0912 345 678", "+12025550123"):
+        text, n = change(valid)
+        assert n == 1 and text != valid and re.sub(r"\d", "9", text) == re.sub(r"\d", "9", valid) and change(text)[1] == 1
+    assert re.fullmatch(r"12 [\d ]{19} 77", change("12 4111 1111 1111 1111 77")[0])
+
+
 def test_pipeline_drops_copies_and_ends_in_tokens(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     left = corpus_pipeline.run(spark, sf01)

@@ -1,8 +1,9 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card and account numbers, phone numbers, network addresses, dates and the names
-in e-mail addresses are checked and then permuted under a key within their own
-format: a valid card number becomes another valid one, a date another date.
+Card, phone and social security numbers, network addresses, dates and the names
+in e-mail addresses are permuted under a key within their own format: a valid
+card number becomes another valid one, a date another date.  Numbers that fail
+the check of every kind, such as cards with a wrong check digit, stay as they are.
 A Feistel network permutes the numbers up to the next power of four; results
 beyond the format's range are permuted again until they fall inside.  Equal
 values get equal pseudonyms in all documents, so links between them stay.
@@ -27,13 +28,28 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])", re.A)
-NUMBERS = re.compile(
-    r"(?<![\w.@-])(?:(?P<day>\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})"
-    r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4})"
-    r"|(?P<number>\d(?:[ -]?\d){8,18}))(?![\w@]|[.-]\d)",
-    re.A,
-)
+#: What stands right before and after a number.
+BEFORE, AFTER = r"(?<![\w.@-])", r"(?![\w@]|[.-]\d)"
+#: Where a number of several digits begins.
+START = re.compile(BEFORE + r"[+(]?\d(?=(?:[ ./()-]{0,2}\d){3})", re.A)
+#: Kinds and their forms, in the order in which they are tried at each start.
+FORMS = [
+    (kind, re.compile(form + AFTER, re.A))
+    for kind, form in (
+        ("day", r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}"),
+        ("address", r"\d{1,3}(?:\.\d{1,3}){3}"),
+        ("phone", r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"),
+        ("phone", r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"),
+        ("phone", r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"),
+        ("phone", r"0[1-9](?:[ .-]?\d){8,9}(?![ .-]?\d)"),
+        ("social", r"\d{3}([ -])\d\d\1\d{4}"),
+        ("card", r"\d{13,19}"),
+        ("card", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}"),
+        ("card", r"\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}"),
+        ("card", r"\d{4}([ -])\d{6}\1\d{4,5}"),
+        ("card", r"(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"),
+    )
+]
 
 
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
@@ -62,13 +78,40 @@ def into(shape: str, digits: str) -> str:
     return "".join(next(rest) if char.isdigit() else char for char in shape)
 
 
-def other_number(found: str, key: bytes, kind: str, keep: int = 0) -> str:
-    """A number of the same shape; the first ``keep`` digits stay, a valid check digit stays valid."""
+def other_card(found: str, key: bytes) -> str | None:
+    """Another valid card number; None if the check digit of ``found`` is wrong."""
     digits = re.sub(r"\D", "", found)
-    valid = kind == "number" and len(digits) >= 13 and check_digit(digits[:-1]) == digits[-1]
-    body = digits[keep : -1 if valid else None]
-    changed = digits[:keep] + str(permute(int(body), 10 ** len(body), key, kind)).zfill(len(body))
-    return into(found, changed + check_digit(changed) if valid else changed)
+    body = digits[:-1]
+    if check_digit(body) != digits[-1]:
+        return None
+    changed = str(permute(int(body), 10 ** len(body), key, "card")).zfill(len(body))
+    return into(found, changed + check_digit(changed))
+
+
+def other_phone(found: str, key: bytes) -> str | None:
+    """Another phone number with the same country code or leading zero; None if the length or the code is impossible."""
+    digits = re.sub(r"\D", "", found)
+    if not 8 <= len(digits) <= 15 or found.startswith("+0"):
+        return None
+    code = re.match(r"\+(\d{1,3})(?=[ .(-])", found)
+    keep = len(code[1]) if code else 1 if found[0] == "+" else 2 if re.match("0[1-9]", found) else 0
+    body = digits[keep:]
+    return into(found, digits[:keep] + str(permute(int(body), 10 ** len(body), key, "phone")).zfill(len(body)))
+
+
+def is_social(digits: str) -> bool:
+    """Whether a social security number may read so: no part is all zeros, and some areas are never given out."""
+    return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+
+def other_social(found: str, key: bytes) -> str | None:
+    digits = re.sub(r"\D", "", found)
+    if not is_social(digits):
+        return None
+    while True:
+        digits = str(permute(int(digits), 10**9, key, "social")).zfill(9)
+        if is_social(digits):
+            return into(found, digits)
 
 
 def other_day(found: str, key: bytes) -> str | None:
@@ -113,22 +156,29 @@ def other_name(found: str, key: bytes) -> str:
     return "".join(reversed(out))
 
 
+CHANGES = {"day": other_day, "address": other_address, "phone": other_phone, "social": other_social, "card": other_card}
+
+
+def numbers_replaced(text: str, key: bytes) -> tuple[str, int]:
+    """``text`` with other numbers for those that pass the check of their kind, and how many did."""
+    parts, copied, at, n = [], 0, 0, 0
+    while start := START.search(text, at):
+        at = start.start() + 1
+        for kind, form in FORMS:
+            found = form.match(text, start.start())
+            if found and (other := CHANGES[kind](found[0], key)):
+                parts += text[copied : found.start()], other
+                copied = at = found.end()
+                n += 1
+                break
+    return "".join(parts) + text[copied:], n
+
+
 def pseudonymiser(key: bytes) -> Callable[[str], tuple[str, int]]:
     """A function from a text to the text with pseudonyms and their number."""
 
-    def number(m: re.Match) -> str:
-        kind, found = m.lastgroup, m[0]
-        if kind == "day":
-            return other_day(found, key) or found
-        if kind == "address":
-            return other_address(found, key) or found
-        if kind == "phone":
-            code = re.match(r"\+(\d{1,3})(?=[ .(-])", found)
-            return other_number(found, key, kind, len(code[1]) if code else 0)
-        return other_number(found, key, kind)
-
     def replaced(text: str) -> tuple[str, int]:
-        text, n = NUMBERS.subn(number, text)
+        text, n = numbers_replaced(text, key)
         if "@" in text:
             text, more = EMAIL.subn(lambda m: other_name(m[0], key), text)
             n += more
