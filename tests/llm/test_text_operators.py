@@ -126,6 +126,22 @@ def test_only_valid_numbers_get_pseudonyms():
     assert re.fullmatch(r"12 [\d ]{19} 77", change("12 4111 1111 1111 1111 77")[0])
 
 
+def test_numbers_may_touch_letters_and_marks():
+    change = pseudonyms.pseudonymiser(b"k")
+    # All numbers and addresses are made up for the test.
+    for text in ("No.4111111111111111", "card_4111111111111111x", "1990-05-01T00:00:00Z", "born_1990-05-01", "ip_10.0.0.1"):
+        new, n = change(text)
+        assert n == 1 and new != text and re.sub(r"[\d.]+", "9", new) == re.sub(r"[\d.]+", "9", text)
+    for text in ("DE89370400440532013000", "IBAN:GB82 WEST 1234 5698 7654 32 BIC ABC", "NO9386011117947"):
+        new, n = change(text)
+        assert n == 1 and new != text and re.sub("[A-Z]", "A", re.sub(r"\d", "9", new)) == re.sub("[A-Z]", "A", re.sub(r"\d", "9", text))
+        assert change(new)[1] == 1
+    for plain in ("DE88370400440532013000", "0.4111111111111111", "v1.2.3.4", "1.2.3.4.5"):
+        assert change(plain) == (plain, 0)
+    new, n = change("a.1990-05-01@m1.example.com 1990-05-01")
+    assert n == 2 and re.fullmatch(r"[a-z]\.\d{4}-\d\d-\d\d@m1\.example\.com \d{4}-\d\d-\d\d", new)
+
+
 def test_pipeline_drops_copies_and_ends_in_tokens(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     left = corpus_pipeline.run(spark, sf01)

@@ -1,7 +1,7 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card, phone and social security numbers, network addresses, dates and the names
-in e-mail addresses are permuted under a key within their own format: a valid
+Card numbers, international account numbers, phone and social security numbers,
+network addresses, dates and the names in e-mail addresses are permuted under a key within their own format: a valid
 card number becomes another valid one, a date another date.  Numbers that fail
 the check of every kind, such as cards with a wrong check digit, stay as they are.
 A Feistel network permutes the numbers up to the next power of four; results
@@ -27,27 +27,36 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
-EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z])", re.A)
-#: What stands right before and after a number.
-BEFORE, AFTER = r"(?<![\w.@-])", r"(?![\w@]|[.-]\d)"
-#: Where a number of several digits begins.
-START = re.compile(BEFORE + r"[+(]?\d(?=(?:[ ./()-]{0,2}\d){3})", re.A)
+EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@([A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]))", re.A)
+#: Where a number of several digits or an international account number begins.
+START = re.compile(r"(?<!\d)(?:[+(]?\d(?=(?:[ ./()-]{0,2}\d){3})|[A-Z]{2}\d\d(?= ?[A-Z\d]))", re.A)
+#: Countries by the length of their international account numbers.
+ACCOUNTS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = "|".join(rf"(?:{names.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}(?![A-Z])" for length, names in ACCOUNTS.items())
 #: Kinds and their forms, in the order in which they are tried at each start.
+#: Letters may touch a number; the fraction of a decimal number is none, nor is a
+#: version such as v1.2.3.4 an address.
 FORMS = [
-    (kind, re.compile(form + AFTER, re.A))
+    (kind, re.compile(rf"(?:{form})(?!\d)", re.A))
     for kind, form in (
-        ("day", r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}"),
-        ("address", r"\d{1,3}(?:\.\d{1,3}){3}"),
+        ("account", ACCOUNT),
+        ("day", r"\d{4}-\d\d-\d\d|(?<!\d[./])\d\d?[./]\d\d?[./]\d{4}(?![./]\d)"),
+        ("address", r"(?<!\d\.)(?<!\b[vV])\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)"),
         ("phone", r"\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}"),
         ("phone", r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"),
         ("phone", r"\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"),
-        ("phone", r"0[1-9](?:[ .-]?\d){8,9}(?![ .-]?\d)"),
-        ("social", r"\d{3}([ -])\d\d\1\d{4}"),
-        ("card", r"\d{13,19}"),
+        ("phone", r"(?<![a-fA-F])(?<!\d[ .-])0[1-9](?:[ .-]?\d){8,9}(?![ .-]?\d|[A-Za-z])"),
+        ("social", r"(?<!\d-)\d{3}([ -])\d\d\1\d{4}(?!-\d)"),
+        ("card", r"(?<!\d\.)\d{13,19}(?!\.\d)"),
         ("card", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}"),
         ("card", r"\d{4}([ -])\d{4}\1\d{4}\1\d{1,4}"),
         ("card", r"\d{4}([ -])\d{6}\1\d{4,5}"),
-        ("card", r"(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)"),
+        ("card", r"(?<!\d[ .-])\d(?:[ -]?\d){12,18}(?![ .-]?\d)"),
     )
 ]
 
@@ -99,6 +108,20 @@ def other_phone(found: str, key: bytes) -> str | None:
     return into(found, digits[:keep] + str(permute(int(body), 10 ** len(body), key, "phone")).zfill(len(body)))
 
 
+def remainder(country: str, check: str, rest: str) -> int:
+    """An account number modulo 97, with letters read as 10 to 35; 1 if it is valid."""
+    return int("".join(str(int(char, 36)) for char in rest.replace(" ", "") + country + check)) % 97
+
+
+def other_account(found: str, key: bytes) -> str | None:
+    """Another valid account number of the same country; None if the check digits of ``found`` are wrong."""
+    country, check, rest = found[:2], found[2:4], found[4:]
+    if remainder(country, check, rest) != 1:
+        return None
+    rest = other_name(rest, key, "account")
+    return f"{country}{98 - remainder(country, '00', rest):02}{rest}"
+
+
 def is_social(digits: str) -> bool:
     """Whether a social security number may read so: no part is all zeros, and some areas are never given out."""
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
@@ -140,7 +163,7 @@ def other_address(found: str, key: bytes) -> str | None:
     return ".".join(map(str, permute(int.from_bytes(bytes(parts), "big"), 1 << 32, key, "address").to_bytes(4, "big")))
 
 
-def other_name(found: str, key: bytes) -> str:
+def other_name(found: str, key: bytes, kind: str = "name") -> str:
     """Letters for letters and digits for digits; case and marks stay."""
     sizes = [26 if c.isalpha() else 10 if c.isdigit() else 1 for c in found]
     value, size = 0, 1
@@ -148,7 +171,7 @@ def other_name(found: str, key: bytes) -> str:
         value, size = value * n + ("abcdefghijklmnopqrstuvwxyz".find(char) if n == 26 else int(char) if n == 10 else 0), size * n
     if size == 1:
         return found
-    value, out = permute(value, size, key, "name"), []
+    value, out = permute(value, size, key, kind), []
     for char, n in zip(reversed(found), reversed(sizes)):
         value, at = divmod(value, n)
         new = chr(97 + at) if n == 26 else str(at) if n == 10 else char
@@ -156,7 +179,14 @@ def other_name(found: str, key: bytes) -> str:
     return "".join(reversed(out))
 
 
-CHANGES = {"day": other_day, "address": other_address, "phone": other_phone, "social": other_social, "card": other_card}
+CHANGES = {
+    "account": other_account,
+    "day": other_day,
+    "address": other_address,
+    "phone": other_phone,
+    "social": other_social,
+    "card": other_card,
+}
 
 
 def numbers_replaced(text: str, key: bytes) -> tuple[str, int]:
@@ -178,11 +208,19 @@ def pseudonymiser(key: bytes) -> Callable[[str], tuple[str, int]]:
     """A function from a text to the text with pseudonyms and their number."""
 
     def replaced(text: str) -> tuple[str, int]:
-        text, n = numbers_replaced(text, key)
-        if "@" in text:
-            text, more = EMAIL.subn(lambda m: other_name(m[0], key), text)
+        if "@" not in text:
+            return numbers_replaced(text, key)
+        parts, name_end, domain_end, n = [], 0, 0, 0
+        for name in [*EMAIL.finditer(text), None]:
+            stop = name.start() if name else len(text)
+            domain_end = min(domain_end, stop)
+            between, more = numbers_replaced(text[domain_end:stop], key)
+            parts += text[name_end:domain_end], between
             n += more
-        return text, n
+            if name:
+                parts.append(other_name(name[0], key))
+                name_end, domain_end, n = name.end(), name.end(2), n + 1
+        return "".join(parts), n
 
     return replaced
 
