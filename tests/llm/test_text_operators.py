@@ -104,6 +104,14 @@ def test_secret_spans(documents, odd_documents):
     assert {row.spans for row in secrets_scan.scan(odd_documents).collect()} == {""}
 
 
+def test_marks_beside_a_key_do_not_hide_it():
+    key = "3F9A07C2E5B81D64F0A92C7B5E38D146"  # made up for the test
+    for text in (key, f"sig={key}", f"/hook/{key}", f"{key}_"):
+        (start, _, end), = secrets_scan.random_spans(text, [])
+        assert start <= text.index(key) and end >= text.index(key) + len(key)
+    assert secrets_scan.random_spans("/a1/98079157627644901234", []) == []
+
+
 def test_pseudonyms_keep_format_and_links(documents, odd_documents):
     texts = ["pay 4111111111111111 on 2024-02-29 to ann.lee7@mail.example.com", "again 4111111111111111, 31.12.1999, 10.0.0.1 or +1 (202) 555-0123", "999.1.1.1 and 2024-13-45"]
     first, second, third = [row.text for row in pseudonyms.pseudonymised(documents(texts), b"k").orderBy("doc_id").collect()]

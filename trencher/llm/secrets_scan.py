@@ -3,7 +3,8 @@
 Three forms are matched as they are: assignments to a telling name, access keys
 and long hexadecimal strings.  Beside them, a window slides over every longer
 string without spaces that has letters and digits; where the Shannon entropy of
-its characters reaches the level of their class, the covered stretch is reported
+its characters reaches the level of their class, so that a mark beside a key does
+not hide it, the covered stretch is reported
 as ``entropy``.  Counts are updated by the one character that leaves and the one
 that enters.  Stretches inside a known form, identifiers in the usual grouped
 notation and placeholders are left out.
@@ -28,29 +29,43 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]+"), re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Entropy, in bits per character, from which a window of each class counts.
-LEVELS = ((re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Za-z0-9]+"), 3.7), (re.compile(r".+"), 3.9))
+#: Entropy, in bits per character, from which a window counts: of hexadecimal digits only, of letters and digits, of any characters.
+HEX_LEVEL, PLAIN_LEVEL, MIXED_LEVEL = 3.0, 3.7, 3.9
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(example|placeholder|xxxxx|00000).*", re.I)
 TERMS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 FIELDS = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
+def has_both(string: str) -> bool:
+    """Whether ``string`` has letters and digits."""
+    return bool(re.search(r"[0-9]", string) and re.search("[A-Za-z]", string))
+
+
 def random_stretches(string: str) -> list[tuple[int, int]]:
     """Stretches of ``string`` covered by windows that look random."""
-    level = next(level for form, level in LEVELS if form.fullmatch(string))
-    counts = Counter(string[:WINDOW])
-    total, found = sum(TERMS[n] for n in counts.values()), []
-    for start in range(len(string) - WINDOW + 1):
-        if start:
-            for char, step in ((string[start - 1], -1), (string[start + WINDOW - 1], 1)):
-                total += TERMS[counts[char] + step] - TERMS[counts[char]]
-                counts[char] += step
+    counts, total, found = Counter(), 0.0, []
+    last_letter = last_mark = -1  # where the last character beyond HEX_DIGITS, and beyond letters and digits, stands
+    for end, char in enumerate(string, 1):
+        total += TERMS[counts[char] + 1] - TERMS[counts[char]]
+        counts[char] += 1
+        if char not in HEX_DIGITS:
+            last_letter = end - 1
+            if not char.isalnum():
+                last_mark = end - 1
+        start = end - WINDOW
+        if start < 0:
+            continue
+        level = HEX_LEVEL if last_letter < start else PLAIN_LEVEL if last_mark < start else MIXED_LEVEL
         if log2(WINDOW) - total / WINDOW >= level:
             if found and start <= found[-1][1]:
-                found[-1] = found[-1][0], start + WINDOW
+                found[-1] = found[-1][0], end
             else:
-                found.append((start, start + WINDOW))
-    return found
+                found.append((start, end))
+        gone = string[start]
+        total += TERMS[counts[gone] - 1] - TERMS[counts[gone]]
+        counts[gone] -= 1
+    return [(start, end) for start, end in found if has_both(string[start:end])]
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
@@ -68,7 +83,7 @@ def random_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int
     found = []
     for m in CANDIDATE.finditer(text):
         string = m[0]
-        if string.isalpha() or string.isdigit() or not re.search(r"\d", string) or not re.search("[A-Za-z]", string) or ALLOWED.fullmatch(string):
+        if not has_both(string) or ALLOWED.fullmatch(string):
             continue
         for start, end in random_stretches(string):
             span = m.start() + start, m.start() + end
