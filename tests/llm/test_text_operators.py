@@ -112,6 +112,15 @@ def test_marks_beside_a_key_do_not_hide_it():
     assert secrets_scan.random_spans("/a1/98079157627644901234", []) == []
 
 
+def test_placeholders_hide_only_themselves():
+    key = "Zk3vQ9xR7tLm2WpB8nYc4Hs6"  # made up for the test, as are the other strings
+    for text in (f"https://git.host.io/team/examples/raw/{key}", f"{key}00000{key}", f"{key}/placeholder"):
+        spans = secrets_scan.random_spans(text, [])
+        assert any(start <= text.rindex(key) and end >= text.rindex(key) + len(key) for start, _, end in spans)
+    for text in ("wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "placeholder-1234567890abcdef", "id=123e4567-e89b-12d3-a456-426614174000"):
+        assert secrets_scan.random_spans(text, []) == []
+
+
 def test_pseudonyms_keep_format_and_links(documents, odd_documents):
     texts = ["pay 4111111111111111 on 2024-02-29 to ann.lee7@mail.example.com", "again 4111111111111111, 31.12.1999, 10.0.0.1 or +1 (202) 555-0123", "999.1.1.1 and 2024-13-45"]
     first, second, third = [row.text for row in pseudonyms.pseudonymised(documents(texts), b"k").orderBy("doc_id").collect()]

@@ -32,7 +32,11 @@ WINDOW = 20
 #: Entropy, in bits per character, from which a window counts: of hexadecimal digits only, of letters and digits, of any characters.
 HEX_LEVEL, PLAIN_LEVEL, MIXED_LEVEL = 3.0, 3.7, 3.9
 HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(example|placeholder|xxxxx|00000).*", re.I)
+#: Identifiers in grouped notation, the sample key of manuals, and placeholders.  Windows that overlap them do not count.
+ALLOWED = re.compile(
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+    r"|[A-Za-z0-9+/]{30}EXAMPLEKEY|(?i:examples?|placeholder|x{5,}|0{5,})"
+)
 TERMS = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 FIELDS = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -45,6 +49,8 @@ def has_both(string: str) -> bool:
 def random_stretches(string: str) -> list[tuple[int, int]]:
     """Stretches of ``string`` covered by windows that look random."""
     counts, total, found = Counter(), 0.0, []
+    allowed = {i for m in ALLOWED.finditer(string) for i in range(*m.span())}
+    last_allowed = -1
     last_letter = last_mark = -1  # where the last character beyond HEX_DIGITS, and beyond letters and digits, stands
     for end, char in enumerate(string, 1):
         total += TERMS[counts[char] + 1] - TERMS[counts[char]]
@@ -53,11 +59,13 @@ def random_stretches(string: str) -> list[tuple[int, int]]:
             last_letter = end - 1
             if not char.isalnum():
                 last_mark = end - 1
+        if end - 1 in allowed:
+            last_allowed = end - 1
         start = end - WINDOW
         if start < 0:
             continue
         level = HEX_LEVEL if last_letter < start else PLAIN_LEVEL if last_mark < start else MIXED_LEVEL
-        if log2(WINDOW) - total / WINDOW >= level:
+        if last_allowed < start and log2(WINDOW) - total / WINDOW >= level:
             if found and start <= found[-1][1]:
                 found[-1] = found[-1][0], end
             else:
@@ -83,7 +91,7 @@ def random_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int
     found = []
     for m in CANDIDATE.finditer(text):
         string = m[0]
-        if not has_both(string) or ALLOWED.fullmatch(string):
+        if not has_both(string):
             continue
         for start, end in random_stretches(string):
             span = m.start() + start, m.start() + end
