@@ -5,14 +5,16 @@ grouped by table; each table's state holds its open (pending or confirmed)
 bookings and the commands that have arrived but are not yet behind the
 watermark.  Once the watermark passes a command's time, the buffered
 commands up to it are applied in ``(at, seq)`` order, so arrival order
-inside a micro-batch never changes a decision.
+inside a micro-batch never changes a decision.  Clock ticks alone move event
+time; a command that arrives behind the watermark is applied at once, so every
+command gets its decision.
 
 Decisions follow the batch jobs: a create is refused as ``past``,
 ``unknown_table``, ``too_many_guests`` or ``conflict`` (an open booking less
 than one slot away); a confirm needs a pending booking; a cancel needs a
 pending or confirmed one; a free completes the earliest booking holding the
-table at that time (``s - hold <= at < s + slot``).  Open bookings that
-started more than ``retain`` before the watermark are dropped from state.
+table at that time (``s - hold <= at < s + slot``).  A booking stays in state
+until a command closes it.
 """
 
 from __future__ import annotations
@@ -47,6 +49,16 @@ def apply_commands(open_bookings: dict, commands: list[dict], slot_us: int, hold
     updated in place.  Times are microseconds of wall-clock time.
     """
     out = []
+    starts = sorted((o[0], b) for b, o in open_bookings.items())
+
+    def close(booking_id):
+        del starts[bisect.bisect_left(starts, (open_bookings.pop(booking_id)[0], booking_id))]
+
+    def first_after(at):
+        """The earliest open booking that starts after ``at``."""
+        i = bisect.bisect_right(starts, (at, float("inf")))
+        return starts[i] if i < len(starts) else (float("inf"), None)
+
     for c in commands:
         action, booking_id, at = c["action"], c["booking_id"], c["at_us"]
         decision = {"seq": c["seq"], "booking_id": booking_id, "accepted": False, "reason": None,
@@ -59,9 +71,12 @@ def apply_commands(open_bookings: dict, commands: list[dict], slot_us: int, hold
                 decision["reason"] = "unknown_table"
             elif c["party_size"] is not None and c["party_size"] > c["seats"]:
                 decision["reason"] = "too_many_guests"
-            elif any(abs(s - o[0]) < slot_us for o in open_bookings.values()):
+            elif first_after(s - slot_us)[0] < s + slot_us:
                 decision["reason"] = "conflict"
             else:
+                if booking_id in open_bookings:
+                    close(booking_id)
+                bisect.insort(starts, (s, booking_id))
                 open_bookings[booking_id] = [s, "pending"]
                 decision.update(accepted=True, history_action="created")
         elif action == "confirm":
@@ -72,18 +87,15 @@ def apply_commands(open_bookings: dict, commands: list[dict], slot_us: int, hold
                 decision["reason"] = "not_pending"
         elif action == "cancel":
             if booking_id in open_bookings:
-                del open_bookings[booking_id]
+                close(booking_id)
                 decision.update(accepted=True, history_action="cancelled")
             else:
                 decision["reason"] = "not_cancellable"
         elif action == "free":
-            holding = sorted(
-                (o[0], b) for b, o in open_bookings.items() if o[0] - hold_us <= at < o[0] + slot_us
-            )
+            start, done = first_after(at - slot_us)
             decision["accepted"] = True
-            if holding:
-                done = holding[0][1]
-                del open_bookings[done]
+            if start - hold_us <= at:
+                close(done)
                 decision["completed_booking_id"] = done
         else:
             decision["reason"] = "bad_action"
@@ -91,7 +103,7 @@ def apply_commands(open_bookings: dict, commands: list[dict], slot_us: int, hold
     return out
 
 
-def _state_fn(slot_us: int, hold_us: int, retain_us: int):
+def _state_fn(slot_us: int, hold_us: int):
     def fn(key, pdfs, state):
         table_id = key[0]
         if pd.isna(table_id):
@@ -119,9 +131,6 @@ def _state_fn(slot_us: int, hold_us: int, retain_us: int):
         cut = bisect.bisect_right([c["at_us"] for c in buffer], watermark_us)
         ready, buffer = buffer[:cut], buffer[cut:]
         decisions = apply_commands(open_bookings, ready, slot_us, hold_us)
-        if watermark_us > 0:
-            horizon = watermark_us - retain_us
-            open_bookings = {b: o for b, o in open_bookings.items() if o[0] >= horizon}
         state.update((json.dumps({str(k): v for k, v in open_bookings.items()}), json.dumps(buffer)))
         if buffer:
             state.setTimeoutTimestamp(max(buffer[0]["at_us"] // 1000, state.getCurrentWatermarkMs() + 1))
@@ -143,13 +152,13 @@ def lifecycle_stream(
     delay: dt.timedelta = dt.timedelta(days=1),
     slot: dt.timedelta = X.SLOT,
     hold: dt.timedelta = X.HOLD_BEFORE,
-    retain: dt.timedelta = dt.timedelta(days=30),
 ) -> DataFrame:
     """Decisions for a stream of booking commands, one row per command.
 
     ``commands`` has ``seq``, ``at``, ``action``, ``table_id``,
     ``booking_id``, ``starts_at`` and ``party_size``; a row with no table is
-    a clock tick that only moves event time.  Table seats come from a
+    a clock tick, and only ticks move event time: the watermark trails the
+    newest one by ``delay``.  Table seats come from a
     stream-static join with ``dining_tables``.
     """
     seats = dining_tables.select("table_id", "seats")
@@ -158,12 +167,12 @@ def lifecycle_stream(
         .select(
             "seq", "table_id", "action", "booking_id", "party_size", "seats",
             epoch_micros("at").alias("at_us"), epoch_micros("starts_at").alias("starts_us"),
-            F.timestamp_micros(epoch_micros("at")).alias("_et"),
+            F.when(F.col("table_id").isNull(), F.timestamp_micros(epoch_micros("at"))).alias("_et"),
         )
         .withWatermark("_et", f"{int(delay.total_seconds())} seconds")
     )
     return events.groupBy("table_id").applyInPandasWithState(
-        _state_fn(_us(slot), _us(hold), _us(retain)),
+        _state_fn(_us(slot), _us(hold)),
         LIFECYCLE_OUTPUT,
         LIFECYCLE_STATE,
         "append",
