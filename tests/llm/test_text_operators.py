@@ -9,7 +9,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 
-from trencher.llm import byte_bpe, decontamination, pseudonyms, quality, secrets_scan, toxicity, url_filter
+from trencher.llm import byte_bpe, decontamination, labelled, pseudonyms, quality, secrets_scan, toxicity, url_filter
 
 
 def test_decontamination_matches_shingle_sets(spark, documents, odd_documents):
@@ -59,6 +59,10 @@ def test_classifiers_tell_held_out_documents_apart(spark, sf01, job, label):
     assert right >= 0.9 * len(rows) and docs.count() == report(spark, sf01).count()
 
 
+def test_a_very_long_text_leaves_room_for_others():
+    assert labelled.within_budget([12_000_001, 10, 11_999_999, 20]) == [1, 3]
+
+
 def test_toxicity_tolerates_gaps_and_inserted_characters():
     rng = random.Random(7)
     word = lambda: "".join(rng.choice("abcdefghmnrtuw") for _ in range(rng.randint(2, 7)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trencher.llm.common import stored
+
 #: A fit uses at most this many documents,
 MAX_DOCUMENTS = 4_000
 #: and at most this many characters of text in all.
@@ -27,6 +29,20 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, keep: Column
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & keep).select("doc_id", F.col(label).alias("label"))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     drawn = known.orderBy(*order).limit(MAX_DOCUMENTS)
-    sample = docs.join(F.broadcast(drawn), "doc_id").withColumn("text", F.coalesce("text", F.lit("")))
-    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sample.withColumn("so_far", F.sum(F.length("text")).over(so_far)).where(F.col("so_far") <= MAX_CHARACTERS).drop("so_far")
+    sample = stored(docs.join(F.broadcast(drawn), "doc_id").withColumn("text", F.coalesce("text", F.lit(""))), "drawn")
+    lengths = sample.groupBy("doc_id").agg(F.sum(F.length("text"))).orderBy(*order).collect()
+    chosen = docs.sparkSession.createDataFrame([(lengths[i][0],) for i in within_budget([n for _, n in lengths])], sample.select("doc_id").schema)
+    return sample.join(F.broadcast(chosen), "doc_id").orderBy(*order)
+
+
+def within_budget(lengths: list[int], budget: int = MAX_CHARACTERS) -> list[int]:
+    """Positions of the texts to take, in order: each that needs no more than half of what is left of ``budget``.
+
+    So one very long text never takes the place of many others.
+    """
+    taken = []
+    for i, length in enumerate(lengths):
+        if 2 * length <= budget:
+            taken.append(i)
+            budget -= length
+    return taken
