@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from trencher.llm import exact_dedup, induced_sorting, simhash_dedup, suffix_dedup
 from trencher.llm.components import components
@@ -102,3 +103,11 @@ def test_repeated_passages_match_brute_force(documents, odd_documents):
         rows = docs.distinct().collect()
         found = {row.doc_id: (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) for row in suffix_dedup.without_repeats(docs).collect()}
         assert found == without_repeats({row.doc_id: row.text or "" for row in rows})
+
+
+@pytest.mark.parametrize("without", [exact_dedup.without_copies, simhash_dedup.without_near_duplicates])
+def test_filters_remove_only_copies_whatever_the_ids(spark, without):
+    texts = ["the first of three quite different texts", "another one about rivers and boats", "numbers such as seven and nine"]
+    rows = [(None, texts[0]), (5, texts[1]), (5, texts[2]), (5, texts[2]), (None, texts[1])]
+    left = without(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], rows[1], rows[2]], key=str)

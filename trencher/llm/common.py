@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 #: Rows up to which a table may be broadcast; larger ones are joined by shuffle.
 MOST_BROADCAST_ROWS = 500_000
+#: Name of the column that tells rows apart where ids may not.
+ROW_KEY = "_row_key"
 
 
 def one_row_per_id(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -25,6 +27,17 @@ def one_row_per_id(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return least.select(id_column, "row.*").select(*[f"`{name}`" for name in docs.columns])
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW_KEY``, unique for each row and in the order of doc_id, null last.
+
+    It is the doc_id itself unless one is null or repeats; only then are rows sorted and written.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn(ROW_KEY, F.col("doc_id"))
+    rows = docs.withColumn(ROW_KEY, F.monotonically_increasing_id()).orderBy(F.col("doc_id").asc_nulls_last(), ROW_KEY)
+    return stored(rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back, which cuts its lineage."""
     folder = df.sparkSession.conf.get("spark.checkpoint.dir").rstrip("/")

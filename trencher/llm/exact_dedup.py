@@ -8,7 +8,8 @@ groups of copies.  Bytes are compared as they are, so no digest decides.
 
 A digit is counted per group and task before the shuffle, so thousands of
 copies arrive as a few rows.  Null and empty texts are equal to each other.
-Rows that repeat a doc_id count once (see ``one_row_per_id``).
+In reports, rows that repeat a doc_id count once (see ``one_row_per_id``);
+``without_copies`` removes real copies only, whatever their ids.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trencher.llm.common import one_row_per_id, stored
+from trencher.llm.common import ROW_KEY, one_row_per_id, stored, with_row_keys
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Bytes of the digit that follows the length, and how much longer each later digit is.
@@ -69,9 +70,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest id of each group of equal texts."""
-    docs = one_row_per_id(docs)
-    extra = copies(docs).where("keep_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
+    rows = with_row_keys(docs)
+    extra = copies(rows.select(F.col(ROW_KEY).alias("doc_id"), "text")).where("keep_id <> doc_id").select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(extra, ROW_KEY, "left_anti").select(*[f"`{name}`" for name in docs.columns])
 
 
 def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

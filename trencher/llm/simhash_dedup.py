@@ -15,8 +15,9 @@ fingerprints differ in two bits at most.
   exactly if they share such a neighbour or are neighbours.
 
 Texts without words (null, empty, blank) have the fingerprint zero.  Texts with
-fewer words than a shingle are one shingle.  Rows that repeat a doc_id count
-once (see ``one_row_per_id``).
+fewer words than a shingle are one shingle.  In reports, rows that repeat a
+doc_id count once (see ``one_row_per_id``); ``without_near_duplicates`` removes
+real near copies only, whatever their ids.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from trencher.llm.common import one_row_per_id, stored
+from trencher.llm.common import ROW_KEY, one_row_per_id, stored, with_row_keys
 from trencher.llm.components import components
 
 SHINGLE_WORDS, SEED = 3, 42
@@ -102,9 +103,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest id of each group of near duplicates."""
-    docs = one_row_per_id(docs)
-    extra = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
+    rows = with_row_keys(docs)
+    extra = near_duplicates(rows.select(F.col(ROW_KEY).alias("doc_id"), "text")).where("component_id <> doc_id").select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(extra, ROW_KEY, "left_anti").select(*[f"`{name}`" for name in docs.columns])
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
