@@ -1,13 +1,14 @@
 """Clean a document collection and turn it into tokens.
 
 Toxic documents go first, then copies, near copies and documents that contain
-benchmark items; what is left is encoded.  Each stage is written before the next
+benchmark items; what is left is encoded and decoded.  Each stage is written before the next
 one reads it, so a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trencher.llm import byte_bpe, decontamination, exact_dedup, simhash_dedup, toxicity
 from trencher.llm.common import stored
@@ -36,8 +37,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document: doc_id, token_ids."""
-    return byte_bpe.encode_documents(docs)
+    """Each document encoded and decoded again: doc_id, token_ids, decoded_sha256 (digest of the decoded bytes)."""
+    decoded = byte_bpe.decode(spark, F.col("token_ids"), byte_bpe.read_ranks())
+    return byte_bpe.encode_documents(docs).withColumn("decoded", decoded).select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -166,4 +166,6 @@ def test_numbers_may_touch_letters_and_marks():
 def test_pipeline_drops_copies_and_ends_in_tokens(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     left = corpus_pipeline.run(spark, sf01)
-    assert left.columns == ["doc_id", "token_ids"] and 0 < left.count() < docs.count()
+    assert left.columns == ["doc_id", "token_ids", "decoded_sha256"] and 0 < left.count() < docs.count()
+    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("decoded_sha256"))
+    assert left.select("doc_id", "decoded_sha256").exceptAll(digests).isEmpty()
