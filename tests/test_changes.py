@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
-from trencher.operators import billing, changes, lifecycle
+from trencher.operators import billing, changes, lifecycle, table_commands
 from trencher.plans import maintenance, printed
 from trencher.operators import changes as change_ops
 from trencher.sources import schemas
@@ -119,7 +119,7 @@ def test_version_checks(spark):
                                   (3, at(19), 3, "free", None, None)], schemas.TABLE_COMMANDS)
     empty = spark.createDataFrame([], schemas.BOOKINGS)
     rep = {r.table_id: (r.accepted, r.reason, r.new_version)
-           for r in lifecycle.set_table_status(tables, empty, cmds).report.collect()}
+           for r in table_commands.set_table_status(tables, empty, cmds).report.collect()}
     assert rep == {1: (False, "stale_version", 3), 2: (True, None, 4), 3: (True, None, 4)}
 
 

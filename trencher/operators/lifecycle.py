@@ -2,25 +2,22 @@
 
 Every job reads one input snapshot and returns new snapshots plus a report
 and log rows, as DataFrames; nothing is updated in place.  Each command is
-checked against the input snapshot.  Admission is the one inherently
-sequential step and is handled by :func:`admit_bookings`.
+checked against the input snapshot.  Only admission depends on the decisions
+before it (:func:`admit_bookings`), as do table commands (``table_commands``).
 """
 
 from __future__ import annotations
 
-import bisect
 import datetime as dt
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from trencher.functions import expressions as X
-from trencher.operators.intervals import _micros, epoch_micros, micros_between, range_join
+from trencher.operators.intervals import _micros, epoch_micros, range_join
 from trencher.operators.paging import ids_above
 from trencher.sources import schemas
 
@@ -119,49 +116,30 @@ class AdmissionResult(NamedTuple):
     rejected: DataFrame
 
 
-def _admit_fold(slot_us: int):
-    """Sequential admission within each (table, cluster), rows in seq order.
+def _first_come(candidates: DataFrame, slot: dt.timedelta) -> DataFrame:
+    """``seq`` of the candidates (seq, table_id, starts_at) that get their slot, decided in ``seq`` order.
 
-    State is the sorted list of accepted starts of the current group; rows
-    stream through in Arrow batches, so memory is bounded by the accepted
-    starts of one group, not by the group's size.
+    Of requests for the same start only the earliest can win: if it is refused,
+    so are the others.  So candidates shrink to one per table and start time before
+    they are shuffled.  Starts less than a slot apart chain together; each chain
+    is folded on its own, and its length is bounded by the calendar.
     """
+    width = F.lit(_micros(slot))
+    first = candidates.groupBy("table_id", "starts_at").agg(F.min("seq").alias("seq")).withColumn("_start", epoch_micros("starts_at"))
+    in_time = Window.partitionBy("table_id").orderBy("_start")
+    apart = F.col("_start") - F.lag("_start").over(in_time) >= width
+    chains = (
+        first.withColumn("_chain", F.count_if(apart).over(in_time))
+        .groupBy("table_id", "_chain")
+        .agg(F.array_sort(F.collect_list(F.struct("seq", "_start"))).alias("_requests"))
+    )
 
-    def fold(batches):
-        key = None
-        accepted: list[int] = []
-        for pdf in batches:
-            keys = zip(pdf["table_id"].tolist(), pdf["_cluster"].tolist())
-            out = np.zeros(len(pdf), dtype=bool)
-            for i, (k, s) in enumerate(zip(keys, pdf["_s_us"].tolist())):
-                if k != key:
-                    key, accepted = k, []
-                j = bisect.bisect_right(accepted, s - slot_us)
-                if j < len(accepted) and accepted[j] < s + slot_us:
-                    continue
-                bisect.insort(accepted, s)
-                out[i] = True
-            yield pd.DataFrame({"seq": pdf["seq"].to_numpy(), "_ok": out})
-
-    return fold
-
-
-def _clusters(candidates: DataFrame, slot: dt.timedelta) -> DataFrame:
-    """Cluster id per (table_id, starts_at): starts less than a slot apart chain together.
-
-    Requests in different clusters can never conflict, so each cluster is
-    folded on its own.  The window runs over distinct start times per table,
-    which the calendar bounds however many requests arrive.
-    """
-    starts = candidates.select("table_id", "starts_at").distinct()
-    w = Window.partitionBy("table_id").orderBy("starts_at")
-    prev = F.lag("starts_at").over(w)
-    gap = micros_between(prev, F.col("starts_at"))
-    new = F.when(prev.isNull() | (gap >= F.lit(_micros(slot))), 1).otherwise(0)
-    marked = starts.withColumn("_new", new)
-    return marked.withColumn(
-        "_cluster", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).drop("_new")
+    def admit(accepted: Column, request: Column) -> Column:
+        taken = F.exists(accepted, lambda other: F.abs(other["_start"] - request["_start"]) < width)
+        return F.when(taken, accepted).otherwise(F.array_append(accepted, request))
+
+    nobody = F.array().cast(chains.schema["_requests"].dataType)
+    return chains.select(F.explode(F.aggregate("_requests", nobody, admit)).alias("_won")).select("_won.seq")
 
 
 def decide_admission(
@@ -170,7 +148,6 @@ def decide_admission(
     dining_tables: DataFrame,
     next_booking_id: int = 0,
     slot: dt.timedelta = X.SLOT,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Decide booking requests in ``seq`` order: every request with ``accepted`` and ``reason``.
 
@@ -180,10 +157,7 @@ def decide_admission(
     away on the same table).  A rejected request never blocks later ones, and
     a blocked table status does not reject.
 
-    Static checks and conflicts with stored bookings are joins.  The rest is
-    a fold per (table, cluster) in ``seq`` order: rows are hash-partitioned by
-    that pair, sorted within partitions, and streamed through a Python fold
-    over Arrow batches.
+    Static checks and conflicts with stored bookings are joins; what is left is decided by ``_first_come``.
 
     Every request also gets a random ``token``.  It is drawn when the result is
     computed, so write the decisions once and go on from what was written.
@@ -199,22 +173,10 @@ def decide_admission(
         "table_id", F.col("starts_at").alias("_stored_s")
     )
     passing = req.filter(F.col("_static").isNull()).select("seq", "table_id", "starts_at")
-    clash = range_join(passing, stored, "starts_at", "_stored_s", -slot, slot, how="left_semi").select(
-        "seq", F.lit(True).alias("_stored_clash")
-    )
-    candidates = passing.join(clash, "seq", "left_anti")
-    clustered = candidates.join(_clusters(candidates, slot), ["table_id", "starts_at"], "inner")
-    n = partitions or candidates.sparkSession.sparkContext.defaultParallelism
-    ordered = (
-        clustered.select("seq", "table_id", "_cluster", epoch_micros("starts_at").alias("_s_us"))
-        .repartition(n, "table_id", "_cluster")
-        .sortWithinPartitions("table_id", "_cluster", "seq")
-    )
-    folded = ordered.mapInPandas(_admit_fold(_micros(slot)), "seq long, _ok boolean")
-    decided = req.join(clash, "seq", "left").join(folded, "seq", "left")
-    reason = F.coalesce(
-        F.col("_static"), F.when(F.col("_stored_clash") | ~F.coalesce(F.col("_ok"), F.lit(False)), F.lit("conflict"))
-    )
+    candidates = range_join(passing, stored, "starts_at", "_stored_s", -slot, slot, how="left_anti")
+    won = _first_come(candidates, slot).withColumn("_ok", F.lit(True))
+    decided = req.join(won, "seq", "left")
+    reason = F.coalesce(F.col("_static"), F.when(F.col("_ok").isNull(), F.lit("conflict")))
     if "booking_id" not in decided.columns:
         decided = decided.withColumn("booking_id", F.lit(None).cast("bigint"))
     decided = decided.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
@@ -436,95 +398,6 @@ def cancel_bookings(
     return CommandResult(report, new_bookings, history, freed)
 
 
-class TableCommandResult(NamedTuple):
-    report: DataFrame
-    dining_tables: DataFrame
-    bookings: DataFrame
-    audit: DataFrame
-
-
-def set_table_status(
-    dining_tables: DataFrame,
-    bookings: DataFrame,
-    commands: DataFrame,
-    slot: dt.timedelta = X.SLOT,
-    hold: dt.timedelta = X.HOLD_BEFORE,
-) -> TableCommandResult:
-    """Apply table-status commands with optimistic version checks.
-
-    Refusals, first match wins: ``stale_version`` (a version is given and
-    differs from the stored one) and ``bad_status`` (target not free, locked
-    or maintenance).  Accepted commands set the status and raise the version.
-    Freeing a table completes the earliest pending or confirmed booking
-    holding it at that time and stamps its note.  One audit row per accepted
-    command.
-    """
-    cur = dining_tables.select("table_id", F.col("status").alias("_stored"), F.col("version").alias("_version"))
-    rows = commands.select(
-        "seq", "at", "table_id", F.col("status").alias("_target"), F.col("version").alias("_given"), "employee_id"
-    ).join(cur, "table_id", "left")
-    reason = (
-        F.when(F.col("_stored").isNull(), F.lit("unknown_table"))
-        .when(F.col("_given").isNotNull() & (F.col("_given") != F.col("_version")), F.lit("stale_version"))
-        .when(~F.coalesce(F.col("_target").isin(*X.SETTABLE_TABLE_STATUSES), F.lit(False)), F.lit("bad_status"))
-    )
-    rows = rows.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    frees = rows.filter(F.col("accepted") & (F.col("_target") == "free")).select("seq", "table_id", "at")
-    holders = bookings.filter(F.col("status").isin(*X.WAITING_BOOKING)).select(
-        "table_id", F.col("booking_id").alias("_b"), F.col("starts_at").alias("_s")
-    )
-    done = (
-        range_join(frees, holders, "at", "_s", -slot, hold, False, True, how="inner")
-        .groupBy("seq")
-        .agg(F.min(F.struct("_s", "_b")).alias("_m"))
-        .select("seq", F.col("_m._b").alias("completed_booking_id"))
-    )
-    rows = rows.join(done, "seq", "left")
-    report = rows.select(
-        "table_id",
-        "accepted",
-        "reason",
-        F.when(F.col("accepted"), F.col("_target")).otherwise(F.col("_stored")).alias("new_status"),
-        F.when(F.col("accepted"), F.col("_version") + 1).otherwise(F.col("_version")).cast("int").alias("new_version"),
-        "completed_booking_id",
-    )
-    accepted = rows.filter("accepted")
-    per_table = accepted.groupBy("table_id").agg(
-        F.max_by("_target", "seq").alias("_new_status"), F.count(F.lit(1)).alias("_n")
-    )
-    tables = dining_tables.join(per_table, "table_id", "left").withColumns(
-        {
-            "status": F.coalesce("_new_status", "status"),
-            "version": (F.col("version") + F.coalesce("_n", F.lit(0))).cast("int"),
-        }
-    )
-    completed = accepted.filter(F.col("completed_booking_id").isNotNull()).select(
-        F.col("completed_booking_id").alias("booking_id"), "seq", "at"
-    )
-    stamp = F.format_string(X.FREED_NOTE_SUFFIX, F.date_format("at", "dd/MM/yyyy HH:mm"))
-    new_bookings = _apply_to_bookings(
-        bookings,
-        _one_per_booking(completed).join(bookings.select("booking_id", F.col("note").alias("_old_note")), "booking_id"),
-        {
-            "status": F.lit("completed"),
-            "note": F.concat(F.coalesce(F.col("_old_note"), F.lit("")), stamp),
-            "updated_at": F.col("at"),
-        },
-    )
-    audit = _conform(
-        accepted.select(
-            "employee_id",
-            F.lit("table").alias("entity"),
-            F.col("table_id").alias("entity_id"),
-            F.lit("update_status").alias("action"),
-            F.format_string(X.AUDIT_STATUS_DETAIL, F.col("_stored"), F.col("_target")).alias("detail"),
-            "at",
-        ),
-        schemas.AUDIT_LOG,
-    )
-    return TableCommandResult(report, _conform(tables, dining_tables.schema), new_bookings, audit)
-
-
 def occupy_tables(dining_tables: DataFrame, table_ids: DataFrame) -> DataFrame:
     return _set_table_status(dining_tables, table_ids, "occupied")
 

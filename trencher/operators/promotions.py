@@ -78,6 +78,79 @@ def promotion_impact(promotions: DataFrame, invoices: DataFrame, order_lines: Da
     )
 
 
+#: The forms that stored conditions may take, as Spark names the type of a parsed JSON value.
+_MIN_TOTAL = r"min_total: (BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
+_WEEKDAYS = r"weekdays: ARRAY<(BIGINT|VOID)>"
+READABLE = rf"^OBJECT<({_MIN_TOTAL}|{_WEEKDAYS}|{_MIN_TOTAL}, {_WEEKDAYS})?>$"
+
+
+def with_conditions(promotions: DataFrame) -> DataFrame:
+    """``promotions`` with their stored conditions read: ``readable``, ``min_total`` and ``weekdays``.
+
+    Conditions are free text that mostly holds a JSON object: the least total of an
+    invoice, and the days of the week (1 Monday to 7 Sunday).  Blank ones set no
+    condition.  Text in any other form, or with further keys, is not readable.
+    """
+    text = F.trim(F.regexp_replace("conditions", r"\s+", " "))
+    parsed = F.when(text.endswith("}"), F.try_parse_json(text))
+    days = F.try_variant_get(parsed, "$.weekdays", "array<int>")
+    in_week = F.coalesce(F.forall(days, lambda day: day.isNotNull() & day.between(1, 7)), F.lit(True))
+    blank = F.coalesce(text == "", F.lit(True))
+    return promotions.withColumns({
+        "readable": blank | F.coalesce(F.schema_of_variant(parsed).rlike(READABLE) & in_week, F.lit(False)),
+        # A number too great for money is a condition that no invoice meets.
+        "min_total": F.when(
+            F.schema_of_variant(parsed).contains("min_total"),
+            F.coalesce(F.try_variant_get(parsed, "$.min_total", "decimal(38,6)"), F.lit("9" * 32).cast("decimal(38,6)")),
+        ),
+        "weekdays": days,
+    })
+
+
+def discount_on(gross: Column, kind: Column, value: Column) -> Column:
+    """What a promotion takes off ``gross``: a share of it or an amount, never more than all."""
+    share = F.least(gross * value * F.lit("0.01").cast("decimal(2,2)"), gross)
+    return F.when(kind == "percentage", share).when(kind == "fixed", F.least(value, gross)).otherwise(F.lit(0)).cast("decimal(38,6)")
+
+
+def best_promotions(promotions: DataFrame, invoices: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """For every invoice the promotion that saves the guest most, and its discount; ties go to the smallest id.
+
+    The promotions running on each day are listed first, a short list per calendar
+    day.  Every invoice takes the list of its day and the sets of its order and
+    picks the best in place, so invoices are never multiplied by promotions.
+    """
+    terms = with_conditions(promotions).filter(F.col("is_active") & F.col("readable") & F.col("kind").isin("percentage", "fixed"))
+    kept = F.filter(F.coalesce("scopes", F.array()), lambda s: F.coalesce(s["object_type"] == "set", F.lit(False)))
+    terms = terms.select(
+        "promotion_id", "kind", "value", "min_total", "weekdays", "starts_on", "ends_on", "is_active",
+        F.coalesce(F.exists("scopes", lambda s: F.coalesce(s["object_type"] == "all", F.lit(False))), F.lit(False)).alias("for_all"),
+        F.transform(kept, lambda s: s["object_id"]).alias("sets"),
+    )
+    billed = invoices.select("invoice_id", "order_id", "gross", F.to_date("issued_at").alias("day"))
+    due = runs_on(F.col("day")) & F.coalesce(F.array_contains("weekdays", F.weekday("day") + 1), F.col("weekdays").isNull())
+    offer = F.struct("promotion_id", "kind", "value", "min_total", "for_all", "sets")
+    offers = billed.select("day").distinct().join(F.broadcast(terms), due).groupBy("day").agg(F.collect_list(offer).alias("offers"))
+
+    scoped = terms.select(F.explode("sets").alias("set_id")).distinct()
+    sold = order_lines.select("order_id", "set_id").join(F.broadcast(scoped), "set_id", "left_semi")
+    sold = sold.groupBy("order_id").agg(F.collect_set("set_id").alias("sold"))
+    rows = billed.join(offers, "day", "left").join(sold, "order_id", "left")
+
+    def fits(o: Column) -> Column:
+        in_scope = o["for_all"] | F.coalesce(F.arrays_overlap(o["sets"], "sold"), F.lit(False))
+        return in_scope & (o["min_total"].isNull() | (F.col("gross") >= o["min_total"]))
+
+    saving = F.transform(
+        F.filter("offers", fits),
+        lambda o: F.struct((-discount_on(F.col("gross"), o["kind"], o["value"])).alias("less"), o["promotion_id"].alias("promotion_id")),
+    )
+    best = F.array_min(F.filter(saving, lambda s: s["less"] < 0))
+    return rows.select("invoice_id", best.alias("best")).select(
+        "invoice_id", "best.promotion_id", F.coalesce(-F.col("best.less"), F.lit(0)).cast("decimal(38,6)").alias("discount")
+    )
+
+
 # Reference SQL (DuckDB, tables registered as views).
 PROMOTIONS_WITH_SCOPES_SQL = """
 WITH scoped AS (
@@ -113,3 +186,32 @@ SELECT p.promotion_id, p.promotion_name, count(c.invoice_id) AS invoice_count,
 FROM promotions p LEFT JOIN covered c USING (promotion_id)
 GROUP BY p.promotion_id, p.promotion_name
 """
+
+BEST_PROMOTIONS_SQL = """
+WITH stored AS (
+  SELECT *, CASE WHEN trim(coalesce(conditions, '')) = '' THEN '{}' WHEN json_valid(conditions) THEN conditions END AS c
+  FROM promotions),
+readable AS (
+  SELECT *, CAST(c ->> '$.min_total' AS DECIMAL(18,2)) AS least_total,
+         CAST(c -> '$.weekdays' AS INTEGER[]) AS days
+  FROM stored
+  WHERE json_type(c) = 'OBJECT' AND len(list_filter(json_keys(c), lambda k: k NOT IN ('min_total', 'weekdays'))) = 0),
+scoped AS (SELECT *, unnest(scopes) AS s FROM readable WHERE is_active),
+sold AS (SELECT DISTINCT order_id, set_id FROM order_lines WHERE set_id IS NOT NULL),
+savings AS (
+  SELECT i.invoice_id, p.promotion_id,
+         CASE p.kind WHEN 'percentage' THEN least(CAST(i.gross * p.value AS DECIMAL(36,4)) * CAST(0.01 AS DECIMAL(2,2)), i.gross)
+                     WHEN 'fixed' THEN least(p.value, i.gross) ELSE 0 END AS discount
+  FROM invoices i JOIN scoped p
+    ON (p.starts_on IS NULL OR p.starts_on <= CAST(i.issued_at AS DATE))
+   AND (p.ends_on IS NULL OR p.ends_on >= CAST(i.issued_at AS DATE))
+   AND (p.least_total IS NULL OR i.gross >= p.least_total)
+   AND (p.days IS NULL OR list_contains(p.days, isodow(i.issued_at)))
+  LEFT JOIN sold ON sold.order_id = i.order_id AND sold.set_id = p.s.object_id
+  WHERE p.s.object_type = 'all' OR p.s.object_type = 'set' AND sold.set_id IS NOT NULL),
+best AS (
+  SELECT invoice_id, promotion_id, discount FROM savings WHERE discount > 0
+  QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY discount DESC, promotion_id) = 1)
+SELECT i.invoice_id, b.promotion_id, CAST(coalesce(b.discount, 0) AS DECIMAL(38,6)) AS discount
+FROM invoices i LEFT JOIN best b USING (invoice_id)
+"""

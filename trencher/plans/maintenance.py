@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
-from trencher.operators import billing, changes, lifecycle, revenue, staff
+from trencher.operators import billing, changes, lifecycle, list_edits, promotions, revenue, staff, table_commands
 from trencher.operators.generic import backfill_column
 from trencher.plans import periods as P
 from trencher.plans import printed
@@ -243,10 +243,10 @@ def apply_cancellations(spark: SparkSession, root: str, commands: DataFrame, out
 
 
 def apply_table_commands(spark: SparkSession, root: str, commands: DataFrame, out: str | None = None) -> DataFrame:
-    """Apply table-status commands; write tables, bookings and the audit rows."""
+    """Apply table-status commands in ``seq`` order; write the report, tables, bookings and audit rows."""
     out = _out(spark, out, "table-status")
     tables, bookings = load_tables(spark, root, "dining_tables", "bookings")
-    result = lifecycle.set_table_status(tables, bookings, commands)
+    result = table_commands.set_table_status(tables, bookings, commands)
     report = write_table(result.report, out, "table_commands")
     write_table(result.dining_tables, out, "dining_tables")
     write_table(result.bookings, out, "bookings")
@@ -254,6 +254,37 @@ def apply_table_commands(spark: SparkSession, root: str, commands: DataFrame, ou
     return report
 
 
+def best_promotions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The best promotion for every invoice; promotions whose stored conditions cannot be read are written as a report."""
+    out = _out(spark, out, "best-promotions")
+    stored, invoices, lines = load_tables(spark, root, "promotions", "invoices", "order_lines")
+    unreadable = promotions.with_conditions(stored).filter(~F.col("readable"))
+    write_table(unreadable.select("promotion_id", "promotion_name", "conditions"), out, "unreadable_conditions")
+    return promotions.best_promotions(stored, invoices, lines)
+
+
+def replace_menu_lists(spark: SparkSession, root: str, dish_edits: DataFrame, scope_edits: DataFrame, out: str | None = None) -> DataFrame:
+    """Replace the dishes of sets and the scopes of promotions; write both tables and report every set and promotion.
+
+    ``dish_edits`` has (entry_id, items) and ``scope_edits`` (promotion_id, scopes).
+    """
+    out = _out(spark, out, "menu-lists")
+    menu, stored, dishes = load_tables(spark, root, "set_menu", "promotions", "dishes")
+    sets = menu.filter(F.col("entry_type") == "set")
+    edited = list_edits.replace_lists(sets, dish_edits, "entry_id", "items", {"quantity": 1}, ("dish_id",), dishes.select("dish_id"))
+    scoped = list_edits.replace_lists(stored, scope_edits, "promotion_id", "scopes", {"object_id": 0}, ("object_type", "object_id"))
+    others = menu.filter(F.col("entry_type") != "set")
+    write_table(others.unionByName(edited.drop("result")), out, "set_menu")
+    write_table(scoped.drop("result"), out, "promotions")
+
+    def child(object_type, object_id, quantity):
+        return F.struct(object_type.alias("object_type"), object_id.alias("object_id"), quantity.cast("int").alias("quantity"))
+
+    return list_edits.list_report(edited, "entry_id", "items", "set", lambda c: child(F.lit("dish"), c["dish_id"], c["quantity"])).unionByName(
+        list_edits.list_report(scoped, "promotion_id", "scopes", "promotion", lambda c: child(c["object_type"], c["object_id"], F.lit(None)))
+    )
+
+
 def apply_invoice_changes(spark: SparkSession, root: str, changes_df: DataFrame, out: str | None = None) -> DataFrame:
     """Apply invoice edits, write the invoices snapshot, report the changed invoices."""
     out = _out(spark, out, "adjust-invoices")
