@@ -33,16 +33,16 @@ def test_decontamination_matches_shingle_sets(spark, documents, odd_documents):
 
 def test_tokens_equal_plain_encoding_and_decode_to_the_text(spark, odd_documents):
     ranks = byte_bpe.read_ranks()
-    encoding, _ = byte_bpe._vocabulary(ranks)
+    encoding = byte_bpe._vocabulary(ranks)
     encoded = odd_documents.select("text", byte_bpe.encode(spark, F.col("text"), ranks, 64, 16).alias("ids"))
-    for row in encoded.withColumn("bytes", byte_bpe.decode(spark, F.col("ids"), ranks)).collect():
+    for row in encoded.withColumn("bytes", byte_bpe.decode(F.col("ids"), ranks)).collect():
         assert row.ids == encoding.encode_ordinary(row.text or "") and bytes(row.bytes) == (row.text or "").encode()
     report = {row.doc_id: row for row in byte_bpe.token_report(odd_documents).collect()}
     assert report[0].ids_sha256 == report[0].decoded_sha256 == hashlib.sha256(b"").hexdigest()
 
 
 def test_stretches_meet_at_true_boundaries():
-    encoding, _ = byte_bpe._vocabulary(byte_bpe.read_ranks())
+    encoding = byte_bpe._vocabulary(byte_bpe.read_ranks())
     rng = random.Random(6)
     for _ in range(500):
         text = "".join(rng.choice("a1 '\n!sll") for _ in range(rng.randint(1, 80)))
@@ -169,3 +169,43 @@ def test_pipeline_drops_copies_and_ends_in_tokens(spark, sf01):
     assert left.columns == ["doc_id", "token_ids", "decoded_sha256"] and 0 < left.count() < docs.count()
     digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("decoded_sha256"))
     assert left.select("doc_id", "decoded_sha256").exceptAll(digests).isEmpty()
+
+
+def test_a_key_beside_a_known_form_is_found(documents):
+    hexadecimal, key = "3f9a07c2e5b81d64f0a92c7b", "Zk3vQ9xR7tLm2WpB8nYc4Hs6"  # made up for the test
+    row = secrets_scan.scan(documents([f"{hexadecimal}/{key}"])).first()
+    assert row.spans.split(",")[0] == "hex:0:24" and re.fullmatch(r"entropy:2[45]:49", row.spans.split(",")[1])
+
+
+def test_one_phone_number_has_one_pseudonym_however_it_is_written():
+    change = pseudonyms.pseudonymiser(b"k")
+    # All numbers are made up for the test.
+    for forms in (["+49 30 12345678", "+493012345678", "+49-30-1234-5678"], ["+84 912 345 678", "+84912345678"], ["+1 (202) 555-0123", "+12025550123"]):
+        new = {re.sub(r"\D", "", change(form)[0]) for form in forms}
+        assert len(new) == 1 and change(forms[0])[0] != forms[0]
+        code = re.match(r"\+\d+", forms[0])[0]
+        assert all(change(form)[0].startswith(code) for form in forms)
+
+
+def test_decontamination_judges_rows_without_or_with_shared_ids(spark):
+    item = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(None, f"see {item}"), (1, item), (1, "clean text"), (None, "clean too")], "doc_id long, text string")
+    left = decontamination.without_benchmark(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(row.text for row in left.collect()) == ["clean text", "clean too"]
+
+
+def test_quality_does_not_mind_a_column_named_label(spark, documents):
+    docs = documents(["good words here", "bad"] * 10).withColumn("label", F.lit("clash"))
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)], "doc_id long, quality int")
+    assert quality.quality_scores(docs, quality.fit_documents(docs, labels)).count() == 20
+
+
+@pytest.mark.parametrize("job", [
+    toxicity.document_toxicity, quality.document_quality, secrets_scan.document_secrets, pseudonyms.document_pseudonyms,
+    byte_bpe.document_tokens, decontamination.contaminated_documents,
+])
+def test_empty_tables(spark, documents, scratch_dir, job):
+    documents([]).drop("score").withColumn("n_chars", F.lit(None).cast("long")).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert job(spark, scratch_dir).collect() == []

@@ -14,6 +14,7 @@ Every row is encoded on its own: repeated rows and extra columns do no harm.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -40,13 +41,13 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(ranks_file: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-    by_id = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        by_id[rank] = token
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), by_id
+def _ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
+
+
+@lru_cache(maxsize=1)
+def _vocabulary(ranks_file: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(ranks_file), special_tokens={})
 
 
 # White space is named by its property: the usual class differs between libraries.
@@ -102,7 +103,7 @@ def encode(spark: SparkSession, text: Column, ranks_file: bytes, chunk_chars: in
 
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding, _ = _vocabulary(ranks.value)
+        encoding = _vocabulary(ranks.value)
         for batch in batches:
             rows = []
             for value in batch:
@@ -114,19 +115,11 @@ def encode(spark: SparkSession, text: Column, ranks_file: bytes, chunk_chars: in
     return ids(text)
 
 
-def decode(spark: SparkSession, ids: Column, ranks_file: bytes) -> Column:
-    """Bytes (``binary``) of a column of token ids: the tokens' bytes, joined."""
-    ranks = spark.sparkContext.broadcast(ranks_file)
-
-    @F.arrow_udf("binary")
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, by_id = _vocabulary(ranks.value)
-        for batch in batches:
-            tokens = batch.values.to_numpy()
-            spans = zip(batch.offsets.to_pylist(), batch.offsets.to_pylist()[1:])
-            yield pa.array([b"".join(map(by_id.__getitem__, tokens[a:b].tolist())) for a, b in spans], pa.binary())
-
-    return joined(ids)
+def decode(ids: Column, ranks_file: bytes) -> Column:
+    """Bytes (``binary``) of a column of token ids: the tokens' bytes, joined.  Unknown ids are skipped."""
+    names = {rank: token.hex() for token, rank in _ranks(ranks_file).items()}
+    tokens = F.from_json(F.lit(json.dumps([names.get(i) for i in range(max(names) + 1)])), "array<string>")
+    return F.unhex(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), ""))
 
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -137,7 +130,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
 def token_report(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the decoded bytes."""
     encoded = encode_documents(docs, ranks_path)
-    return encoded.withColumn("decoded", decode(docs.sparkSession, F.col("token_ids"), read_ranks(ranks_path))).select(
+    return encoded.withColumn("decoded", decode(F.col("token_ids"), read_ranks(ranks_path))).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

@@ -10,7 +10,8 @@ miss.  A document that contains the item therefore holds at least one of them.
 Documents found this way are compared with the item shingle by shingle.
 
 Items and documents with fewer than five words (null and empty ones too) have no
-shingle and match nothing.  Repeated rows and ids are reported once.
+shingle and match nothing.  In reports, repeated rows and ids are named once and
+documents without an id are left out; ``without_benchmark`` judges every row by itself.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trencher.llm.common import broadcast_if_small, stored
+from trencher.llm.common import ROW_KEY, broadcast_if_small, stored, with_row_keys
 
 SHINGLE_WORDS, LEAST_SHARE = 5, 0.8
 
@@ -80,9 +81,10 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain an item."""
-    found = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*[f"`{name}`" for name in docs.columns])
+    """``docs`` without the documents that contain an item, whatever their ids."""
+    rows = with_row_keys(docs)
+    found = contained_items(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return rows.join(found, ROW_KEY, "left_anti").select(*[f"`{name}`" for name in docs.columns])
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Country calling codes of one and two digits; all others have three.
+CALLING_CODES = "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 EMAIL = re.compile(r"(?<![\w.+-])([\w.+-]+)(?=@([A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z]))", re.A)
@@ -102,8 +104,10 @@ def other_phone(found: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", found)
     if not 8 <= len(digits) <= 15 or found.startswith("+0"):
         return None
-    code = re.match(r"\+(\d{1,3})(?=[ .(-])", found)
-    keep = len(code[1]) if code else 1 if found[0] == "+" else 2 if re.match("0[1-9]", found) else 0
+    if found[0] == "+":
+        keep = next((n for n in (1, 2) if digits[:n] in CALLING_CODES), 3)
+    else:
+        keep = 2 if re.match("0[1-9]", found) else 0
     body = digits[keep:]
     return into(found, digits[:keep] + str(permute(int(body), 10 ** len(body), key, "phone")).zfill(len(body)))
 
@@ -238,6 +242,9 @@ def pseudonymised(docs: DataFrame, key: bytes) -> DataFrame:
     return docs.select("doc_id", replaced("text").alias("new")).select("doc_id", "new.*")
 
 
-def document_pseudonyms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every text of ``documents`` with pseudonyms, under a key drawn for this run."""
-    return pseudonymised(spark.read.parquet(f"{sf_dir}/documents.parquet"), secrets.token_bytes(32))
+def document_pseudonyms(spark: SparkSession, sf_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every text of ``documents`` with pseudonyms, linked with those of other runs under the same ``key``.
+
+    Without a key one is drawn for this run alone.
+    """
+    return pseudonymised(spark.read.parquet(f"{sf_dir}/documents.parquet"), key or secrets.token_bytes(32))

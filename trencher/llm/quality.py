@@ -53,7 +53,7 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 def fit_documents(docs: DataFrame, labels: DataFrame) -> PipelineModel | float:
     """Learn from a bounded sample of the labelled documents that are not held out."""
-    sample = training_sample(docs, labels, "quality", ~held_out(F.col("doc_id"), 4, 2))
+    sample = training_sample(docs.select(*[name for name in ("doc_id", "text", "n_chars") if name in docs.columns]), labels, "quality", ~held_out(F.col("doc_id"), 4, 2))
     vectors = PipelineModel(
         [
             HashingTF(inputCol="words", outputCol="hashed", numFeatures=HASHED_WORDS),

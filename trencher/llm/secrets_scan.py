@@ -86,17 +86,25 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)])
 
 
+def outside(start: int, end: int, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of the stretch from ``start`` to ``end`` between the known forms."""
+    for a, _, b in known:
+        if a < end and start < b:
+            if start < a:
+                yield start, a
+            start = b
+    if start < end:
+        yield start, end
+
+
 def random_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The same for random-looking stretches outside the known forms."""
     found = []
     for m in CANDIDATE.finditer(text):
-        string = m[0]
-        if not has_both(string):
-            continue
-        for start, end in random_stretches(string):
-            span = m.start() + start, m.start() + end
-            if not any(a < span[1] and span[0] < b for a, _, b in known):
-                found.append((span[0], 3, span[1]))
+        for at, end in outside(m.start(), m.end(), known):
+            string = text[at:end]
+            if len(string) >= WINDOW and has_both(string):
+                found += [(at + a, 3, at + b) for a, b in random_stretches(string)]
     return found
 
 
