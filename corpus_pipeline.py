@@ -3,6 +3,10 @@
 Toxic documents go first, then copies, near copies and documents that contain
 benchmark items; what is left is encoded and decoded.  Each stage is written before the next
 one reads it, so a lost executor never repeats an earlier stage.
+
+Null texts count as empty ones.  Rows are kept or dropped by their text, so ids
+may be null or repeat; only the last stage returns ids instead of texts.  Further
+columns stay until then.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document encoded and decoded again: doc_id, token_ids, decoded_sha256 (digest of the decoded bytes)."""
-    decoded = byte_bpe.decode(spark, F.col("token_ids"), byte_bpe.read_ranks())
+    decoded = byte_bpe.decode(F.col("token_ids"), byte_bpe.read_ranks())
     return byte_bpe.encode_documents(docs).withColumn("decoded", decoded).select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
