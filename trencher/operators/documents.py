@@ -29,7 +29,7 @@ def _lines_with_names(order_lines: DataFrame, dishes: DataFrame, buffet_sets: Da
 def invoice_lines(
     invoices: DataFrame, order_lines: DataFrame, dishes: DataFrame, buffet_sets: DataFrame
 ) -> DataFrame:
-    """Lines of each invoice in line order: sold quantity, price and amount, item name and the dish's current price."""
+    """Lines of each invoice, told apart by ``line_id``: sold quantity, price and amount, item name and the dish's current price."""
     return (
         invoices.select("invoice_id", "order_id")
         .join(order_lines, "order_id", "inner")

@@ -94,9 +94,14 @@ def payment_status_breakdown(invoices: DataFrame, first_day, last_day) -> DataFr
     return counts.withColumn("rank", F.row_number().over(order).cast("int"))
 
 
+def _one_per_invoice(invoices: DataFrame) -> DataFrame:
+    """Invoices without repeats, cut to the columns that the reports below need."""
+    return dedupe_by_key(invoices.select("invoice_id", "order_id", "issued_at", "gross", "discount", "surcharge"), "invoice_id")
+
+
 def daily_revenue_detail(invoices: DataFrame, first_day, last_day) -> DataFrame:
     """Per issue date: distinct paid invoices and orders, and net revenue (each invoice once)."""
-    paid = dedupe_by_key(_paid(X.filter_days(invoices, "issued_at", first_day, last_day)), "invoice_id")
+    paid = _one_per_invoice(_paid(X.filter_days(invoices, "issued_at", first_day, last_day)))
     # Invoices are unique after the dedup, so counting them needs no distinct;
     # distinct orders come from a first level per (day, order).
     per_order = paid.groupBy(F.to_date("issued_at").alias("day"), "order_id").agg(
@@ -111,7 +116,7 @@ def daily_revenue_detail(invoices: DataFrame, first_day, last_day) -> DataFrame:
 
 def monthly_revenue_detail(invoices: DataFrame, year: int) -> DataFrame:
     """Per month of one year: distinct paid invoices and net revenue (each invoice once)."""
-    paid = dedupe_by_key(_paid(X.filter_years(invoices, "issued_at", year, year)), "invoice_id")
+    paid = _one_per_invoice(_paid(X.filter_years(invoices, "issued_at", year, year)))
     # Invoices are unique after the dedup, so a plain count is the distinct count.
     return paid.groupBy(F.month("issued_at").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("invoice_count"),

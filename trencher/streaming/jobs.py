@@ -196,12 +196,17 @@ def write_version(df: DataFrame, sink: str, batch_id: int) -> None:
     )
 
 
-def latest_version(spark: SparkSession, sink: str, schema) -> DataFrame | None:
-    """The newest version of a versioned sink, or None before the first batch."""
+def latest_version(spark: SparkSession, sink: str, schema, below: int | None = None) -> DataFrame | None:
+    """The newest version of a versioned sink, or None before the first batch.
+
+    With ``below``, only versions before that one count, as a batch that is run again must not read its own.
+    """
     if path_status(spark, sink) is None:
         return None
     versioned = T.StructType([*schema.fields, T.StructField(EPOCH_COLUMN, T.LongType())])
     all_versions = spark.read.schema(versioned).parquet(sink)
+    if below is not None:
+        all_versions = all_versions.filter(F.col(EPOCH_COLUMN) < below)
     newest = all_versions.agg(F.max(EPOCH_COLUMN)).first()[0]
     if newest is None:
         return None
