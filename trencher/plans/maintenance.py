@@ -289,19 +289,21 @@ def apply_invoice_changes(spark: SparkSession, root: str, changes_df: DataFrame,
     """Apply invoice edits, write the invoices snapshot, report the changed invoices."""
     out = _out(spark, out, "adjust-invoices")
     adjusted = billing.adjust_invoices(load_table(spark, root, "invoices"), changes_df)
-    written = write_table(adjusted, out, "invoices_adjusted")
-    write_table(_conform(written, "invoices"), out, "invoices")
-    return written.filter("changed").select("invoice_id", "discount", "surcharge", "payment_status", "payment_method", "net")
+    written = write_table(_conform(adjusted, "invoices"), out, "invoices")
+    changed = written.join(changes_df.select("invoice_id").distinct(), "invoice_id", "left_semi")
+    return changed.select("invoice_id", "discount", "surcharge", "payment_status", "payment_method", X.net().cast("decimal(20,2)").alias("net"))
 
 
 def delete_orders(spark: SparkSession, root: str, requests: DataFrame, out: str | None = None) -> DataFrame:
     """Delete orders without an invoice, with their lines; write orders and lines."""
     out = _out(spark, out, "delete-orders")
     orders, lines, invoices = load_tables(spark, root, "sales_orders", "order_lines", "invoices")
-    report, kept_orders, kept_lines = changes.delete_with_children(orders, lines, requests, "order_id", invoices)
+    report, _, _ = changes.delete_with_children(orders, lines, requests, "order_id", invoices)
     written = write_table(report, out, "deleted_orders")
-    write_table(kept_orders.join(written.filter("deleted").select("order_id"), "order_id", "left_anti"), out, "sales_orders")
-    write_table(kept_lines.join(written.filter("deleted").select("order_id"), "order_id", "left_anti"), out, "order_lines")
+    # The written report names what goes, so it is not worked out again for each table.
+    gone = written.filter("deleted").select("order_id")
+    write_table(orders.join(gone, "order_id", "left_anti"), out, "sales_orders")
+    write_table(lines.join(gone, "order_id", "left_anti"), out, "order_lines")
     return written
 
 
