@@ -116,7 +116,7 @@ class AdmissionResult(NamedTuple):
     rejected: DataFrame
 
 
-def _first_come(candidates: DataFrame, slot: dt.timedelta) -> DataFrame:
+def first_come(candidates: DataFrame, slot: dt.timedelta) -> DataFrame:
     """``seq`` of the candidates (seq, table_id, starts_at) that get their slot, decided in ``seq`` order.
 
     Of requests for the same start only the earliest can win: if it is refused,
@@ -157,7 +157,7 @@ def decide_admission(
     away on the same table).  A rejected request never blocks later ones, and
     a blocked table status does not reject.
 
-    Static checks and conflicts with stored bookings are joins; what is left is decided by ``_first_come``.
+    Static checks and conflicts with stored bookings are joins; what is left is decided by ``first_come``.
 
     Every request also gets a random ``token``.  It is drawn when the result is
     computed, so write the decisions once and go on from what was written.
@@ -174,7 +174,7 @@ def decide_admission(
     )
     passing = req.filter(F.col("_static").isNull()).select("seq", "table_id", "starts_at")
     candidates = range_join(passing, stored, "starts_at", "_stored_s", -slot, slot, how="left_anti")
-    won = _first_come(candidates, slot).withColumn("_ok", F.lit(True))
+    won = first_come(candidates, slot).withColumn("_ok", F.lit(True))
     decided = req.join(won, "seq", "left")
     reason = F.coalesce(F.col("_static"), F.when(F.col("_ok").isNull(), F.lit("conflict")))
     if "booking_id" not in decided.columns:

@@ -1,12 +1,15 @@
-"""Records that should agree: orders with their lines and invoices, guest
-bookings with registered customers."""
+"""Records that should agree: orders with their lines, invoices and bookings,
+guest bookings with registered customers."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
+from trencher.operators.intervals import epoch_micros
 
 
 def reconcile_sales(sales_orders: DataFrame, order_lines: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -62,7 +65,66 @@ def link_guest_bookings(bookings: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def match_orders_to_bookings(
+    sales_orders: DataFrame, bookings: DataFrame, slot: dt.timedelta = X.SLOT, hold: dt.timedelta = X.HOLD_BEFORE
+) -> DataFrame:
+    """The booking behind each order: the recorded one if it exists, else the nearest that held the table at that time.
+
+    Bookings shrink to one per table and start.  Those around a stretch of time are kept as one short list,
+    so an order meets one row, however many orders or bookings a table has.
+    """
+    before, width = (span // dt.timedelta(microseconds=1) for span in (hold, hold + slot))
+
+    def stretch(micros: Column) -> Column:
+        return F.call_function("div", micros, F.lit(width))
+
+    opens = F.col("_start") - before
+    holding = (
+        bookings.filter("status <> 'cancelled'")
+        .groupBy("table_id", epoch_micros("starts_at").alias("_start"))
+        .agg(F.min("booking_id").alias("booking_id"))
+        .withColumn("_stretch", F.explode(F.array_distinct(F.array(stretch(opens), stretch(opens + (width - 1))))))
+        .groupBy("table_id", "_stretch")
+        .agg(F.collect_list(F.struct("_start", "booking_id")).alias("_near"))
+    )
+    recorded = (
+        sales_orders.filter("booking_id IS NOT NULL")
+        .join(bookings.select("booking_id"), "booking_id", "left_semi")
+        .select("order_id", F.col("booking_id").alias("_recorded"))
+    )
+    at = epoch_micros("created_at")
+    orders = sales_orders.select("order_id", "table_id", at.alias("_at"), stretch(at).alias("_stretch"))
+    held = F.filter("_near", lambda b: (b["_start"] - before <= F.col("_at")) & (F.col("_at") < b["_start"] + (width - before)))
+    by_distance = F.transform(held, lambda b: F.struct(F.abs(b["_start"] - F.col("_at")).alias("gap"), b["_start"].alias("start"), b["booking_id"].alias("booking_id")))
+    found = F.array_min(by_distance)["booking_id"]
+    source = F.when(F.col("_recorded").isNotNull(), "recorded").when(found.isNotNull(), "matched").otherwise("none")
+    return (
+        orders.join(recorded, "order_id", "left")
+        .join(holding, ["table_id", "_stretch"], "left")
+        .select("order_id", F.coalesce("_recorded", found).alias("booking_id"), source.alias("source"))
+    )
+
+
+def with_order_bookings(rows: DataFrame, matched: DataFrame) -> DataFrame:
+    """Orders or invoices with the booking that ``matched`` names for their order; rows of unknown orders stay as they are."""
+    new = matched.select("order_id", F.col("booking_id").alias("_booking"), F.lit(True).alias("_known"))
+    booking = F.when(F.col("_known"), F.col("_booking")).otherwise(F.col("booking_id"))
+    return rows.join(new, "order_id", "left").withColumn("booking_id", booking).select(*rows.columns)
+
+
 # Reference SQL (DuckDB, tables registered as views).
+MATCH_ORDERS_TO_BOOKINGS_SQL = """
+WITH near AS (
+  SELECT o.order_id, b.booking_id,
+         row_number() OVER (PARTITION BY o.order_id
+                            ORDER BY abs(epoch_us(b.starts_at) - epoch_us(o.created_at)), b.starts_at, b.booking_id) AS nth
+  FROM sales_orders o JOIN bookings b ON b.table_id = o.table_id AND b.status <> 'cancelled'
+   AND b.starts_at - INTERVAL 30 MINUTE <= o.created_at AND o.created_at < b.starts_at + INTERVAL 2 HOUR)
+SELECT o.order_id, coalesce(b.booking_id, n.booking_id) AS booking_id,
+       CASE WHEN b.booking_id IS NOT NULL THEN 'recorded' WHEN n.booking_id IS NOT NULL THEN 'matched' ELSE 'none' END AS source
+FROM sales_orders o LEFT JOIN bookings b ON b.booking_id = o.booking_id LEFT JOIN near n ON n.order_id = o.order_id AND nth = 1
+"""
+
 RECONCILE_SALES_SQL = """
 WITH sums AS (SELECT order_id, sum(amount) AS line_total FROM order_lines GROUP BY order_id),
 rows AS (

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trencher.operators import (
+    baskets,
     bookings,
+    cohorts,
     customers,
     documents,
     intervals,
@@ -466,3 +468,16 @@ def reconcile_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def link_guest_bookings(spark: SparkSession, root: str) -> DataFrame:
     return reconciliation.link_guest_bookings(*load_tables(spark, root, "bookings", "customers"))
+
+
+# Customers and dishes over time ---------------------------------------------------
+
+
+def customer_retention(spark: SparkSession, root: str, until=P.EXTRACT_AT) -> DataFrame:
+    """Of the customers first seen in a month, how many came back in each later month."""
+    return cohorts.customer_retention(load_table(spark, root, "bookings"), until)
+
+
+def dishes_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of dishes that orders hold together, to suggest add-ons on the order screen."""
+    return baskets.dishes_ordered_together(load_table(spark, root, "order_lines"))

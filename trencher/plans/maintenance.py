@@ -15,7 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
-from trencher.operators import billing, changes, lifecycle, list_edits, promotions, revenue, staff, table_commands
+from trencher.operators import (
+    billing,
+    changes,
+    facts,
+    forecasts,
+    identities,
+    lifecycle,
+    list_edits,
+    promotions,
+    reconciliation,
+    reseating,
+    revenue,
+    staff,
+    table_commands,
+)
 from trencher.operators.generic import backfill_column
 from trencher.plans import periods as P
 from trencher.plans import printed
@@ -68,6 +82,50 @@ def backfill_payment_method(spark: SparkSession, root: str, method: str = "cash"
     return invoices.select("invoice_id", F.coalesce("payment_method", F.lit(method)).alias("payment_method"), filled)
 
 
+def match_orders_to_bookings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Find the booking behind each order, and write orders and invoices that name it."""
+    out = _out(spark, out, "order-bookings")
+    orders, bookings, invoices = load_tables(spark, root, "sales_orders", "bookings", "invoices")
+    matched = write_table(reconciliation.match_orders_to_bookings(orders, bookings), out, "order_bookings")
+    write_table(reconciliation.with_order_bookings(orders, matched), out, "sales_orders")
+    write_table(reconciliation.with_order_bookings(invoices, matched), out, "invoices")
+    return matched
+
+
+def merge_customers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge customer records of one person; write the new customers and bookings snapshots."""
+    out = _out(spark, out, "merge-customers")
+    merged = identities.merge_customers(*load_tables(spark, root, "customers", "bookings"))
+    write_table(merged.customers, out, "customers")
+    write_table(merged.bookings, out, "bookings")
+    return merged.report
+
+
+def resolve_double_bookings(spark: SparkSession, root: str, since=P.EXTRACT_AT, out: str | None = None) -> DataFrame:
+    """Move coming bookings that clash with earlier ones to free tables, and write the new bookings snapshot."""
+    out = _out(spark, out, "double-bookings")
+    bookings, tables = load_tables(spark, root, "bookings", "dining_tables")
+    resolved = write_table(reseating.resolve_double_bookings(bookings, tables, since), out, "resolved_bookings")
+    write_table(reseating.moved_bookings(bookings, resolved), out, "bookings")
+    return resolved
+
+
+def sales_facts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the sales fact table: each invoiced order line with its part of the invoice's net amount."""
+    tables = load_tables(spark, root, "invoices", "sales_orders", "order_lines", "dining_tables")
+    return write_table(facts.sales_facts(*tables), _out(spark, out, "sales-facts"), "sales_facts")
+
+
+def forecast_revenue(spark: SparkSession, root: str, first_day=P.EXTRACT_AT.date(), out: str | None = None) -> DataFrame:
+    """Each area's revenue for the next four weeks, and how the same method did on the last four.
+
+    The daily revenue that forecasts are made from is written first.
+    """
+    areas, *sold = load_tables(spark, root, "areas", "invoices", "sales_orders", "dining_tables")
+    daily = write_table(forecasts.area_revenue_by_day(*sold), _out(spark, out, "area-revenue"), "area_revenue")
+    return forecasts.forecast_revenue(areas, daily, first_day)
+
+
 #: Permissions by role: None grants all that exist.  Roles not named keep theirs.
 ROLE_POLICY = {
     "owner": None,
