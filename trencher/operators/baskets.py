@@ -28,12 +28,14 @@ def dishes_ordered_together(order_lines: DataFrame) -> DataFrame:
     )
     orders = counts.agg(F.sum("opened")).first()[0]
     single = counts.filter("dish_a = dish_b")
-    lift = F.col("orders_both") * F.lit(orders) / (F.col("orders_a") * F.col("orders_b"))
+    # Products of two counts may pass 64 bits.
+    both, of_a, of_b = (F.col(name).cast("double") for name in ("orders_both", "orders_a", "orders_b"))
+    lift = both * F.lit(orders) / (of_a * of_b)
     return (
         counts.filter("dish_a < dish_b")
         .join(single.select("dish_a", F.col("orders_both").alias("orders_a")), "dish_a")
         .join(single.select("dish_b", F.col("orders_both").alias("orders_b")), "dish_b")
-        .select("dish_a", "dish_b", "orders_a", "orders_b", "orders_both", lift.cast("double").alias("lift"))
+        .select("dish_a", "dish_b", "orders_a", "orders_b", "orders_both", lift.alias("lift"))
     )
 
 

@@ -27,6 +27,7 @@ from trencher.operators import (
     reconciliation,
     reseating,
     revenue,
+    search_index,
     staff,
     table_commands,
 )
@@ -126,6 +127,16 @@ def forecast_revenue(spark: SparkSession, root: str, first_day=P.EXTRACT_AT.date
     return forecasts.forecast_revenue(areas, daily, first_day)
 
 
+def indexed_customer_search(spark: SparkSession, root: str, term: str = "nguy_n", out: str | None = None) -> DataFrame:
+    """Write a search index over undeleted customers' names, phones and emails, and find ``term`` through it.
+
+    Later searches open it with ``search_index.open_search_index``.
+    """
+    people = load_table(spark, root, "customers").filter("NOT is_deleted").select("customer_id", "full_name", "phone", "email")
+    path = f"{_out(spark, out, 'customer-search')}/customer_search"
+    return search_index.search(search_index.write_search_index(people, "customer_id", ["full_name", "phone", "email"], path), term)
+
+
 #: Permissions by role: None grants all that exist.  Roles not named keep theirs.
 ROLE_POLICY = {
     "owner": None,
