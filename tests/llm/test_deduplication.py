@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from trencher.llm import exact_dedup, induced_sorting, simhash_dedup, suffix_dedup
 from trencher.llm.components import components
@@ -105,6 +106,17 @@ def test_repeated_passages_match_brute_force(documents, odd_documents):
         assert found == without_repeats({row.doc_id: row.text or "" for row in rows})
 
 
+def test_shards_multiply_with_the_texts(documents, monkeypatch):
+    rng = random.Random(5)
+    shared = [sentence(rng, 200) for _ in range(8)]
+    texts = [f"{sentence(rng, 20)} {text}" for text in shared for _ in range(3)] + ["ab" * 120]
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 2000)
+    ranges = suffix_dedup.repeated_ranges(documents(texts))
+    assert ranges.select(F.spark_partition_id()).distinct().count() > 8
+    found = {row.doc_id: bytes(row.kept) for row in suffix_dedup.without_repeats(documents(texts)).collect()}
+    assert found == {i: kept for i, (*_, kept) in without_repeats(dict(enumerate(texts))).items()}
+
+
 @pytest.mark.parametrize("without", [exact_dedup.without_copies, simhash_dedup.without_near_duplicates])
 def test_filters_remove_only_copies_whatever_the_ids(spark, without):
     texts = ["the first of three quite different texts", "another one about rivers and boats", "numbers such as seven and nine"]
