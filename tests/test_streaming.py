@@ -192,6 +192,23 @@ def test_no_show_stream_counts_rows_that_arrive_late(spark, scratch_dir, sf01):
     assert rows(spark.read.parquet(sink).select("booking_id")) == rows(swept.select("booking_id"))
 
 
+def test_due_no_shows_follow_the_latest_state_of_each_booking(spark):
+    start = AS_OF - dt.timedelta(minutes=10)
+    early, late = start - dt.timedelta(days=2), start - dt.timedelta(days=1)
+    moment = dt.timedelta(microseconds=1)
+    log = [
+        (1, 5, "pending", start - moment, early, 0),
+        (2, 5, "pending", start, early, 0),
+        (3, 5, "pending", early, early, 0), (3, 5, "confirmed", early, late, 0),
+        (4, 5, "confirmed", early, early, 1), (4, None, "pending", early, late, 0),
+        (5, 5, "pending", early, early, 0), (5, 5, "pending", AS_OF, late, 1),
+        (6, 5, "confirmed", early, early, 0), (6, 5, "pending", early, early, 1),
+    ]
+    due = streams.due_no_shows(spark.createDataFrame(log, f"{streams.NO_SHOW_CHANGES}, {streams.EPOCH_COLUMN} long"), AS_OF)
+    grace = streams.NO_SHOW_GRACE
+    assert sorted(due.collect()) == [(1, 5, start - moment, AS_OF - moment), (4, None, early, early + grace), (6, 5, early, early + grace)]
+
+
 def test_emptied_month_leaves_no_row_behind(spark, scratch_dir):
     sink = "file://" + os.path.join(scratch_dir, "latest")
     schema = "booking_id long, table_id long, status string, starts_at timestamp_ntz, updated_at timestamp_ntz"

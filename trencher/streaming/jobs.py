@@ -1,8 +1,8 @@
 """Structured Streaming forms of the time-driven jobs.
 
-* :func:`stream_no_shows` keeps the latest state of each booking in
-  per-key streaming state and emits a cancellation once event time passes
-  the start plus the grace period, exactly once per booking.
+* :func:`stream_no_shows` keeps a log of booking changes and emits a
+  cancellation once event time passes the start plus the grace period,
+  exactly once per booking.
 * :func:`stream_daily_revenue` keeps paid revenue per issue date in a
   streaming aggregate and upserts the touched days into a versioned sink.
 * :func:`stream_table_status` merges booking changes into a versioned
@@ -12,24 +12,19 @@ Each equals its batch twin on the same finite input.  Progress and state
 live in the checkpoint folder, and every sink write is keyed by the batch
 id, so a restarted query neither loses nor duplicates rows.
 
-Timestamps of the extract are wall-clock ``timestamp_ntz``; watermarks need
-a zoned ``timestamp``, so event time is cast at the streaming edge only.
+Timestamps are wall-clock ``timestamp_ntz`` throughout, free of the session time zone.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
 from pyspark.sql import types as T
 
 from trencher.functions import expressions as X
 from trencher.operators import changes, occupancy
-from trencher.operators.intervals import epoch_micros
 from trencher.sources import schemas
 from trencher.sources.tables import load_table, new_output_folder, path_status, shared_folder, table_path
 
@@ -56,97 +51,25 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.parquet(path)
 
 
-def _event_time(column: str):
-    """Zoned event time whose epoch is the wall-clock value read as UTC.
-
-    This keeps watermarks and state timeouts free of the session time zone:
-    both sides measure the same wall-clock digits.
-    """
-    return F.timestamp_micros(epoch_micros(column))
-
-
-def _millis(ts: pd.Timestamp) -> int:
-    return int(pd.Timestamp(ts).value // 1_000_000)
-
-
 # No-shows -------------------------------------------------------------------
 
 NO_SHOW_OUTPUT = "booking_id long, table_id long, starts_at timestamp_ntz, expire_at timestamp_ntz"
-NO_SHOW_STATE = "table_id long, status string, starts_at timestamp_ntz, updated_at timestamp_ntz, emitted boolean"
-
-
-def _no_show_state_fn(grace_ms: int):
-    def emit(booking_id, table_id, starts_at):
-        start = pd.Timestamp(starts_at)
-        return pd.DataFrame(
-            {
-                "booking_id": [int(booking_id)],
-                "table_id": [table_id],
-                "starts_at": [start],
-                "expire_at": [start + pd.Timedelta(milliseconds=grace_ms)],
-            }
-        )
+NO_SHOW_CHANGES = "booking_id long, table_id long, status string, starts_at timestamp_ntz, updated_at timestamp_ntz"
 
-    def fn(key, pdfs, state):
-        booking_id = key[0]
-        if pd.isna(booking_id):
-            for _ in pdfs:
-                pass
-            return
-        if state.hasTimedOut:
-            table_id, status, starts_at, updated_at, emitted = state.get
-            if status == "pending" and not emitted:
-                yield emit(booking_id, table_id, starts_at)
-                state.update((table_id, status, starts_at, updated_at, True))
-            return
-        latest = None
-        for pdf in pdfs:
-            row = pdf.sort_values("updated_at").iloc[-1]
-            if latest is None or row["updated_at"] >= latest["updated_at"]:
-                latest = row
-        if latest is None:
-            return
-        if state.exists:
-            _, _, _, updated_at, emitted = state.get
-            if emitted or pd.Timestamp(updated_at) > latest["updated_at"]:
-                return
-        table_id = None if pd.isna(latest["table_id"]) else int(latest["table_id"])
-        values = (table_id, latest["status"], latest["starts_at"], latest["updated_at"])
-        if latest["status"] == "pending":
-            expire_ms = _millis(latest["starts_at"]) + grace_ms
-            if state.getCurrentWatermarkMs() > expire_ms:
-                yield emit(booking_id, table_id, latest["starts_at"])
-                state.update((*values, True))
-                return
-            state.setTimeoutTimestamp(expire_ms)
-        state.update((*values, False))
-
-    return fn
-
-
-def no_show_stream(
-    bookings: DataFrame, grace: dt.timedelta = NO_SHOW_GRACE, delay: dt.timedelta = ARRIVAL_DELAY
-) -> DataFrame:
-    """Cancellations of bookings still pending ``grace`` after their start, by event time.
-
-    Each row of ``bookings`` is the latest state of its booking, with event
-    time ``updated_at``.  Rows with a NULL booking id are clock ticks: they
-    alone move event time forward, so no booking row comes too late.  A booking is emitted once, when the
-    watermark passes ``starts_at + grace`` and its latest state is pending.
-    The watermark trails the newest tick by ``delay``, so a tick at
-    ``T + delay`` brings event time to ``T``.
+
+def due_no_shows(changes_log: DataFrame, now: dt.datetime, grace: dt.timedelta = NO_SHOW_GRACE) -> DataFrame:
+    """Bookings of ``changes_log`` whose latest state is pending with ``grace`` after their start over at ``now``.
+
+    Of states with the same ``updated_at`` the one from the later batch counts.  Only bookings
+    that were due in some state are compared with their other states.
     """
-    events = (
-        bookings.select("booking_id", "table_id", "status", "starts_at", "updated_at")
-        .withColumn("_et", F.when(F.col("booking_id").isNull(), _event_time("updated_at")))
-        .withWatermark("_et", f"{int(delay.total_seconds())} seconds")
-    )
-    return events.groupBy("booking_id").applyInPandasWithState(
-        _no_show_state_fn(int(grace.total_seconds() * 1000)),
-        NO_SHOW_OUTPUT,
-        NO_SHOW_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    expire_at = F.col("starts_at") + F.lit(grace)
+    due = (F.col("status") == "pending") & (expire_at < X.ts(now))
+    candidates = changes_log.filter(due).select("booking_id").distinct()
+    latest = F.max_by(F.struct("table_id", "status", "starts_at"), F.struct("updated_at", EPOCH_COLUMN))
+    states = changes_log.join(candidates, "booking_id", "left_semi").groupBy("booking_id").agg(latest.alias("_latest"))
+    return states.select("booking_id", "_latest.*").filter(due).select(
+        "booking_id", "table_id", "starts_at", expire_at.alias("expire_at")
     )
 
 
@@ -157,15 +80,36 @@ def stream_no_shows(
     checkpoint: str,
     available_now: bool = True,
     delay: dt.timedelta = ARRIVAL_DELAY,
+    grace: dt.timedelta = NO_SHOW_GRACE,
 ):
-    """Start the no-show stream into an append-only Parquet sink (exactly-once file sink)."""
-    writer = (
-        no_show_stream(source, delay=delay)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    """Start the stream that cancels bookings still pending ``grace`` after their start, each once.
+
+    Each row of ``source`` is the latest state of its booking as of ``updated_at``.
+    Rows with a NULL booking id are clock ticks: they alone move time forward, so no
+    booking row comes too late.  Time trails the newest tick by ``delay``.
+
+    Batches are appended to a log of changes in the checkpoint folder, and the
+    bookings that are due are found with joins over that log.  A batch that is run again
+    replaces its own part of the log and of the Parquet sink.
+    """
+    log = f"{checkpoint.rstrip('/')}/changes"
+    shared_folder(spark)
+
+    def cancel(batch: DataFrame, batch_id: int) -> None:
+        write_version(batch.select("booking_id", "table_id", "status", "starts_at", "updated_at"), log, batch_id)
+        spark.catalog.refreshByPath(log)
+        stored = spark.read.schema(f"{NO_SHOW_CHANGES}, {EPOCH_COLUMN} long").parquet(log)
+        tick = stored.filter(F.col("booking_id").isNull()).agg(F.max("updated_at")).first()[0]
+        if tick is None:
+            return
+        found = due_no_shows(stored.filter(F.col("booking_id").isNotNull()), tick - delay, grace)
+        if path_status(spark, sink) is not None:
+            emitted = spark.read.schema(f"{NO_SHOW_OUTPUT}, {EPOCH_COLUMN} long").parquet(sink)
+            found = found.join(emitted.filter(F.col(EPOCH_COLUMN) < batch_id), "booking_id", "left_anti")
+        write_version(found, sink, batch_id)
+        spark.catalog.refreshByPath(sink)
+
+    writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(cancel)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -416,7 +360,7 @@ def run_no_shows(spark: SparkSession, root: str, as_of, out: str | None = None)
     """Read the bookings as a stream until event time reaches ``as_of``; return all cancellations.
 
     A clock tick at ``as_of`` plus the arrival delay is streamed beside the
-    bookings, so the watermark reaches ``as_of`` once the files are read.
+    bookings, so event time reaches ``as_of`` once the files are read.
     """
     out = out or new_output_folder(spark, "no-show-stream")
     clock = f"{out}/clock"
@@ -425,7 +369,7 @@ def run_no_shows(spark: SparkSession, root: str, as_of, out: str | None = None)
         spark.readStream.schema(schemas.BOOKINGS).parquet(clock)
     )
     stream_no_shows(spark, source, f"{out}/cancellations", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema(NO_SHOW_OUTPUT).parquet(f"{out}/cancellations")
+    return spark.read.schema(NO_SHOW_OUTPUT).parquet(f"{out}/cancellations").drop(EPOCH_COLUMN)
 
 
 def run_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
