@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from trencher.functions import expressions as X
+from trencher.operators.spreading import spread_by_key
 from trencher.sources.tables import table_path, write_table
 
 
@@ -255,7 +256,7 @@ def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
         values = (
             tables[child].filter(_c(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("child_rows"))
         )
-        parents = tables[parent].select(F.col(parent_key).alias(column)).distinct()
+        parents = spread_by_key(tables[parent].select(F.col(parent_key).alias(column)), column)
         missing = values.join(parents, column, "left_anti")
         parts.append(
             missing.select(
