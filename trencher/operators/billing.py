@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
 from trencher.operators.paging import ids_above
+from trencher.operators.spreading import spread_by_key
 
 
 def issue_invoices(sales_orders: DataFrame, order_lines: DataFrame, invoices: DataFrame, as_of, next_invoice_id: int) -> DataFrame:
@@ -20,7 +21,7 @@ def issue_invoices(sales_orders: DataFrame, order_lines: DataFrame, invoices: Da
     """
     open_orders = (
         sales_orders.select("order_id", "total")
-        .join(invoices.select("order_id"), "order_id", "left_anti")
+        .join(spread_by_key(invoices.select("order_id"), "order_id", beside=order_lines), "order_id", "left_anti")
         .groupBy("order_id")
         .agg(F.min("total").alias("total"))
     )
