@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
-from trencher.operators import quality, spreading
+from trencher.operators import quality, sales, spreading
 from trencher.plans import jobs, maintenance
 
 
@@ -20,6 +20,7 @@ def test_tasks_grow_with_the_rows(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("job, sql", [
+    (jobs.revenue_by_dish, sales.DISH_REVENUE_SQL),
     (jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     (maintenance.issue_invoices, maintenance.ISSUE_INVOICES_SQL),
     (maintenance.end_of_day_close, maintenance.END_OF_DAY_CLOSE_SQL),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trencher.functions import expressions as X
+from trencher.operators.spreading import spread_by_key
 
 
 def paid_order_ids(invoices: DataFrame, first_day, last_day) -> DataFrame:
@@ -76,7 +77,8 @@ def revenue_by_dish(
     lines = order_lines.select("order_id", "dish_id", "quantity", "unit_price", "amount").filter(
         F.col("dish_id").isNotNull()
     )
-    lines = lines.join(paid_order_ids(invoices, first_day, last_day), "order_id", "left_semi")
+    orders = spread_by_key(paid_order_ids(invoices, first_day, last_day), "order_id", beside=order_lines)
+    lines = lines.join(orders, "order_id", "left_semi")
     # Aggregate the lines per dish before joining the catalogue: the join
     # then sees one row per dish instead of one per line.
     per_dish = per_item_orders(lines, "dish_id").withColumn("avg_price", mean_price())
@@ -107,7 +109,8 @@ def revenue_by_set(
     lines = order_lines.select("order_id", "set_id", "quantity", "unit_price", "amount").filter(
         F.col("set_id").isNotNull()
     )
-    lines = lines.join(paid_order_ids(invoices, first_day, last_day), "order_id", "left_semi")
+    orders = spread_by_key(paid_order_ids(invoices, first_day, last_day), "order_id", beside=order_lines)
+    lines = lines.join(orders, "order_id", "left_semi")
     per_set = per_item_orders(lines, "set_id").withColumn("avg_price", mean_price())
     named = per_set.join(buffet_sets.select("set_id", "set_name", "category_id"), "set_id", "inner")
     # One row per catalogue set: a fixed-size ranking.
@@ -122,7 +125,8 @@ def _booked_dish_lines(
     bookings: DataFrame, sales_orders: DataFrame, order_lines: DataFrame, start, end
 ) -> DataFrame:
     lines = order_lines.select("order_id", "dish_id", "quantity", "unit_price").filter(F.col("dish_id").isNotNull())
-    return lines.join(booked_order_ids(bookings, sales_orders, start, end), "order_id", "left_semi")
+    orders = spread_by_key(booked_order_ids(bookings, sales_orders, start, end), "order_id", beside=order_lines)
+    return lines.join(orders, "order_id", "left_semi")
 
 
 def category_sales(
