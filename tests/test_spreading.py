@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
-from trencher.operators import quality, sales, spreading
+from trencher.operators import billing, quality, sales, spreading
 from trencher.plans import jobs, maintenance, printed
+from trencher.sources.tables import load_tables
 
 
 def test_tasks_grow_with_the_rows(spark, monkeypatch):
@@ -30,3 +31,11 @@ def test_spread_tables_give_the_same_rows(spark, odd, monkeypatch, job, sql):
     monkeypatch.setattr(spreading, "SMALL_TABLE_ROWS", 10)
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 50)
     assert_matches(job(spark, odd), sql, odd)
+
+
+def test_open_orders_are_found_without_sorting_whole_tables(spark, odd, monkeypatch, capsys):
+    monkeypatch.setattr(spreading, "SMALL_TABLE_ROWS", 10)
+    billing.open_orders(*load_tables(spark, odd, "sales_orders", "order_lines", "invoices")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan
+    assert "Join" not in plan and "Sort" not in plan

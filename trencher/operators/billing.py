@@ -11,6 +11,26 @@ from trencher.operators.paging import ids_above
 from trencher.operators.spreading import spread_by_key
 
 
+def open_orders(sales_orders: DataFrame, order_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Orders without an invoice, with their ``total`` and the sum of their line amounts in ``_lines``.
+
+    Orders, lines and invoices are put below each other and grouped once, so
+    no task has to hold sorted parts of all three tables for a join.
+    """
+    money = F.lit(None).cast("decimal(18,2)")
+    named = F.col("order_id").isNotNull()
+    order = sales_orders.select("order_id", "total", money.alias("amount"), F.lit("order").alias("_kind"))
+    line = order_lines.filter(named).select("order_id", money.alias("total"), "amount", F.lit("line").alias("_kind"))
+    invoice = invoices.filter(named).select("order_id", money.alias("total"), money.alias("amount"), F.lit("invoice").alias("_kind"))
+    grouped = spread_by_key(order.unionByName(line).unionByName(invoice), "order_id").groupBy("order_id").agg(
+        F.min("total").alias("total"),
+        F.sum("amount").alias("_lines"),
+        F.bool_or(F.col("_kind") == "order").alias("_ordered"),
+        F.bool_or(F.col("_kind") == "invoice").alias("_invoiced"),
+    )
+    return grouped.filter(F.col("_ordered") & ~F.col("_invoiced")).drop("_ordered", "_invoiced")
+
+
 def issue_invoices(sales_orders: DataFrame, order_lines: DataFrame, invoices: DataFrame, as_of, next_invoice_id: int) -> DataFrame:
     """One unpaid invoice for every order that has none.
 
@@ -19,19 +39,7 @@ def issue_invoices(sales_orders: DataFrame, order_lines: DataFrame, invoices: Da
     from ``next_invoice_id + 1`` in order-id order, so a rerun on the same
     input issues the same ids, and a rerun on the output issues nothing.
     """
-    open_orders = (
-        sales_orders.select("order_id", "total")
-        .join(spread_by_key(invoices.select("order_id"), "order_id", beside=order_lines), "order_id", "left_anti")
-        .groupBy("order_id")
-        .agg(F.min("total").alias("total"))
-    )
-    line_sums = (
-        order_lines.select("order_id", "amount")
-        .join(open_orders.select("order_id"), "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sum("amount").alias("_lines"))
-    )
-    rows = open_orders.join(line_sums, "order_id", "left")
+    rows = open_orders(sales_orders, order_lines, invoices)
     gross = F.coalesce(
         F.nullif(F.col("_lines"), F.lit(0)), F.nullif(F.col("total"), F.lit(0)), F.lit(0)
     ).cast("decimal(28,2)")
