@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
+from trencher.operators import spreading
 from trencher.streaming import invoice_versions
 
 SCHEMA = "invoice_id long, version int, issued_at timestamp_ntz, payment_status string, gross decimal(18,2), discount decimal(18,2), surcharge decimal(18,2)"
@@ -33,3 +35,16 @@ def test_days_follow_the_highest_versions(spark, scratch_dir):
         invoice_versions.stream_invoice_edits(spark, source, sink, f"{scratch_dir}/checkpoint").awaitTermination()
         got = {r.day: (r.invoice_count, r.delivered_revenue, r.revenue, r.correction) for r in invoice_versions.current_days(spark, sink).collect()}
         assert got == {at.date(): (n, before, now, now - before) for at, (n, before, now) in days.items()}
+
+
+def test_large_batches_are_dealt_over_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "SMALL_TABLE_ROWS", 10)
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 50)
+    rows = [(i, 1, FIRST, "paid", Decimal(2), None, None) for i in range(200)]
+    spark.createDataFrame(rows + rows, SCHEMA).write.parquet(f"{scratch_dir}/source")
+    source = spark.readStream.schema(SCHEMA).parquet(f"{scratch_dir}/source")
+    sink = f"{scratch_dir}/sink"
+    invoice_versions.stream_invoice_edits(spark, source, sink, f"{scratch_dir}/checkpoint").awaitTermination()
+    # Each task writes one file for the month.
+    assert len(list(Path(sink, "versions").rglob("*.parquet"))) > 4
+    assert [tuple(day) for day in invoice_versions.current_days(spark, sink).collect()] == [(FIRST.date(), 200, 400, 400, 0)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trencher.functions import expressions as X
+from trencher.operators.spreading import spread_by_key
 from trencher.sources.tables import shared_folder
 from trencher.streaming.jobs import EPOCH_COLUMN, latest_version, write_version
 
@@ -36,10 +37,10 @@ def daily_corrections(versions: DataFrame) -> DataFrame:
     ``paid`` is null for a version that is not paid.
     """
     latest = versions.groupBy("day", "invoice_id").agg(
-        F.max_by(F.struct("paid"), "version").alias("latest"), F.max(F.when(F.col("version") == 1, F.col("paid"))).alias("delivered")
+        F.max_by("paid", "version").alias("latest"), F.max(F.when(F.col("version") == 1, F.col("paid"))).alias("delivered")
     )
-    total = {name: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)") for name, column in (("delivered_revenue", "delivered"), ("revenue", "latest.paid"))}
-    days = latest.groupBy("day").agg(F.count("latest.paid").alias("invoice_count"), *[column.alias(name) for name, column in total.items()])
+    total = {name: F.coalesce(F.sum(column), F.lit(0)).cast("decimal(38,2)") for name, column in (("delivered_revenue", "delivered"), ("revenue", "latest"))}
+    days = latest.groupBy("day").agg(F.count("latest").alias("invoice_count"), *[column.alias(name) for name, column in total.items()])
     return days.withColumn("correction", (F.col("revenue") - F.col("delivered_revenue")).cast("decimal(38,2)"))
 
 
@@ -51,7 +52,8 @@ def stream_invoice_edits(spark: SparkSession, source: DataFrame, sink: str, chec
     def apply(batch: DataFrame, batch_id: int) -> None:
         day = F.to_date("issued_at")
         paid = F.when(F.col("payment_status") == X.PAID, X.net()).cast("decimal(38,2)")
-        rows = batch.select("invoice_id", "version", day.alias("day"), paid.alias("paid"), F.trunc(day, "month").alias(MONTH)).distinct()
+        rows = batch.select("invoice_id", "version", day.alias("day"), paid.alias("paid"), F.trunc(day, "month").alias(MONTH))
+        rows = spread_by_key(rows, "invoice_id", least=1).distinct()
         rows.withColumn(EPOCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(EPOCH_COLUMN, MONTH).parquet(log)
@@ -60,7 +62,8 @@ def stream_invoice_edits(spark: SparkSession, source: DataFrame, sink: str, chec
         touched = stored.filter(F.col(EPOCH_COLUMN) == batch_id).select("day", MONTH).distinct()
         # A few calendar values, which prune the log's folders.
         months: list[dt.date] = [row[0] for row in touched.select(MONTH).distinct().collect()]
-        fresh = daily_corrections(stored.filter(F.col(MONTH).isin(months)).join(touched.select("day"), "day", "left_semi"))
+        again = stored.filter(F.col(MONTH).isin(months)).join(F.broadcast(touched.select("day")), "day", "left_semi")
+        fresh = daily_corrections(spread_by_key(again, "invoice_id"))
         before = latest_version(spark, daily, DAILY, below=batch_id)
         kept = fresh if before is None else before.join(touched, "day", "left_anti").unionByName(fresh)
         write_version(kept, daily, batch_id)
