@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches
 from trencher.operators import billing, quality, sales, spreading
 from trencher.plans import jobs, maintenance, printed
-from trencher.sources.tables import load_tables
 
 
 def test_tasks_grow_with_the_rows(spark, monkeypatch):
@@ -33,9 +32,16 @@ def test_spread_tables_give_the_same_rows(spark, odd, monkeypatch, job, sql):
     assert_matches(job(spark, odd), sql, odd)
 
 
-def test_open_orders_are_found_without_sorting_whole_tables(spark, odd, monkeypatch, capsys):
-    monkeypatch.setattr(spreading, "SMALL_TABLE_ROWS", 10)
-    billing.open_orders(*load_tables(spark, odd, "sales_orders", "order_lines", "invoices")).explain()
+def test_open_orders_are_found_without_sorting_whole_tables(spark, monkeypatch, capsys):
+    monkeypatch.setattr(spreading, "SMALL_TABLE_ROWS", 1)
+    # Orders made up for the test: invoiced, with lines, without lines, and without a number.
+    orders = spark.createDataFrame([(1, 5), (2, 6), (3, None), (None, 7)], "order_id long, total int")
+    lines = spark.createDataFrame([(1, 10), (2, 20), (2, 1), (4, 30), (None, 40)], "order_id long, amount int")
+    money = F.col("total").cast("decimal(18,2)").alias("total"), F.col("amount").cast("decimal(18,2)").alias("amount")
+    invoices = spark.createDataFrame([(1,), (None,)], "order_id long")
+    found = billing.open_orders(orders.select("order_id", money[0]), lines.select("order_id", money[1]), invoices)
+    assert {tuple(row) for row in found.collect()} == {(2, 6, 21), (3, None, None), (None, 7, None)}
+    found.explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan
     assert "Join" not in plan and "Sort" not in plan
